@@ -80,6 +80,14 @@ def write_locations_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+# Spark writes an empty string as a quoted "" and a null as an empty field, but reads both back as
+# null when nullValue is "". Quoted empties are therefore read as this marker and mapped back.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a located-address CSV folder back with its header and declared types."""
-    return spark.read.option("header", True).schema(schemas.LOCATIONS).csv(path)
+    from pyspark.sql import functions as F
+    df = spark.read.option("header", True).option("emptyValue", _EMPTY_MARK).schema(schemas.LOCATIONS).csv(path)
+    return df.select(*[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                       if f.dataType == schemas.S else F.col(f.name) for f in schemas.LOCATIONS.fields])
