@@ -1,9 +1,10 @@
 """Stateful streams: running daily sales, windowed event counts, re-send removal, geolocation.
 
-State is bounded wherever the data allows it: re-sends are forgotten once the arrival-time
-watermark has passed them, and event-time windows are finalised and evicted once the lateness
-allowance has passed. The daily sales table is keyed by currency and day only, so its state
-grows with the calendar, not with the traffic.
+State is bounded wherever the result allows it: message re-sends are forgotten once the
+arrival-time watermark has passed them, and event-time windows are finalised and evicted once
+the lateness allowance has passed. Daily sales must count an order once however late a copy
+arrives, so they keep one small key per order id (use the RocksDB state store at scale); the
+sales table itself is keyed by currency and day, so it grows with the calendar only.
 """
 
 from __future__ import annotations
@@ -33,15 +34,18 @@ def _await(q) -> None:
         raise q.exception()
 
 
-def order_line_updates(clean: DataFrame, resend_allowance: str = "1 hour") -> DataFrame:
-    """Order lines of a stream with re-sent orders removed (bounded by ``resend_allowance``).
+def order_line_updates(clean: DataFrame) -> DataFrame:
+    """Order lines of a stream with repeated orders removed.
 
-    Each line carries ``new_order`` = 1 on the first line of its order in each currency, so a
-    plain sum counts distinct orders per currency and day without a distinct aggregate.
+    An order id is counted once however far apart its copies arrive, so the de-duplication
+    keeps one small key per order (no watermark: a watermark would drop every row of a lagging
+    topic partition). Each line carries ``new_order`` = 1 on the first line of its order in each
+    currency, so a plain sum counts distinct orders per currency and day without a distinct
+    aggregate.
     """
-    orders = (clean.where(F.col("order_id").isNotNull() & F.col("cart_products").isNotNull())
-              .withWatermark("timestamp", resend_allowance)
-              .dropDuplicatesWithinWatermark(["order_id"]))
+    orders = (clean.where(F.col("order_id").isNotNull())
+              .dropDuplicates(["order_id"])
+              .where(F.col("cart_products").isNotNull()))
     curr = F.transform("cart_products", lambda it: F.coalesce(_currency(it["currency"]), _currency(F.col("currency"))))
     items = F.transform("cart_products", lambda it, i: F.struct(
         it.alias("item"),
