@@ -39,8 +39,11 @@ def neighbour_starts(starts: DataFrame, value: str | None = None) -> DataFrame:
         per_bucket_aggs.append(F.max(value).alias("_bmax"))
     # One row per non-empty bucket: bounded by the address space, not by the table size.
     buckets = b.groupBy("_b").agg(*per_bucket_aggs)
+    # Every bucket row holds at least one start, so the next larger start outside a bucket is the
+    # next bucket's minimum (a lead, not an unbounded-following frame, which Spark evaluates in
+    # quadratic time). The running maximum over preceding buckets is computed incrementally.
     across = Window.orderBy("_b")
-    cols = [F.col("_b"), F.min("_bmin").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_next_bucket_min")]
+    cols = [F.col("_b"), F.lead("_bmin").over(across).alias("_next_bucket_min")]
     if value:
         cols.append(F.max("_bmax").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_bucket_max"))
     bucket_links = buckets.select(*cols)
@@ -94,20 +97,29 @@ def prepare_ranges(ranges: DataFrame, strict: bool = False) -> DataFrame:
             .withColumn("bucket", F.explode(F.sequence(_bucket(F.col("lo")), _bucket(F.col("hi"))))))
 
 
+def prepared_row_bound(ranges: DataFrame) -> int:
+    """Upper bound on the rows of ``prepare_ranges(ranges)``: clipped ranges are disjoint, so
+    copying them into buckets adds at most one row per bucket of the IPv4 space."""
+    return ranges.count() + (1 << (32 - BUCKET_BITS))
+
+
 def locate(df: DataFrame, number_col: str, prepared: DataFrame,
-           broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS, row_bound: int | None = None) -> DataFrame:
     """Left-join each row of ``df`` to the range containing its address number.
 
     Adds country, region, city, latitude and longitude (all null for a null number or a miss);
-    the row count of ``df`` never changes. The prepared table is broadcast only after its row
-    count has been checked against ``broadcast_rows``.
+    the row count of ``df`` never changes. The prepared table is broadcast only when its size is
+    known to be at most ``broadcast_rows``: from ``row_bound`` when given (see
+    ``prepared_row_bound``), else by counting it.
     """
     side = prepared.select(F.col("bucket").alias("_bucket"), F.col("lo").alias("_lo"),
                            F.col("hi").alias("_hi"),
                            F.col("country_name").alias("country"), F.col("region_name").alias("region"),
                            F.col("city_name").alias("city"), "latitude", "longitude")
-    if broadcast_rows is not None and side.count() <= broadcast_rows:
-        side = F.broadcast(side)
+    if broadcast_rows is not None:
+        size = row_bound if row_bound is not None else side.count()
+        if size <= broadcast_rows:
+            side = F.broadcast(side)
     left = df.withColumn("_key", _bucket(F.col(number_col)))
     cond = ((left["_key"] == side["_bucket"]) & (F.col(number_col) >= side["_lo"])
             & (F.col(number_col) <= side["_hi"]))
@@ -119,7 +131,8 @@ def geolocate(addresses: DataFrame, ranges: DataFrame, ip_col: str = "ip", stric
               broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Locate the text addresses in ``ip_col``: one output row per input row, duplicates kept."""
     numbered = addresses.withColumn("_number", ipv4_to_number(F.col(ip_col)))
-    located = locate(numbered, "_number", prepare_ranges(ranges, strict=strict), broadcast_rows)
+    located = locate(numbered, "_number", prepare_ranges(ranges, strict=strict), broadcast_rows,
+                     row_bound=prepared_row_bound(ranges))
     return located.drop("_number")
 
 

@@ -79,7 +79,7 @@ def geolocate_ip_list(spark: SparkSession, root: str) -> DataFrame:
 
 def locate_events(clean: DataFrame, ranges: DataFrame, keep: list[str]) -> DataFrame:
     numbered = clean.select(*keep, ipv4_to_number(strip_unicode(F.col("ip"))).alias("_n"))
-    return G.locate(numbered, "_n", G.prepare_ranges(ranges)).drop("_n")
+    return G.locate(numbered, "_n", G.prepare_ranges(ranges), row_bound=G.prepared_row_bound(ranges)).drop("_n")
 
 
 def event_locations(spark: SparkSession, root: str) -> DataFrame:
