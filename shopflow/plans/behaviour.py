@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import behaviour as BH
 from shopflow.operators import bots
+from shopflow.plans import duck
 from shopflow.plans.agents import rules
 from shopflow.plans.events import cleaned, parsed
 
@@ -48,3 +49,57 @@ def customer_identity_graph(spark: SparkSession, root: str) -> DataFrame:
 def bot_device_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Devices scored by a model of crawler behaviour learnt from agents that declare a bot."""
     return bots.score_devices(parsed(spark, root), rules(spark, root))
+
+
+# DuckDB statements of the results above, over the tables registered as views.
+
+STORE_CONVERSION_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+ev AS (SELECT {duck.clean_text("store_id")} AS store_id, {duck.clean_text("device_id")} AS device_id,
+              {duck.integer("order_id")} AS order_id FROM msg)
+SELECT store_id, count(*) AS events, count(DISTINCT device_id) AS visitors,
+       count(DISTINCT device_id) FILTER (WHERE order_id IS NOT NULL) AS buyers,
+       CASE WHEN count(DISTINCT device_id) > 0
+            THEN (count(DISTINCT device_id) FILTER (WHERE order_id IS NOT NULL))::DOUBLE / count(DISTINCT device_id)
+       END AS conversion
+FROM ev GROUP BY store_id
+"""
+
+RECOMMENDATION_CTR_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+ev AS (SELECT {duck.clean_text("collection")} AS collection,
+              {duck.clean_text("recommendation_product_position")} AS shown_text,
+              {duck.integer("recommendation_clicked_position")} AS clicked_position FROM msg),
+r AS (
+  SELECT CASE WHEN collection = 'reco_shown'
+                   THEN CASE WHEN regexp_full_match(shown_text, '[0-9]+') THEN TRY_CAST(shown_text AS INTEGER) END
+              ELSE clicked_position END AS position,
+         collection = 'reco_shown' AS is_shown
+  FROM ev WHERE collection IN ('reco_shown', 'reco_clicked'))
+SELECT position, count(*) FILTER (WHERE is_shown) AS shown, count(*) FILTER (WHERE NOT is_shown) AS clicked,
+       CASE WHEN count(*) FILTER (WHERE is_shown) > 0
+            THEN (count(*) FILTER (WHERE NOT is_shown))::DOUBLE / count(*) FILTER (WHERE is_shown) END AS ctr
+FROM r GROUP BY position
+"""
+
+TOP_SEARCH_TERMS_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+ev AS (SELECT lower({duck.strip("regexp_replace(" + duck.clean_text("key_search") + ", '" + duck.WHITESPACE + "+', ' ', 'g')")}) AS term,
+              {duck.clean_text("device_id")} AS device_id FROM msg),
+c AS (SELECT term, count(*) AS searches, count(DISTINCT device_id) AS devices FROM ev
+      WHERE term IS NOT NULL AND term <> '' GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY searches DESC, term) AS INTEGER) AS rank, term, searches, devices
+FROM c QUALIFY rank <= 20
+"""
+
+REFERRER_HOSTS_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+ev AS (SELECT {duck.clean_text("referrer_url")} AS ref, {duck.clean_text("device_id")} AS device_id,
+              {duck.integer("order_id")} AS order_id FROM msg),
+h AS (SELECT CASE WHEN regexp_matches(ref, '^(?i)https?://')
+                   AND regexp_extract(ref, '^(?i)https?://(?:[^@/?#]*@)?(\\[[^\\]]*\\]|[^:/?#]*)', 1) <> ''
+                  THEN lower(regexp_extract(ref, '^(?i)https?://(?:[^@/?#]*@)?(\\[[^\\]]*\\]|[^:/?#]*)', 1)) END AS host,
+             device_id, order_id FROM ev)
+SELECT host, count(*) AS events, count(DISTINCT device_id) AS devices, count(order_id) AS orders
+FROM h GROUP BY host
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopflow.operators import behaviour as BH
 from shopflow.operators import events as E
 from shopflow.operators import mentions as M
+from shopflow.plans import duck
 from shopflow.session import new_work_dir
 from shopflow.sources import tables
 
@@ -91,3 +92,24 @@ def skipped_mentions(spark: SparkSession, root: str) -> DataFrame:
 def product_url_history(spark: SparkSession, root: str) -> DataFrame:
     """First and last mention time and count per product and URL."""
     return M.url_history(M.product_mentions(cleaned(spark, root)))
+
+
+# DuckDB statements of the results above, over the tables registered as views.
+
+FIRST_COPIES_SQL = """
+SELECT "partition", "offset", copies FROM (
+  SELECT "partition", "offset",
+         row_number() OVER (PARTITION BY "key", "value" ORDER BY "timestamp", "partition", "offset") AS rn,
+         count(*) OVER (PARTITION BY "key", "value") AS copies
+  FROM shop_messages)
+WHERE rn = 1
+"""
+
+DAILY_EVENT_COUNTS_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+ev AS (SELECT "timestamp", {duck.integer("time_stamp")} AS ts, {duck.clean_text("collection")} AS collection,
+              {duck.clean_text("device_id")} AS device_id FROM msg)
+SELECT CAST({duck.event_time()} AS DATE) AS day, collection, count(*) AS events,
+       count(DISTINCT device_id) AS devices
+FROM ev GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from shopflow.functions.ip import ipv4_to_number
 from shopflow.functions.text import strip_unicode
 from shopflow.operators import behaviour as BH
 from shopflow.operators import geo as G
+from shopflow.plans import duck
 from shopflow.plans.events import cleaned
 from shopflow.session import new_work_dir
 from shopflow.sources import sinks, tables
@@ -100,3 +101,73 @@ def approx_distinct_devices(spark: SparkSession, root: str) -> DataFrame:
                             ["device_id", BH.event_time_col().alias("event_time")])
     return (located.groupBy(F.to_date("event_time").alias("day"), "country")
             .agg(F.approx_count_distinct("device_id", 0.01).alias("devices")))
+
+
+# DuckDB statements of the results above, over the tables registered as views.
+
+_ADDRESSES = duck.strip('"value"')
+
+ADDRESS_LIST_SQL = f"""
+SELECT ip FROM (SELECT {_ADDRESSES} AS ip FROM ip_lines) WHERE ip <> ''
+"""
+
+_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
+_NUMBER = (f"CASE WHEN regexp_full_match(ip, '{_OCTET}\\.{_OCTET}\\.{_OCTET}\\.{_OCTET}') THEN "
+           "split_part(ip, '.', 1)::BIGINT * 16777216 + split_part(ip, '.', 2)::BIGINT * 65536 + "
+           "split_part(ip, '.', 3)::BIGINT * 256 + split_part(ip, '.', 4)::BIGINT END")
+
+ADDRESS_NUMBERS_SQL = f"""
+SELECT ip, {_NUMBER} AS number
+FROM (SELECT {_ADDRESSES} AS ip FROM ip_lines) WHERE ip <> ''
+"""
+
+# One candidate row per start: the largest end, then the least remaining columns.
+_CANDIDATES = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY ip_from ORDER BY ip_to DESC, country_code COLLATE "C",
+         country_name COLLATE "C", region_name COLLATE "C", city_name COLLATE "C", latitude, longitude) AS rn
+  FROM ip_ranges {where}) WHERE rn = 1
+"""
+
+
+def _locate_sql(strict: bool) -> str:
+    cond = "a.number > c.ip_from" if strict else "a.number >= c.ip_from"
+    return f"""
+WITH a AS (SELECT ip, {_NUMBER} AS number FROM (SELECT {_ADDRESSES} AS ip FROM ip_lines) WHERE ip <> ''),
+c AS ({_CANDIDATES.format(where="")})
+SELECT a.ip,
+       CASE WHEN a.number <= c.ip_to THEN c.country_name END AS country,
+       CASE WHEN a.number <= c.ip_to THEN c.region_name END AS region,
+       CASE WHEN a.number <= c.ip_to THEN c.city_name END AS city,
+       CASE WHEN a.number <= c.ip_to THEN c.latitude END AS latitude,
+       CASE WHEN a.number <= c.ip_to THEN c.longitude END AS longitude
+FROM a ASOF LEFT JOIN c ON {cond}
+"""
+
+
+LOCATED_ADDRESSES_SQL = _locate_sql(strict=False)
+LOCATED_ADDRESSES_STRICT_SQL = _locate_sql(strict=True)
+
+CLIPPED_RANGES_SQL = f"""
+WITH c AS ({_CANDIDATES.format(where="WHERE ip_from <= ip_to")})
+SELECT ip_from,
+       CASE WHEN lead(ip_from) OVER (ORDER BY ip_from) IS NOT NULL
+             AND ip_to >= lead(ip_from) OVER (ORDER BY ip_from) - 1
+            THEN lead(ip_from) OVER (ORDER BY ip_from) - 1 ELSE ip_to END AS ip_to,
+       country_code, country_name, region_name, city_name, latitude, longitude
+FROM c
+"""
+
+RANGE_PROBLEMS_SQL = """
+WITH s AS (SELECT ip_from, count(*) AS n FROM ip_ranges GROUP BY ip_from),
+g AS (SELECT ip_from, max(ip_to) AS max_to FROM ip_ranges WHERE ip_from <= ip_to GROUP BY ip_from),
+l AS (SELECT ip_from, lead(ip_from) OVER (ORDER BY ip_from) AS next_from,
+             max(max_to) OVER (ORDER BY ip_from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM g)
+SELECT r.ip_from, r.ip_to, r.country_code, r.city_name,
+       CASE WHEN r.ip_from > r.ip_to THEN 'reversed'
+            WHEN least(r.ip_from, r.ip_to) < 0 OR greatest(r.ip_from, r.ip_to) > 4294967295 THEN 'outside'
+            WHEN s.n > 1 THEN 'same_start'
+            WHEN l.prev_max >= r.ip_from OR l.next_from <= r.ip_to THEN 'overlap' END AS problem
+FROM ip_ranges r JOIN s USING (ip_from) LEFT JOIN l USING (ip_from)
+"""
