@@ -112,6 +112,9 @@ def dedupe_messages_stream(messages: DataFrame, allowance: str = "1 hour") -> Da
 
     Copies are recognised by key and a SHA-256 digest of the value, so the state holds small
     keys instead of payloads, and it is dropped once the arrival watermark passes the allowance.
+    The copy passed on is the first one read; a topic delivers each partition in offset
+    (arrival) order and a producer's re-send lands in the partition of its original, so that
+    is the earliest copy.
     """
     return (messages.select("key", "value", "timestamp", F.sha2(F.col("value"), 256).alias("digest"))
             .withWatermark("timestamp", allowance)

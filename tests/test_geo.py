@@ -24,7 +24,7 @@ def locate_names(spark, ranges, ips, strict):
     return sorted((r.ip, r.city) for r in out.collect())
 
 
-def test_fixture_cases(spark):
+def test_small_range_cases(spark):
     ranges = ranges_df(spark, [(10, 19, "A"), (20, 29, "B"), (40, 40, "C")])
     ips = ["0.0.0.9", "0.0.0.30", "0.0.0.41", "0.0.0.11", "0.0.0.19", "0.0.0.10", "0.0.0.20", "0.0.0.40",
            "01.2.3.4", "1.2.3", "256.1.1.1", "2001:db8::1", "0.0.0.11"]
