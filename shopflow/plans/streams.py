@@ -93,3 +93,13 @@ def stream_geolocate(spark: SparkSession, root: str) -> DataFrame:
     located = ST.locate_events_stream(ST.parsed_clean_stream(message_stream(spark, root)), prepared)
     ST.run_to_parquet(located, out, ckpt)
     return spark.read.parquet(out)
+
+
+def bronze_export(spark: SparkSession, root: str) -> DataFrame:
+    """Staged events after ingestion, exported once to immutable Parquet exports and read back."""
+    from shopflow.streaming import export as X
+    paths = ingest(spark, root, "bronze")
+    dest = os.path.join(paths.root, "bronze")
+    X.export_staging(spark, paths.staging, dest)
+    X.export_staging(spark, paths.staging, dest)
+    return X.read_exports(spark, dest)

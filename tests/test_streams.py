@@ -100,3 +100,45 @@ def test_windowed_counts_bounds(spark, tmp_path):
     assert got.join(full, ["window_start", "k"], "left_anti").count() == 0
     # with files in arrival order nothing here is later than the allowance
     assert cmp.where("events < full").count() == 0
+
+
+def test_export_each_batch_once(spark, tmp_path):
+    from shopflow.streaming import export as X
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    landing = _landing(spark, root, tmp_path, files=3)
+    paths = I.IngestPaths(str(tmp_path / "sinks"))
+    I.run_ingest(spark, message_file_stream(spark, landing, 1), paths, agent_jobs.rules(spark, root))
+    dest = str(tmp_path / "bronze")
+    first, batches = X.export_staging(spark, paths.staging, dest, export_id=1, upto_batch=1)
+    assert batches == [0, 1]
+    second, rest = X.export_staging(spark, paths.staging, dest, export_id=2)
+    assert rest == [2]
+    assert X.export_staging(spark, paths.staging, dest, export_id=3) == (-1, [])
+    exported = X.read_exports(spark, dest).drop("export_id")
+    staged = sinks.read_batches(spark, paths.staging)
+    assert exported.exceptAll(staged).count() == 0 and staged.exceptAll(exported).count() == 0
+
+
+def test_file_readers(spark, tmp_path):
+    from shopflow.plans.geo import address_list
+    from shopflow.sources.files import read_address_lines, read_ranges_csv
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    ranges = tables.ip_ranges(spark, root)
+    ranges.write.option("header", False).csv(str(tmp_path / "ranges"))
+    back = read_ranges_csv(spark, str(tmp_path / "ranges"))
+    assert back.exceptAll(ranges).count() == 0 and ranges.exceptAll(back).count() == 0
+    # address lines made up for the test, with padding and a blank line
+    (tmp_path / "ips.txt").write_text(" 1.2.3.4\t\n\n10.0.0.1\r\n1.2.3.4\n", encoding="utf-8")
+    ips = [r.ip for r in address_list(read_address_lines(spark, str(tmp_path / "ips.txt"))).collect()]
+    assert sorted(ips) == ["1.2.3.4", "1.2.3.4", "10.0.0.1"]
+
+
+def test_kafka_options():
+    from shopflow.sources.messages import kafka_options
+    plain = kafka_options("b:9092", "shop_events", max_offsets_per_trigger=1000)
+    assert plain["subscribe"] == "shop_events" and plain["failOnDataLoss"] == "false"
+    assert plain["maxOffsetsPerTrigger"] == "1000" and "kafka.sasl.mechanism" not in plain
+    # credentials made up for the test
+    sasl = kafka_options("b:9092", "t", security_protocol="SASL_SSL", sasl_mechanism="PLAIN",
+                         sasl_jaas_config="example-config")
+    assert sasl["kafka.sasl.mechanism"] == "PLAIN" and sasl["kafka.security.protocol"] == "SASL_SSL"
