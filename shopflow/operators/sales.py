@@ -51,7 +51,7 @@ def order_lines(clean: DataFrame, detailed: bool = False) -> DataFrame:
         F.col("item.product_id").alias("product_id"), amount.alias("amount"),
         F.coalesce(_currency(F.col("item.currency")), _currency(F.col("currency"))).alias("currency"),
         price.alias("price"),
-        (price * amount).cast(MONEY).alias("revenue"),
+        (price * amount).try_cast(MONEY).alias("revenue"),
         "is_paypal",
     ]
     if detailed:
@@ -65,7 +65,8 @@ SILVER_COLUMNS = ["order_id", "pos", "partition", "offset", "event_time", "order
 
 
 def _money_sum(col: str) -> Column:
-    return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY)
+    # try_cast: a total beyond decimal(18,2) becomes null instead of failing the job.
+    return F.coalesce(F.sum(col), F.lit(0)).try_cast(MONEY)
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:

@@ -51,3 +51,66 @@ def strip(expr: str) -> str:
 def event_time(ts_expr: str = "ts") -> str:
     """Event time as UTC wall-clock timestamp: time_stamp seconds, else arrival."""
     return f"COALESCE(make_timestamp({ts_expr}::BIGINT * 1000000), timezone('UTC', \"timestamp\"))"
+
+
+def field_text(src: str, field: str) -> str:
+    """A text field of the JSON object ``src``."""
+    p = f"'$.\"{field}\"'"
+    return (f"(CASE json_type({src}, {p}) WHEN 'VARCHAR' THEN json_extract_string({src}, {p}) "
+            f"WHEN 'NULL' THEN NULL ELSE json_extract({src}, {p})::VARCHAR END)")
+
+
+def field_int(src: str, field: str) -> str:
+    """A 32-bit integer field of the JSON object ``src``."""
+    p = f"'$.\"{field}\"'"
+    return (f"(CASE WHEN json_type({src}, {p}) IN ('UBIGINT', 'BIGINT') AND "
+            f"TRY_CAST(json_extract({src}, {p})::VARCHAR AS HUGEINT) BETWEEN -2147483648 AND 2147483647 "
+            f"THEN json_extract({src}, {p})::VARCHAR::INTEGER END)")
+
+
+def object_list(src: str, field: str) -> str:
+    """A list field as a list of JSON values: null unless it is a JSON array whose elements are
+    all objects or null (a single other element makes Spark's reader null the whole list)."""
+    p = f"$.\"{field}\""
+    return (f"(CASE WHEN json_type({src}, '{p}') = 'ARRAY' AND NOT COALESCE(list_bool_or(list_transform("
+            f"json_extract({src}, '{p}[*]'), lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))), false) "
+            f"THEN json_extract({src}, '{p}[*]') END)")
+
+
+def _non_empty(expr: str) -> str:
+    return f"(CASE WHEN len({expr}) > 0 THEN {expr} END)"
+
+
+def clean_cart_options(item: str) -> str:
+    """The cleaned option list of one cart item (JSON object ``item``)."""
+    built = (f"list_filter(list_transform({object_list(item, 'option')}, lambda o: CASE WHEN json_type(o) = 'OBJECT' "
+             f"THEN struct_pack(option_id := {field_int('o', 'option_id')}, "
+             f"option_label := NULLIF({field_text('o', 'option_label')}, ''), "
+             f"value_id := {field_int('o', 'value_id')}, value_label := NULLIF({field_text('o', 'value_label')}, '')) END), "
+             f"lambda s: s IS NOT NULL AND (s.option_id IS NOT NULL OR s.option_label IS NOT NULL "
+             f"OR s.value_id IS NOT NULL OR s.value_label IS NOT NULL))")
+    return _non_empty(built)
+
+
+def clean_cart() -> str:
+    """The cleaned cart of the event in ``j``: options, then item fields, then empty items."""
+    built = (f"list_filter(list_transform({object_list('j', 'cart_products')}, lambda it: CASE WHEN json_type(it) = 'OBJECT' "
+             f"THEN struct_pack(amount := {field_int('it', 'amount')}, "
+             f"currency := NULLIF({field_text('it', 'currency')}, ''), option := {clean_cart_options('it')}, "
+             f"price := NULLIF({field_text('it', 'price')}, ''), product_id := {field_int('it', 'product_id')}) END), "
+             f"lambda s: s IS NOT NULL AND (s.amount IS NOT NULL OR s.currency IS NOT NULL OR s.option IS NOT NULL "
+             f"OR s.price IS NOT NULL OR s.product_id IS NOT NULL))")
+    return _non_empty(built)
+
+
+def price(expr: str) -> str:
+    """Shop price text as DECIMAL(18,2), as the Spark jobs read it."""
+    s = f"regexp_replace({expr}, '[ \\x{{A0}}\\x{{202F}}''\\x{{2019}}]', '', 'g')"
+    d = f"regexp_replace({s}, '[.,]', '', 'g')"
+    return (f"(CASE WHEN regexp_full_match({s}, '[0-9]+([.,][0-9]+)*') THEN TRY_CAST(CASE WHEN "
+            f"regexp_matches({s}, '[.,][0-9]{{2}}$') THEN left({d}, length({d}) - 2) || '.' || right({d}, 2) "
+            f"ELSE {d} END AS DECIMAL(18,2)) END)")
+
+
+def currency(expr: str) -> str:
+    return f"NULLIF(upper({strip(expr)}), '')"

@@ -113,3 +113,43 @@ SELECT CAST({duck.event_time()} AS DATE) AS day, collection, count(*) AS events,
        count(DISTINCT device_id) AS devices
 FROM ev GROUP BY ALL
 """
+
+_MENTIONS_CTE = f"""{duck.MESSAGES_CTE},
+ev AS (SELECT "partition", "offset", "timestamp", {duck.clean_cart()} AS cart,
+              {duck.clean_text("product_id")} AS top_id, {duck.clean_text("current_url")} AS current_url FROM msg),
+cart_ids AS (SELECT "partition", "offset", "timestamp", current_url, unnest(cart) AS item,
+                    CAST(generate_subscripts(cart, 1) - 1 AS INTEGER) AS pos
+             FROM ev WHERE cart IS NOT NULL AND current_url IS NOT NULL),
+mentions AS (
+  SELECT "partition", "offset", "timestamp", pos, CAST(item.product_id AS VARCHAR) AS product_id_text, current_url
+  FROM cart_ids WHERE item.product_id IS NOT NULL AND item.product_id <> 0
+  UNION ALL
+  SELECT "partition", "offset", "timestamp", 0 AS pos, top_id AS product_id_text, current_url
+  FROM ev WHERE cart IS NULL AND top_id IS NOT NULL AND current_url IS NOT NULL),
+readable AS (
+  SELECT *, CASE WHEN regexp_full_match(product_id_text, '[0-9]+') THEN TRY_CAST(product_id_text AS BIGINT) END
+         AS product_id FROM mentions)"""
+
+PRODUCT_MENTIONS_SQL = f"""
+WITH {_MENTIONS_CTE}
+SELECT "partition", "offset", pos, product_id_text, product_id, current_url FROM readable
+"""
+
+DISCOVERED_PRODUCTS_SQL = f"""
+WITH {_MENTIONS_CTE}
+SELECT product_id, arg_max(current_url, ("timestamp", "partition", "offset", pos)) AS current_url,
+       false AS is_crawl, CAST(NULL AS VARCHAR) AS product_name
+FROM readable WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+MENTION_COUNTS_SQL = f"""
+WITH {_MENTIONS_CTE}
+SELECT count(*) AS mentions, count(product_id) AS readable, count(*) FILTER (WHERE product_id IS NULL) AS skipped
+FROM readable
+"""
+
+URL_HISTORY_SQL = f"""
+WITH {_MENTIONS_CTE}
+SELECT product_id, current_url, min("timestamp") AS first_seen, max("timestamp") AS last_seen, count(*) AS mentions
+FROM readable WHERE product_id IS NOT NULL GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from shopflow.operators import agents as A
 from shopflow.operators import catalog as C
 from shopflow.operators import sales as S
 from shopflow.operators import behaviour as BH
+from shopflow.plans import duck
 from shopflow.plans.agents import rules
 from shopflow.plans.events import cleaned
 from shopflow.plans.geo import locate_events
@@ -80,7 +81,7 @@ def gold_device_revenue(spark: SparkSession, root: str) -> DataFrame:
     c = A.classify(detailed, rules(spark, root))
     return (c.withColumn("device_class", A.device_class(c))
             .groupBy("currency", "device_class", "browser_family")
-            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(S.MONEY).alias("revenue"),
+            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).try_cast(S.MONEY).alias("revenue"),
                  F.count_distinct("order_id").alias("orders")))
 
 
@@ -128,3 +129,93 @@ def approx_top_viewed_products(spark: SparkSession, root: str, n: int = 20) -> D
     top = views.orderBy(F.desc("views"), F.asc("product_id")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("views"), F.asc("product_id")))
     return top.select(rank.cast("int").alias("rank"), "product_id", "views")
+
+
+# DuckDB statements of the results above, over the tables registered as views.
+
+_ORDER_LINES_CTE = f"""{duck.MESSAGES_CTE},
+ev AS (SELECT "partition", "offset", "timestamp", {duck.integer("order_id")} AS order_id,
+              {duck.integer("time_stamp")} AS ts, {duck.clean_text("user_id_db")} AS user_id_db,
+              {duck.clean_text("device_id")} AS device_id, {duck.clean_text("store_id")} AS store_id,
+              {duck.clean_text("currency")} AS currency, {duck.boolean("is_paypal")} AS is_paypal,
+              {duck.clean_cart()} AS cart
+       FROM msg),
+o AS (SELECT * FROM ev WHERE order_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "timestamp", "partition", "offset") = 1),
+x AS (SELECT o.*, unnest(cart) AS item, CAST(generate_subscripts(cart, 1) - 1 AS INTEGER) AS pos FROM o),
+lines AS (
+  SELECT order_id, pos, "partition", "offset", {duck.event_time()} AS event_time,
+         CAST({duck.event_time()} AS DATE) AS order_date, COALESCE(user_id_db, device_id) AS customer, store_id,
+         item.product_id AS product_id, item.amount AS amount,
+         COALESCE({duck.currency("item.currency")}, {duck.currency("currency")}) AS currency,
+         {duck.price("item.price")} AS price,
+         TRY_CAST({duck.price("item.price")} * item.amount AS DECIMAL(18,2)) AS revenue,
+         is_paypal, item.price AS price_text, item.option AS options
+  FROM x)"""
+
+ORDER_LINES_SQL = f"""
+WITH {_ORDER_LINES_CTE}
+SELECT order_id, pos, "partition", "offset", event_time, order_date, customer, store_id, product_id, amount,
+       currency, price, revenue, is_paypal
+FROM lines
+"""
+
+DAILY_SALES_SQL = f"""
+WITH {_ORDER_LINES_CTE}
+SELECT currency, order_date, TRY_CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT order_id) AS orders, CAST(COALESCE(sum(amount), 0) AS BIGINT) AS units
+FROM lines GROUP BY GROUPING SETS ((currency, order_date), (currency))
+"""
+
+SALES_OVERVIEW_SQL = f"""
+WITH {_ORDER_LINES_CTE}
+SELECT currency, TRY_CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer) AS customers,
+       TRY_CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2))::DOUBLE / count(DISTINCT order_id) AS avg_order_value,
+       count(DISTINCT order_id) FILTER (WHERE is_paypal) AS paypal_orders
+FROM lines GROUP BY currency
+"""
+
+NEW_CUSTOMERS_SQL = f"""
+WITH {_ORDER_LINES_CTE},
+f AS (SELECT customer, min(order_date) AS first_day FROM lines WHERE customer IS NOT NULL GROUP BY customer)
+SELECT l.order_date, count(DISTINCT l.customer) AS customers,
+       count(DISTINCT l.customer) FILTER (WHERE l.order_date = f.first_day) AS new_customers
+FROM lines l LEFT JOIN f USING (customer) GROUP BY l.order_date
+"""
+
+OPTION_PREFERENCE_SQL = f"""
+WITH {_ORDER_LINES_CTE},
+opt AS (SELECT currency, amount, revenue, unnest(options) AS o FROM lines),
+lab AS (SELECT currency, amount, revenue, lower({duck.strip("o.option_label")}) AS option_label,
+               lower({duck.strip("o.value_label")}) AS value_label FROM opt)
+SELECT currency, option_label, value_label, count(*) AS lines, CAST(COALESCE(sum(amount), 0) AS BIGINT) AS units,
+       TRY_CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue
+FROM lab WHERE option_label <> '' AND value_label <> ''
+GROUP BY ALL
+"""
+
+PRICE_REPORT_SQL = f"""
+WITH {_ORDER_LINES_CTE}
+SELECT store_id, currency, count(*) AS lines, count(*) FILTER (WHERE price_text IS NULL) AS missing,
+       count(*) FILTER (WHERE price_text IS NOT NULL AND price IS NULL) AS unreadable
+FROM lines GROUP BY ALL
+"""
+
+ORDER_TOTALS_SQL = f"""
+WITH {_ORDER_LINES_CTE}
+SELECT order_id, any_value(customer) AS customer, any_value(order_date) AS order_date,
+       any_value(store_id) AS store_id, any_value(is_paypal) AS is_paypal, min(currency) AS currency,
+       count(*) AS lines, CAST(COALESCE(sum(amount), 0) AS BIGINT) AS units,
+       TRY_CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT currency) > 1 AS mixed_currency
+FROM lines GROUP BY order_id
+"""
+
+CO_PURCHASE_PAIRS_SQL = f"""
+WITH {_ORDER_LINES_CTE},
+p AS (SELECT DISTINCT order_id, product_id FROM lines WHERE product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+FROM p a JOIN p b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -56,7 +56,7 @@ def order_line_updates(clean: DataFrame) -> DataFrame:
     lines = orders.select(F.to_date(event_time).alias("order_date"), F.inline(items))
     price = parse_price(F.col("item.price"))
     return lines.select(F.col("cur").alias("currency"), "order_date",
-                        (price * F.col("item.amount")).cast(MONEY).alias("revenue"),
+                        (price * F.col("item.amount")).try_cast(MONEY).alias("revenue"),
                         F.col("item.amount").alias("amount"), "new_order")
 
 
@@ -69,7 +69,7 @@ def start_daily_sales(clean: DataFrame, out_path: str, checkpoint: str):
 
     def publish(df: DataFrame, batch_id: int) -> None:
         out = df.select("currency", "order_date",
-                        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
+                        F.coalesce("revenue", F.lit(0)).try_cast(MONEY).alias("revenue"),
                         F.col("orders").cast("bigint").alias("orders"),
                         F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
         out.write.mode("overwrite").parquet(out_path)
