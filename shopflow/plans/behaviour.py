@@ -103,3 +103,26 @@ h AS (SELECT CASE WHEN regexp_matches(ref, '^(?i)https?://')
 SELECT host, count(*) AS events, count(DISTINCT device_id) AS devices, count(order_id) AS orders
 FROM h GROUP BY host
 """
+
+VISITS_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+ev AS (SELECT "partition", "offset", "timestamp", {duck.integer("time_stamp")} AS ts,
+              {duck.clean_text("device_id")} AS device_id, {duck.integer("order_id")} AS order_id FROM msg),
+t AS (SELECT device_id, "partition", "offset", order_id, {duck.event_time()} AS et FROM ev WHERE device_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(et) OVER w IS NULL OR et - lag(et) OVER w > INTERVAL 1800 SECOND THEN 1 ELSE 0 END AS opens
+      FROM t WINDOW w AS (PARTITION BY device_id ORDER BY et, "partition", "offset")),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY device_id ORDER BY et, "partition", "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_index FROM g)
+SELECT device_id, CAST(session_index AS INTEGER) AS session_index, min(et) AS "start", max(et) AS "end",
+       count(*) AS events, count(order_id) AS orders
+FROM s GROUP BY device_id, session_index
+"""
+
+VISIT_METRICS_SQL = f"""
+WITH v AS ({VISITS_SQL})
+SELECT CAST("start" AS DATE) AS day, count(*) AS sessions, avg(events::DOUBLE) AS avg_events,
+       avg(CASE WHEN events = 1 THEN 1.0 ELSE 0.0 END) AS bounce_rate,
+       avg(CASE WHEN orders > 0 THEN 1.0 ELSE 0.0 END) AS conversion_rate,
+       avg(epoch_us("end") - epoch_us("start")) / 1000000.0 AS avg_seconds
+FROM v GROUP BY ALL
+"""

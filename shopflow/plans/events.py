@@ -153,3 +153,12 @@ WITH {_MENTIONS_CTE}
 SELECT product_id, current_url, min("timestamp") AS first_seen, max("timestamp") AS last_seen, count(*) AS mentions
 FROM readable WHERE product_id IS NOT NULL GROUP BY ALL
 """
+
+LATE_EVENTS_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+ev AS (SELECT "partition", "offset", "timestamp", {duck.integer("time_stamp")} AS ts FROM msg)
+SELECT "partition", "offset", make_timestamp(ts::BIGINT * 1000000) AS event_time,
+       timezone('UTC', "timestamp") AS arrival,
+       CAST(floor((epoch_us("timestamp") - ts::BIGINT * 1000000) / 1000000) AS BIGINT) AS lag_seconds
+FROM ev WHERE ts IS NOT NULL AND epoch_us("timestamp") - ts::BIGINT * 1000000 > 3600000000
+"""

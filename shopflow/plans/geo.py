@@ -171,3 +171,34 @@ SELECT r.ip_from, r.ip_to, r.country_code, r.city_name,
             WHEN l.prev_max >= r.ip_from OR l.next_from <= r.ip_to THEN 'overlap' END AS problem
 FROM ip_ranges r JOIN s USING (ip_from) LEFT JOIN l USING (ip_from)
 """
+
+# Events located by their stripped address (inclusive start), one row per message.
+_EVENT_LOCATIONS_CTE = f"""{duck.MESSAGES_CTE},
+ev AS (SELECT "partition", "offset", "timestamp", {duck.integer("time_stamp")} AS ts,
+              {duck.clean_text("device_id")} AS device_id, {duck.clean_text("ip")} AS raw_ip FROM msg),
+a AS (SELECT *, {_NUMBER} AS number FROM (SELECT *, {duck.strip("raw_ip")} AS ip FROM ev)),
+c AS ({_CANDIDATES.format(where="")}),
+located AS (
+  SELECT a."partition", a."offset", a."timestamp", a.ts, a.device_id,
+         CASE WHEN a.number <= c.ip_to THEN c.country_name END AS country,
+         CASE WHEN a.number <= c.ip_to THEN c.region_name END AS region,
+         CASE WHEN a.number <= c.ip_to THEN c.city_name END AS city,
+         CASE WHEN a.number <= c.ip_to THEN c.latitude END AS latitude,
+         CASE WHEN a.number <= c.ip_to THEN c.longitude END AS longitude
+  FROM a ASOF LEFT JOIN c ON a.number >= c.ip_from)"""
+
+EVENT_LOCATIONS_SQL = f"""
+WITH {_EVENT_LOCATIONS_CTE}
+SELECT "partition", "offset", country, region, city, latitude, longitude FROM located
+"""
+
+COUNTRY_TRAFFIC_SQL = f"""
+WITH {_EVENT_LOCATIONS_CTE}
+SELECT country, count(*) AS events, count(DISTINCT device_id) AS devices FROM located GROUP BY country
+"""
+
+DEVICES_BY_DAY_AND_COUNTRY_SQL = f"""
+WITH {_EVENT_LOCATIONS_CTE}
+SELECT CAST({duck.event_time()} AS DATE) AS day, country, count(DISTINCT device_id) AS devices
+FROM located GROUP BY ALL
+"""

@@ -219,3 +219,44 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
 FROM p a JOIN p b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+PRODUCT_FUNNEL_SQL = f"""
+WITH {_ORDER_LINES_CTE},
+e AS (SELECT {duck.clean_text("collection")} AS collection, {duck.clean_text("product_id")} AS top_id,
+             {duck.clean_cart()} AS cart FROM msg),
+v AS (SELECT CASE WHEN regexp_full_match(top_id, '[0-9]+') THEN TRY_CAST(top_id AS BIGINT) END AS product_id,
+             collection FROM e WHERE collection IN ('view_item', 'pick_option')),
+c AS (SELECT CAST(unnest(cart).product_id AS BIGINT) AS product_id FROM e WHERE collection = 'add_cart'),
+u AS (SELECT product_id, CASE WHEN collection = 'view_item' THEN 1 ELSE 0 END AS views,
+             CASE WHEN collection = 'pick_option' THEN 1 ELSE 0 END AS option_picks, 0 AS cart_adds, 0 AS ordered_units FROM v
+      UNION ALL SELECT product_id, 0, 0, 1, 0 FROM c
+      UNION ALL SELECT CAST(product_id AS BIGINT), 0, 0, 0, COALESCE(amount, 0) FROM lines),
+t AS (SELECT product_id, sum(views)::BIGINT AS views, sum(option_picks)::BIGINT AS option_picks,
+             sum(cart_adds)::BIGINT AS cart_adds, sum(ordered_units)::BIGINT AS ordered_units
+      FROM u WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT * FROM t WHERE views + option_picks + cart_adds + ordered_units <> 0
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH {_ORDER_LINES_CTE},
+names AS (SELECT product_id, max(CASE WHEN product_name <> '' THEN product_name END) AS product_name
+          FROM product_catalog GROUP BY product_id),
+p AS (SELECT currency, product_id, TRY_CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue,
+             CAST(COALESCE(sum(amount), 0) AS BIGINT) AS units, count(DISTINCT order_date) AS selling_days
+      FROM lines WHERE product_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY currency ORDER BY revenue DESC, product_id) AS INTEGER) AS rank
+      FROM p QUALIFY rank <= 20)
+SELECT r.currency, r.rank, r.product_id, n.product_name, r.revenue, r.units, r.selling_days,
+       r.units / r.selling_days AS units_per_day
+FROM r LEFT JOIN names n ON n.product_id = CAST(r.product_id AS BIGINT)
+"""
+
+VIEW_LEADERS_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+e AS (SELECT {duck.clean_text("collection")} AS collection, {duck.clean_text("product_id")} AS top_id FROM msg),
+v AS (SELECT CASE WHEN regexp_full_match(top_id, '[0-9]+') THEN TRY_CAST(top_id AS BIGINT) END AS product_id
+      FROM e WHERE collection = 'view_item'),
+c AS (SELECT product_id, count(*) AS views FROM v WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY views DESC, product_id) AS INTEGER) AS rank, product_id, views
+FROM c QUALIFY rank <= 20
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopflow.operators import agents as A
 from shopflow.operators import events as E
 from shopflow.operators import mentions as M
-from shopflow.sources import sinks
+from shopflow.sources import sinks, tables
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ class IngestBatch:
         sinks.write_batch(rejected, self.paths.quarantine, batch_id)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        parsed = E.parse_with_reasons(messages).persist()
+        parsed = E.parse_with_reasons(tables.spread(messages)).persist()
         try:
             if parsed.isEmpty():
                 return
