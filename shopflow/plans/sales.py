@@ -8,7 +8,7 @@ from shopflow.operators import agents as A
 from shopflow.operators import catalog as C
 from shopflow.operators import sales as S
 from shopflow.operators import behaviour as BH
-from shopflow.plans import duck
+from shopflow.plans import duck, geo
 from shopflow.plans.agents import rules
 from shopflow.plans.events import cleaned
 from shopflow.plans.geo import locate_events
@@ -260,3 +260,66 @@ c AS (SELECT product_id, count(*) AS views FROM v WHERE product_id IS NOT NULL G
 SELECT CAST(row_number() OVER (ORDER BY views DESC, product_id) AS INTEGER) AS rank, product_id, views
 FROM c QUALIFY rank <= 20
 """
+
+# Order lines with place, device attributes and product name, for the enrichment and summaries.
+_ENRICHED_CTE = f"""{_ORDER_LINES_CTE},
+oa AS (SELECT * FROM (SELECT "timestamp", "partition", "offset", {duck.integer("order_id")} AS order_id,
+                              {duck.text("user_agent")} AS ua, {duck.strip(duck.clean_text("ip"))} AS ip FROM msg)
+       WHERE order_id IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "timestamp", "partition", "offset") = 1),
+num AS (SELECT order_id, ua, CASE WHEN regexp_full_match(ip, '{geo._OCTET}\\.{geo._OCTET}\\.{geo._OCTET}\\.{geo._OCTET}')
+               THEN split_part(ip, '.', 1)::BIGINT * 16777216 + split_part(ip, '.', 2)::BIGINT * 65536
+                  + split_part(ip, '.', 3)::BIGINT * 256 + split_part(ip, '.', 4)::BIGINT END AS number FROM oa),
+cand AS ({geo._CANDIDATES.format(where="")}),
+place AS (SELECT num.order_id, num.ua,
+                 CASE WHEN num.number <= cand.ip_to THEN cand.country_name END AS country,
+                 CASE WHEN num.number <= cand.ip_to THEN cand.region_name END AS region,
+                 CASE WHEN num.number <= cand.ip_to THEN cand.city_name END AS city
+          FROM num ASOF LEFT JOIN cand ON num.number >= cand.ip_from),
+r AS (SELECT DISTINCT ON (facet, priority) * FROM agent_rules ORDER BY facet, priority),
+win AS (SELECT p.order_id, r.facet, arg_min(r.family, r.priority) AS family, arg_min(r.device_class, r.priority) AS device_class
+        FROM place p JOIN r ON p.ua IS NOT NULL AND p.ua <> '' AND regexp_matches(p.ua, r.pattern) GROUP BY ALL),
+dev AS (SELECT p.order_id, p.country, p.region, p.city,
+               CASE WHEN p.ua <> '' THEN COALESCE(b.family, 'Other') END AS browser_family,
+               CASE WHEN p.ua <> '' THEN COALESCE(o.family, 'Other') END AS os_family,
+               CASE d.device_class WHEN 'bot' THEN 'bot' WHEN 'tablet' THEN 'tablet' WHEN 'mobile' THEN 'mobile'
+                    WHEN 'pc' THEN 'pc' ELSE 'other' END AS device_class
+        FROM place p
+        LEFT JOIN win b ON b.order_id = p.order_id AND b.facet = 'browser'
+        LEFT JOIN win o ON o.order_id = p.order_id AND o.facet = 'os'
+        LEFT JOIN win d ON d.order_id = p.order_id AND d.facet = 'device'),
+names AS (SELECT product_id, max(CASE WHEN product_name <> '' THEN product_name END) AS product_name
+          FROM product_catalog GROUP BY product_id),
+enriched AS (SELECT l.*, n.product_name, dev.country, dev.region, dev.city, dev.device_class, dev.browser_family,
+                    dev.os_family
+             FROM lines l JOIN dev USING (order_id) LEFT JOIN names n ON n.product_id = CAST(l.product_id AS BIGINT))"""
+
+ENRICHED_LINES_SQL = f"""
+WITH {_ENRICHED_CTE}
+SELECT order_id, pos, product_id, currency, revenue, product_name, country, region, city, device_class,
+       browser_family, os_family
+FROM enriched
+"""
+
+GEO_REVENUE_SQL = f"""
+WITH {_ENRICHED_CTE}
+SELECT currency, CAST(3 - grouping(country) - grouping(region) - grouping(city) AS INTEGER) AS level,
+       country, region, city, TRY_CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT order_id) AS orders
+FROM enriched
+GROUP BY GROUPING SETS ((currency, country, region, city), (currency, country, region), (currency, country), (currency))
+"""
+
+DEVICE_REVENUE_SQL = f"""
+WITH {_ENRICHED_CTE}
+SELECT currency, device_class, browser_family, TRY_CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT order_id) AS orders
+FROM enriched GROUP BY ALL
+"""
+
+DAY_SALES_SQL = f"""
+WITH {_ORDER_LINES_CTE}
+SELECT currency, order_date, TRY_CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT order_id) AS orders, CAST(COALESCE(sum(amount), 0) AS BIGINT) AS units
+FROM lines GROUP BY currency, order_date
+"""

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.operators import geo as G
+from shopflow.plans import events
 from shopflow.plans.agents import rules
 from shopflow.schemas import AGENT_ATTRIBUTES
 from shopflow.session import new_work_dir
@@ -80,8 +81,8 @@ def stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct message passed on once by the stream."""
     work = new_work_dir(spark, "stream-dedupe")
     out, ckpt = ST.paths(work, "distinct")
-    ST.run_to_parquet(ST.dedupe_messages_stream(message_stream(spark, root)), out, ckpt)
-    return spark.read.parquet(out)
+    ST.wait(ST.start_distinct_messages(message_stream(spark, root), out, ckpt))
+    return ST.read_distinct_messages(spark, out)
 
 
 def stream_geolocate(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +104,18 @@ def bronze_export(spark: SparkSession, root: str) -> DataFrame:
     X.export_staging(spark, paths.staging, dest)
     X.export_staging(spark, paths.staging, dest)
     return X.read_exports(spark, dest)
+
+
+# DuckDB statements of stream results that do not depend on batch boundaries.
+
+DISTINCT_MESSAGES_SQL = """
+SELECT "key", "value", timezone('UTC', "timestamp") AS first_arrival FROM (
+  SELECT *, row_number() OVER (PARTITION BY "key", "value" ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM shop_messages)
+WHERE rn = 1
+"""
+
+NEW_PRODUCTS_SQL = f"""
+WITH d AS ({events.DISCOVERED_PRODUCTS_SQL})
+SELECT * FROM d WHERE product_id NOT IN (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL)
+"""

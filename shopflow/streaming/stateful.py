@@ -1,7 +1,7 @@
 """Stateful streams: running daily sales, windowed event counts, re-send removal, geolocation.
 
-State is bounded wherever the result allows it: message re-sends are forgotten once the
-arrival-time watermark has passed them, and event-time windows are finalised and evicted once
+State is bounded wherever the result allows it: message re-sends are compared only with the
+arrival hours their allowance reaches, and event-time windows are finalised and evicted once
 the lateness allowance has passed. Daily sales must count an order once however late a copy
 arrives, so they keep one small key per order id (use the RocksDB state store at scale); the
 sales table itself is keyed by currency and day, so it grows with the calendar only.
@@ -107,19 +107,64 @@ def latest_window_counts(spark: SparkSession, out_root: str) -> DataFrame:
             .select("window_start", "window_end", "collection", "events"))
 
 
-def dedupe_messages_stream(messages: DataFrame, allowance: str = "1 hour") -> DataFrame:
-    """Pass on each distinct message (same key and value bytes) once.
+class DistinctMessages:
+    """``foreachBatch`` function passing on each distinct message (same key and value bytes) once.
 
-    Copies are recognised by key and a SHA-256 digest of the value, so the state holds small
-    keys instead of payloads, and it is dropped once the arrival watermark passes the allowance.
-    The copy passed on is the first one read; a topic delivers each partition in offset
-    (arrival) order and a producer's re-send lands in the partition of its original, so that
-    is the earliest copy.
+    Inside a micro-batch the earliest copy of each message is found with ``min_by`` (so the
+    order rows arrive in does not matter). Copies arrive within ``allowance_seconds`` of the
+    first, so a batch is compared only with messages already passed on in the arrival hours the
+    allowance reaches; the output is partitioned by arrival hour and only those hour folders are
+    read. Copies are recognised by key and a SHA-256 digest of the value, so the comparison never
+    moves payloads. A replayed batch rewrites its own folders.
     """
-    return (messages.select("key", "value", "timestamp", F.sha2(F.col("value"), 256).alias("digest"))
-            .withWatermark("timestamp", allowance)
-            .dropDuplicatesWithinWatermark(["key", "digest"])
-            .select("key", "value", F.col("timestamp").alias("first_arrival")))
+
+    def __init__(self, out_root: str, allowance_seconds: int = 3600):
+        self.out_root = out_root
+        self.allowance = allowance_seconds
+
+    def _passed_on(self, spark: SparkSession, lo_hour: int, hi_hour: int, batch_id: int) -> DataFrame | None:
+        local = self.out_root.replace("file:", "")
+        paths = [os.path.join(self.out_root, f"hour={h}") for h in range(lo_hour, hi_hour + 1)
+                 if os.path.isdir(os.path.join(local, f"hour={h}"))]
+        if not paths:
+            return None
+        seen = spark.read.option("basePath", self.out_root).parquet(*paths)
+        return seen.where(F.col("batch_id") != batch_id).select("key", "digest")
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        spark = messages.sparkSession
+        firsts = (messages.select("key", "value", "timestamp", "partition", "offset",
+                                  F.sha2(F.col("value"), 256).alias("digest"))
+                  .groupBy("key", "digest")
+                  .agg(F.min_by(F.struct("value", "timestamp"), F.struct("timestamp", "partition", "offset")).alias("m"))
+                  .select("key", "digest", F.col("m.value").alias("value"), F.col("m.timestamp").alias("first_arrival"))
+                  .persist())
+        try:
+            span = firsts.agg(F.min(F.unix_seconds("first_arrival")), F.max(F.unix_seconds("first_arrival"))).first()
+            if span[0] is None:
+                return
+            seen = self._passed_on(spark, (span[0] - self.allowance) // 3600, span[1] // 3600, batch_id)
+            new = firsts
+            if seen is not None:
+                cond = firsts["key"].eqNullSafe(seen["key"]) & firsts["digest"].eqNullSafe(seen["digest"])
+                new = firsts.join(seen, cond, "left_anti")
+            out = new.select("key", "value", "first_arrival", "digest",
+                             F.floor(F.unix_seconds("first_arrival") / 3600).alias("hour"),
+                             F.lit(batch_id).alias("batch_id"))
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("hour", "batch_id").parquet(self.out_root))
+        finally:
+            firsts.unpersist()
+
+
+def start_distinct_messages(messages: DataFrame, out_root: str, checkpoint: str, allowance_seconds: int = 3600):
+    """Run ``DistinctMessages`` over a message stream until everything available is consumed."""
+    return (messages.writeStream.foreachBatch(DistinctMessages(out_root, allowance_seconds))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_distinct_messages(spark: SparkSession, out_root: str) -> DataFrame:
+    return spark.read.parquet(out_root).select("key", "value", "first_arrival")
 
 
 def locate_events_stream(clean: DataFrame, prepared_ranges: DataFrame) -> DataFrame:

@@ -67,8 +67,8 @@ def test_stateful_streams_equal_batch_results(spark, tmp_path):
     assert daily.exceptAll(gold).count() == 0 and gold.exceptAll(daily).count() == 0
 
     out, ck = ST.paths(str(tmp_path), "dedupe")
-    ST.run_to_parquet(ST.dedupe_messages_stream(message_file_stream(spark, landing, 1)), out, ck)
-    firsts = spark.read.parquet(out)
+    ST.wait(ST.start_distinct_messages(message_file_stream(spark, landing, 1), out, ck))
+    firsts = ST.read_distinct_messages(spark, out)
     batch = event_jobs.dedupe_messages(spark, root)
     assert firsts.count() == batch.count()
     msgs = tables.messages(spark, root)
@@ -142,3 +142,21 @@ def test_kafka_options():
     sasl = kafka_options("b:9092", "t", security_protocol="SASL_SSL", sasl_mechanism="PLAIN",
                          sasl_jaas_config="example-config")
     assert sasl["kafka.sasl.mechanism"] == "PLAIN" and sasl["kafka.security.protocol"] == "SASL_SSL"
+
+
+def test_distinct_messages_ignore_row_order(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+    from shopflow import schemas
+    t0 = datetime(2026, 3, 2, 12, 0, tzinfo=timezone.utc)
+    # messages made up for the test: (key, value, partition, offset, seconds after t0)
+    first = [(b"a", b"{}", 0, 11, 30), (b"a", b"{}", 0, 10, 5), (None, None, 1, 3, 7), (b"b", b"x", 1, 4, 9)]
+    second = [(b"a", b"{}", 0, 12, 900), (None, None, 1, 5, 1000), (b"b", b"y", 1, 6, 1200)]
+    dest = str(tmp_path / "in")
+    for rows in (first, second):
+        data = [(k, v, "shop_events", p, o, t0 + timedelta(seconds=s), 0) for k, v, p, o, s in rows]
+        spark.createDataFrame(data, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(dest)
+    out, ck = ST.paths(str(tmp_path), "distinct")
+    ST.wait(ST.start_distinct_messages(message_file_stream(spark, dest, 1), out, ck))
+    got = sorted(((r.key, r.value, int((r.first_arrival.replace(tzinfo=timezone.utc) - t0).total_seconds()))
+                  for r in ST.read_distinct_messages(spark, out).collect()), key=str)
+    assert got == sorted([(b"a", b"{}", 5), (None, None, 7), (b"b", b"x", 9), (b"b", b"y", 1200)], key=str)
