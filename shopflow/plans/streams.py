@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.operators import geo as G
-from shopflow.plans import events
+from shopflow.plans import duck, events
 from shopflow.plans.agents import rules
 from shopflow.schemas import AGENT_ATTRIBUTES
 from shopflow.session import new_work_dir
@@ -119,3 +119,13 @@ NEW_PRODUCTS_SQL = f"""
 WITH d AS ({events.DISCOVERED_PRODUCTS_SQL})
 SELECT * FROM d WHERE product_id NOT IN (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL)
 """
+
+# With the whole table as one micro-batch nothing is late, so every window holds its full count.
+WINDOW_COUNTS_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+ev AS (SELECT "timestamp", {duck.integer("time_stamp")} AS ts, {duck.clean_text("collection")} AS collection FROM msg),
+w AS (SELECT make_timestamp(CAST(floor(epoch_us({duck.event_time()}) / 600000000) AS BIGINT) * 600000000) AS window_start,
+             collection FROM ev)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, collection, count(*) AS events
+FROM w GROUP BY ALL
+"""
