@@ -162,3 +162,53 @@ SELECT "partition", "offset", make_timestamp(ts::BIGINT * 1000000) AS event_time
        CAST(floor((epoch_us("timestamp") - ts::BIGINT * 1000000) / 1000000) AS BIGINT) AS lag_seconds
 FROM ev WHERE ts IS NOT NULL AND epoch_us("timestamp") - ts::BIGINT * 1000000 > 3600000000
 """
+
+
+def _bad_int(src: str, field: str) -> str:
+    p = f"'$.\"{field}\"'"
+    return (f"(json_type({src}, {p}) IS NOT NULL AND json_type({src}, {p}) <> 'NULL' AND NOT COALESCE("
+            f"json_type({src}, {p}) IN ('UBIGINT', 'BIGINT') AND TRY_CAST(json_extract({src}, {p})::VARCHAR AS HUGEINT) "
+            f"BETWEEN -2147483648 AND 2147483647, false))")
+
+
+def _bad_bool(src: str, field: str) -> str:
+    p = f"'$.\"{field}\"'"
+    return f"(json_type({src}, {p}) IS NOT NULL AND json_type({src}, {p}) NOT IN ('NULL', 'BOOLEAN'))"
+
+
+def _bad_list(src: str, field: str, var: str, element_check=None) -> str:
+    """A list field holding something other than a list of objects (or nulls), or with an element
+    for which ``element_check(var)`` holds."""
+    p = f"$.\"{field}\""
+    present = f"json_type({src}, '{p}') IS NOT NULL AND json_type({src}, '{p}') <> 'NULL'"
+    elements = f"json_extract({src}, '{p}[*]')"
+    bad_element = f"json_type({var}) NOT IN ('OBJECT', 'NULL')"
+    if element_check is not None:
+        bad_element = f"{bad_element} OR (json_type({var}) = 'OBJECT' AND ({element_check(var)}))"
+    return (f"(({present}) AND (json_type({src}, '{p}') <> 'ARRAY' OR "
+            f"COALESCE(list_bool_or(list_transform({elements}, lambda {var}: {bad_element})), false)))")
+
+
+def _bad_cart_option(v: str) -> str:
+    return f"{_bad_int(v, 'option_id')} OR {_bad_int(v, 'value_id')}"
+
+
+def _bad_cart_item(v: str) -> str:
+    return (f"{_bad_int(v, 'amount')} OR {_bad_int(v, 'product_id')} OR "
+            f"{_bad_list(v, 'option', 'o', _bad_cart_option)}")
+
+
+_EVENT_BAD = " OR ".join([
+    _bad_int("j", "order_id"), _bad_int("j", "recommendation_clicked_position"), _bad_int("j", "time_stamp"),
+    _bad_bool("j", "is_paypal"), _bad_bool("j", "recommendation"), _bad_bool("j", "utm_medium"),
+    _bad_bool("j", "utm_source"), _bad_list("j", "option", "x"), _bad_list("j", "cart_products", "x", _bad_cart_item)])
+
+QUARANTINE_SQL = f"""
+WITH {duck.MESSAGES_CTE}
+SELECT "partition", "offset",
+       CASE WHEN "value" IS NULL OR octet_length("value") = 0 THEN 'empty'
+            WHEN j IS NULL THEN 'invalid' ELSE 'type' END AS reason,
+       "value"
+FROM msg
+WHERE "value" IS NULL OR octet_length("value") = 0 OR j IS NULL OR ({_EVENT_BAD})
+"""
