@@ -147,11 +147,13 @@ def identity_groups(clean: DataFrame) -> DataFrame:
     """Group devices linked through a shared login id or e-mail address (trimmed, lower-cased).
 
     Connected components by minimum-label propagation over the bipartite device-identifier
-    graph: each round every identifier takes the least label of its devices and every device the
-    least label of its identifiers. Only distinct (device, identifier) edges take part, so a hot
-    device contributes one row per identifier. Rounds repeat until no label changes. The final
-    label is the least device id of the component. Each round's labels are written with
-    ``checkpoint()`` to the session's checkpoint folder.
+    graph: each round every identifier takes the least label of its devices, every device the
+    least label of its identifiers, and then the label of its label (pointer jumping, which
+    halves chains so the number of rounds grows with the logarithm of the graph's diameter).
+    Only distinct (device, identifier) edges take part, so a hot device contributes one row per
+    identifier. Rounds repeat until no label changes; the final label is the least device id of
+    the component. Each round's labels are written with ``checkpoint()`` to the session's
+    checkpoint folder, which keeps lineage short and survives lost executors.
     """
     devices = clean.where(F.col("device_id").isNotNull())
     email = F.lower(strip_unicode(F.col("email_address")))
@@ -164,14 +166,16 @@ def identity_groups(clean: DataFrame) -> DataFrame:
     while True:
         node_label = edges.join(labels, "device_id").groupBy("node").agg(F.min("label").alias("nl"))
         proposed = edges.join(node_label, "node").groupBy("device_id").agg(F.min("nl").alias("pl"))
-        updated = (labels.join(proposed, "device_id", "left")
+        stepped = (labels.join(proposed, "device_id", "left")
                    .select("device_id", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                           (F.col("pl") < F.col("label")).alias("changed")))
-        # A reliable checkpoint per round keeps lineage short and survives lost executors.
-        updated = updated.checkpoint()
+                           F.col("label").alias("old")))
+        parent = stepped.select(F.col("device_id").alias("label"), F.col("label").alias("grand"))
+        jumped = (stepped.join(parent, "label", "left")
+                  .select("device_id", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
+        updated = jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("device_id", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("devices"))
-    return labels.join(sizes, "label").select("device_id", F.col("label").alias("identity"), "devices")
+    return labels.join(sizes, "label").select("device_id", F.col("label").alias("identity"), "devices")
\ No newline at end of file

@@ -98,3 +98,16 @@ def test_referrer_host(spark):
 def test_counts_law(spark, root):
     total = event_jobs.tables.messages(spark, root).count()
     assert event_jobs.event_counts_daily(spark, root).agg(F.sum("events")).first()[0] == total
+
+
+def test_identity_graph_long_chain(spark):
+    # made-up devices d00..d63 where neighbours share a login id, plus one lone device
+    payloads = []
+    for i in range(63):
+        payloads.append('{"device_id":"d%02d","user_id_db":"u%d"}' % (i, i))
+        payloads.append('{"device_id":"d%02d","user_id_db":"u%d"}' % (i + 1, i))
+    payloads.append('{"device_id":"zz","email_address":" Solo@Example.com "}')
+    payloads.append('{"device_id":"zy","email_address":"solo@example.com"}')
+    clean = event_jobs.E.clean_events(event_jobs.E.parse_events(messages_df(spark, payloads)))
+    got = {r.device_id: (r.identity, r.devices) for r in BH.identity_groups(clean).collect()}
+    assert got == {**{"d%02d" % i: ("d00", 64) for i in range(64)}, "zy": ("zy", 2), "zz": ("zy", 2)}
