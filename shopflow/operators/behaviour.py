@@ -123,6 +123,26 @@ def store_conversion(clean: DataFrame) -> DataFrame:
                       F.when(F.col("visitors") > 0, F.col("buyers") / F.col("visitors")).alias("conversion"))
 
 
+def store_funnel_daily(clean: DataFrame) -> DataFrame:
+    """Per UTC day of event time and store: distinct devices visiting, viewing a product, adding
+    to the cart and ordering, with the share of visitors who ordered.
+
+    Each distinct count is a map-side combined aggregation on (day, store, device), so a device
+    sending a large share of the traffic costs one row per task and group.
+    """
+    per = clean.where(F.col("device_id").isNotNull()).select(
+        F.to_date(event_time_col()).alias("day"), "store_id", "device_id",
+        (F.col("collection") == "view_item").alias("viewed"),
+        (F.col("collection") == "add_cart").alias("carted"),
+        F.col("order_id").isNotNull().alias("ordered"))
+    agg = per.groupBy("day", "store_id").agg(
+        F.count_distinct("device_id").alias("visitors"),
+        F.count_distinct(F.when(F.col("viewed"), F.col("device_id"))).alias("viewers"),
+        F.count_distinct(F.when(F.col("carted"), F.col("device_id"))).alias("cart_adders"),
+        F.count_distinct(F.when(F.col("ordered"), F.col("device_id"))).alias("buyers"))
+    return agg.withColumn("conversion", F.col("buyers") / F.col("visitors"))
+
+
 def referrer_host(col: Column) -> Column:
     """Lower-cased host of an http(s) URL; null for anything else."""
     host = F.regexp_extract(col, r"^(?i)https?://(?:[^@/?#]*@)?(\[[^\]]*\]|[^:/?#]*)", 1)

@@ -36,6 +36,11 @@ def store_conversion(spark: SparkSession, root: str) -> DataFrame:
     return BH.store_conversion(cleaned(spark, root))
 
 
+def store_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily funnel per shop: visiting, viewing, cart-adding and ordering devices."""
+    return BH.store_funnel_daily(cleaned(spark, root))
+
+
 def referrer_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Visits by referring host."""
     return BH.referrer_breakdown(cleaned(spark, root))
@@ -126,3 +131,16 @@ SELECT CAST("start" AS DATE) AS day, count(*) AS sessions, avg(events::DOUBLE) A
        avg(epoch_us("end") - epoch_us("start")) / 1000000.0 AS avg_seconds
 FROM v GROUP BY ALL
 """
+
+STORE_FUNNEL_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+ev AS (SELECT "timestamp", {duck.integer("time_stamp")} AS ts, {duck.clean_text("store_id")} AS store_id,
+              {duck.clean_text("device_id")} AS device_id, {duck.clean_text("collection")} AS collection,
+              {duck.integer("order_id")} AS order_id FROM msg)
+SELECT CAST({duck.event_time()} AS DATE) AS day, store_id, count(DISTINCT device_id) AS visitors,
+       count(DISTINCT device_id) FILTER (WHERE collection = 'view_item') AS viewers,
+       count(DISTINCT device_id) FILTER (WHERE collection = 'add_cart') AS cart_adders,
+       count(DISTINCT device_id) FILTER (WHERE order_id IS NOT NULL) AS buyers,
+       (count(DISTINCT device_id) FILTER (WHERE order_id IS NOT NULL))::DOUBLE / count(DISTINCT device_id) AS conversion
+FROM ev WHERE device_id IS NOT NULL GROUP BY ALL
+"""
