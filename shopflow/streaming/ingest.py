@@ -55,13 +55,16 @@ class IngestBatch:
 
     ``known_catalog`` switches product appends to new products only: rows whose id is in it or
     in an earlier batch's appends are left out (the current batch is never compared with itself,
-    so a replay keeps its own products).
+    so a replay keeps its own products). ``new_agents_only`` does the same for agent rows, one
+    per distinct agent string.
     """
 
-    def __init__(self, paths: IngestPaths, rules: list[A.Rule], known_catalog: DataFrame | None = None):
+    def __init__(self, paths: IngestPaths, rules: list[A.Rule], known_catalog: DataFrame | None = None,
+                 new_agents_only: bool = False):
         self.paths = paths
         self.rules = rules
         self.known_catalog = known_catalog
+        self.new_agents_only = new_agents_only
 
     def products(self, clean: DataFrame, batch_id: int) -> DataFrame:
         rows = M.discover_products(M.product_mentions(clean))
@@ -83,6 +86,14 @@ class IngestBatch:
 
     def write_agents(self, parsed: DataFrame, batch_id: int) -> None:
         rows = A.agent_rows(A.classify(parsed, self.rules))
+        if self.new_agents_only:
+            # One row per agent string not appended by an earlier batch (never compared with the
+            # current batch, so a replay keeps its own rows).
+            rows = rows.dropDuplicates(["user_agent_id", "user_agent_raw"])
+            earlier = sinks.read_batches(parsed.sparkSession, self.paths.agents)
+            if earlier is not None:
+                seen = earlier.where(F.col("batch_id") < batch_id).select("user_agent_raw").distinct()
+                rows = rows.join(seen, "user_agent_raw", "left_anti")
         sinks.write_batch(rows, self.paths.agents, batch_id)
 
     def write_quarantine(self, parsed: DataFrame, batch_id: int) -> None:

@@ -160,3 +160,16 @@ def test_distinct_messages_ignore_row_order(spark, tmp_path):
     got = sorted(((r.key, r.value, int((r.first_arrival.replace(tzinfo=timezone.utc) - t0).total_seconds()))
                   for r in ST.read_distinct_messages(spark, out).collect()), key=str)
     assert got == sorted([(b"a", b"{}", 5), (None, None, 7), (b"b", b"x", 9), (b"b", b"y", 1200)], key=str)
+
+
+def test_new_agents_only(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    landing = _landing(spark, root, tmp_path, files=3)
+    paths = I.IngestPaths(str(tmp_path / "sinks"))
+    fn = I.IngestBatch(paths, agent_jobs.rules(spark, root), new_agents_only=True)
+    I.start_ingest(message_file_stream(spark, landing, 1), paths, fn.rules, batch_function=fn).awaitTermination()
+    out = sinks.read_batches(spark, paths.agents)
+    assert out.groupBy("user_agent_raw").count().where("count > 1").count() == 0
+    dim = agent_jobs.user_agent_dim(spark, root).drop("events")
+    assert out.drop("batch_id", "partition", "offset").exceptAll(dim).count() == 0
+    assert out.count() == dim.count()
