@@ -29,15 +29,23 @@ def _bucket(col: Column) -> Column:
     return F.shiftright(col, BUCKET_BITS)
 
 
+def _ordered_bucket(col: Column) -> Column:
+    """Bucket of a start, with starts outside the IPv4 space in one bucket below and one above,
+    so bucket order follows start order and there are at most 65,538 buckets."""
+    return (F.when(col < 0, F.lit(-1)).when(col > MAX_IPV4, F.lit(1 << (32 - BUCKET_BITS)))
+            .otherwise(_bucket(col)))
+
+
 def neighbour_starts(starts: DataFrame, value: str | None = None) -> DataFrame:
     """For a table with one row per distinct ``ip_from``, add ``next_from`` (the next larger
     start) and, when ``value`` is given, ``prev_max`` (the largest ``value`` among smaller starts).
     """
-    b = starts.withColumn("_b", _bucket(F.col("ip_from")))
+    b = starts.withColumn("_b", _ordered_bucket(F.col("ip_from")))
     per_bucket_aggs = [F.min("ip_from").alias("_bmin")]
     if value:
         per_bucket_aggs.append(F.max(value).alias("_bmax"))
-    # One row per non-empty bucket: bounded by the address space, not by the table size.
+    # One row per non-empty bucket: at most 65,538, bounded by the address space, not by the
+    # table size, so broadcasting it is safe.
     buckets = b.groupBy("_b").agg(*per_bucket_aggs)
     # Every bucket row holds at least one start, so the next larger start outside a bucket is the
     # next bucket's minimum (a lead, not an unbounded-following frame, which Spark evaluates in
@@ -110,7 +118,8 @@ def locate(df: DataFrame, number_col: str, prepared: DataFrame,
     Adds country, region, city, latitude and longitude (all null for a null number or a miss);
     the row count of ``df`` never changes. The prepared table is broadcast only when its size is
     known to be at most ``broadcast_rows``: from ``row_bound`` when given (see
-    ``prepared_row_bound``), else by counting it.
+    ``prepared_row_bound``), else by counting it. ``broadcast_rows=None`` never broadcasts: both
+    sides are shuffled on the bucket, and adaptive execution splits a hot bucket.
     """
     side = prepared.select(F.col("bucket").alias("_bucket"), F.col("lo").alias("_lo"),
                            F.col("hi").alias("_hi"),
@@ -120,6 +129,9 @@ def locate(df: DataFrame, number_col: str, prepared: DataFrame,
         size = row_bound if row_bound is not None else side.count()
         if size <= broadcast_rows:
             side = F.broadcast(side)
+    else:
+        # Keep adaptive execution from turning the join back into a broadcast.
+        side = side.hint("shuffle_hash")
     left = df.withColumn("_key", _bucket(F.col(number_col)))
     cond = ((left["_key"] == side["_bucket"]) & (F.col(number_col) >= side["_lo"])
             & (F.col(number_col) <= side["_hi"]))

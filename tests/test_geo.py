@@ -125,3 +125,13 @@ def test_number_expression_rejects_bad_forms(spark):
              "::ffff:1.2.3.4", "1.2.3.4.5", "1..3.4"]
     df = spark.createDataFrame([(c,) for c in cases], "ip string").select("ip", ipv4_to_number(F.col("ip")).alias("n"))
     assert {r.ip: r.n for r in df.collect()} == {c: brute.ip_number(c) for c in cases}
+
+
+def test_shuffle_join_path_matches_broadcast_path(spark, root):
+    addr = geo_jobs.address_list(tables.ip_lines(spark, root))
+    ranges = tables.ip_ranges(spark, root)
+    small = G.geolocate(addr, ranges, "ip", broadcast_rows=None)
+    forced = G.geolocate(addr, ranges, "ip", broadcast_rows=G.DEFAULT_BROADCAST_ROWS)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan
+    assert small.exceptAll(forced).count() == 0 and forced.exceptAll(small).count() == 0
