@@ -144,3 +144,18 @@ SELECT CAST({duck.event_time()} AS DATE) AS day, store_id, count(DISTINCT device
        (count(DISTINCT device_id) FILTER (WHERE order_id IS NOT NULL))::DOUBLE / count(DISTINCT device_id) AS conversion
 FROM ev WHERE device_id IS NOT NULL GROUP BY ALL
 """
+
+IDENTITY_GROUPS_SQL = f"""
+WITH RECURSIVE {duck.MESSAGES_CTE},
+ev AS (SELECT {duck.clean_text("device_id")} AS device_id, {duck.clean_text("user_id_db")} AS user_id_db,
+              lower({duck.strip(duck.clean_text("email_address"))}) AS email FROM msg),
+devices AS (SELECT DISTINCT device_id FROM ev WHERE device_id IS NOT NULL),
+edges AS (SELECT DISTINCT device_id, 'u:' || user_id_db AS node FROM ev WHERE device_id IS NOT NULL AND user_id_db IS NOT NULL
+          UNION SELECT DISTINCT device_id, 'e:' || email FROM ev WHERE device_id IS NOT NULL AND email <> ''),
+links AS (SELECT DISTINCT a.device_id AS d1, b.device_id AS d2 FROM edges a JOIN edges b USING (node)),
+reach(device_id, other) AS (
+  SELECT device_id, device_id FROM devices
+  UNION SELECT reach.device_id, links.d2 FROM reach JOIN links ON reach.other = links.d1),
+label AS (SELECT device_id, min(other) AS identity FROM reach GROUP BY device_id)
+SELECT device_id, identity, count(*) OVER (PARTITION BY identity) AS devices FROM label
+"""

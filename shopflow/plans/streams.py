@@ -12,8 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.operators import geo as G
-from shopflow.plans import duck, events
-from shopflow.plans.agents import rules
+from shopflow.plans import agents, duck, events
 from shopflow.schemas import AGENT_ATTRIBUTES
 from shopflow.session import new_work_dir
 from shopflow.sources import sinks, tables
@@ -29,7 +28,7 @@ def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int =
 def ingest(spark: SparkSession, root: str, name: str, new_only: bool = False) -> I.IngestPaths:
     paths = I.IngestPaths(new_work_dir(spark, name))
     known = tables.catalog(spark, root) if new_only else None
-    I.run_ingest(spark, message_stream(spark, root), paths, rules(spark, root), known_catalog=known)
+    I.run_ingest(spark, message_stream(spark, root), paths, agents.rules(spark, root), known_catalog=known)
     return paths
 
 
@@ -129,3 +128,16 @@ w AS (SELECT make_timestamp(CAST(floor(epoch_us({duck.event_time()}) / 600000000
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, collection, count(*) AS events
 FROM w GROUP BY ALL
 """
+
+# The table read as one file is one micro-batch (batch 0), so these are fixed for it.
+SINGLE_BATCH_PRODUCTS_SQL = f"""
+WITH d AS ({events.DISCOVERED_PRODUCTS_SQL})
+SELECT CAST(0 AS BIGINT) AS batch_id, product_id, current_url, is_crawl, product_name FROM d
+"""
+
+SINGLE_BATCH_COUNTS_SQL = f"""
+SELECT CAST(0 AS BIGINT) AS batch_id,
+       (SELECT count(*) FROM shop_messages) AS events,
+       (SELECT count(*) FROM ({events.DISCOVERED_PRODUCTS_SQL})) AS products,
+       (SELECT count(*) FROM ({agents.AGENT_ROWS_SQL})) AS agents
+"""
