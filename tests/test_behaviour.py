@@ -23,7 +23,7 @@ def test_sessions_match_plain_python(spark, root):
 
 
 def test_session_gap_edges(spark):
-    # one device: gaps of exactly 1800 s stay in the visit, 1801 s open a new one
+    # one made-up device: gaps of exactly 1800 s stay in the visit, 1801 s open a new one
     times = [0, 1800, 3600, 5401, 5401, 9000]
     payloads = ['{"device_id":"d","time_stamp":%d}' % (1772400000 + t) for t in times]
     out = BH.sessions(event_jobs.E.clean_events(event_jobs.E.parse_events(messages_df(spark, payloads))))

@@ -23,6 +23,7 @@ def test_pending_round_matches_plain_python(spark, root):
 
 
 def test_merge_rules(spark):
+    # catalog rows and lookup results made up for the test
     cat = spark.createDataFrame([(1, "a", False, None), (1, "b", True, "Old"), (2, "c", None, None),
                                  (3, "d", True, "Keep")], schemas.CATALOG)
     results = spark.createDataFrame([(1, "a", "", True), (1, "a", "Ring", True), (9, "z", "X", True),
@@ -110,6 +111,7 @@ def test_unfetched_urls(spark, root):
 
 
 def test_title_cases(spark):
+    # page bodies made up for the test
     pages = [
         '<h1 class="x page-title"><span class="base"> A &amp; <b>B</b> </span></h1>',
         '<h1 class="page-title"><div><span class="base">A</span></div></h1>',

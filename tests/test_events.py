@@ -11,6 +11,7 @@ from tests.helpers import messages_df, rows
 
 
 def test_cleaning_edge_cases(spark):
+    # payloads made up for the test, one deliberately not JSON
     payloads = [
         '{"ip":"","order_id":0,"is_paypal":false,"key_search":" "}',
         '{"option":[null,{},{"alloy":""},{"category id":"5"}]}',
@@ -57,6 +58,7 @@ def test_clean_events_match_plain_python(spark, root):
 
 
 def test_quarantine_reasons(spark):
+    # payloads made up for the test, many deliberately corrupted or mistyped
     payloads = [None, "", "not json", '[{"a":1}]', '{"api_version":', '{"order_id":"12"}',
                 '{"cart_products":[{"product_id":"7"}]}', '{"time_stamp":1772419210000}',
                 '{"utm_source":"mail"}', '{"option":{}}', '{"cart_products":[1]}',
@@ -89,6 +91,7 @@ def test_mentions_and_discovery_match_plain_python(spark, root):
     assert disc == brute.discovery(msgs)
 
 
+# events made up for the test
 @pytest.mark.parametrize("case,expected", [
     (['{"cart_products":[{"product_id":1},{"product_id":2}],"product_id":"9","current_url":"a"}'], {(1, "a"), (2, "a")}),
     (['{"cart_products":[{"amount":1}],"product_id":"9","current_url":"a"}'], set()),

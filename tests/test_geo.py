@@ -13,6 +13,7 @@ from tests.helpers import rows
 
 
 def ranges_df(spark, spans):
+    """A range table made up for the test from (start, end, name) triples."""
     data = [(a, b, f"C{i}", f"Country {name}", f"R{name}", f"City {name}", float(i), -float(i))
             for i, (a, b, name) in enumerate(spans)]
     return spark.createDataFrame(data, schemas.IP_RANGES)
