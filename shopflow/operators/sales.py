@@ -169,7 +169,10 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 
 def product_funnel(clean: DataFrame, lines: DataFrame) -> DataFrame:
-    """Views, option picks, cart additions and ordered units per product id."""
+    """Views, option picks, cart additions and ordered units per product id.
+
+    Every id is read the way product mentions read them: its decimal text, digits only.
+    """
     top_id = digits_to_bigint(F.col("product_id"))
     views = clean.where(F.col("collection").isin("view_item", "pick_option")).select(
         top_id.alias("product_id"),
@@ -178,10 +181,10 @@ def product_funnel(clean: DataFrame, lines: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("cart_adds"), F.lit(0).cast("long").alias("ordered_units"))
     carts = (clean.where(F.col("collection") == "add_cart")
              .select(F.explode("cart_products").alias("it"))
-             .select(F.col("it.product_id").cast("bigint").alias("product_id"),
+             .select(digits_to_bigint(F.col("it.product_id").cast("string")).alias("product_id"),
                      F.lit(0).cast("long").alias("views"), F.lit(0).cast("long").alias("option_picks"),
                      F.lit(1).cast("long").alias("cart_adds"), F.lit(0).cast("long").alias("ordered_units")))
-    ordered = lines.select(F.col("product_id").cast("bigint").alias("product_id"),
+    ordered = lines.select(digits_to_bigint(F.col("product_id").cast("string")).alias("product_id"),
                            F.lit(0).cast("long").alias("views"), F.lit(0).cast("long").alias("option_picks"),
                            F.lit(0).cast("long").alias("cart_adds"),
                            F.coalesce(F.col("amount"), F.lit(0)).cast("long").alias("ordered_units"))

@@ -226,11 +226,13 @@ e AS (SELECT {duck.clean_text("collection")} AS collection, {duck.clean_text("pr
              {duck.clean_cart()} AS cart FROM msg),
 v AS (SELECT CASE WHEN regexp_full_match(top_id, '[0-9]+') THEN TRY_CAST(top_id AS BIGINT) END AS product_id,
              collection FROM e WHERE collection IN ('view_item', 'pick_option')),
-c AS (SELECT CAST(unnest(cart).product_id AS BIGINT) AS product_id FROM e WHERE collection = 'add_cart'),
+c AS (SELECT CASE WHEN regexp_full_match(CAST(i.product_id AS VARCHAR), '[0-9]+') THEN CAST(i.product_id AS BIGINT) END
+             AS product_id FROM (SELECT unnest(cart) AS i FROM e WHERE collection = 'add_cart')),
 u AS (SELECT product_id, CASE WHEN collection = 'view_item' THEN 1 ELSE 0 END AS views,
              CASE WHEN collection = 'pick_option' THEN 1 ELSE 0 END AS option_picks, 0 AS cart_adds, 0 AS ordered_units FROM v
       UNION ALL SELECT product_id, 0, 0, 1, 0 FROM c
-      UNION ALL SELECT CAST(product_id AS BIGINT), 0, 0, 0, COALESCE(amount, 0) FROM lines),
+      UNION ALL SELECT CASE WHEN product_id >= 0 THEN CAST(product_id AS BIGINT) END, 0, 0, 0, COALESCE(amount, 0)
+      FROM lines),
 t AS (SELECT product_id, sum(views)::BIGINT AS views, sum(option_picks)::BIGINT AS option_picks,
              sum(cart_adds)::BIGINT AS cart_adds, sum(ordered_units)::BIGINT AS ordered_units
       FROM u WHERE product_id IS NOT NULL GROUP BY product_id)
