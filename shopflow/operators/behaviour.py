@@ -49,13 +49,15 @@ def sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     """
     gap_us = gap_seconds * 1_000_000
     t = F.unix_micros(event_time_col())
-    per_bucket = (clean.where(F.col("device_id").isNotNull())
-                  .select("device_id", t.alias("t"), F.col("order_id").isNotNull().alias("is_order"))
+    # Events without a device are dropped after summarising, on the few summary rows: a filter
+    # before it would be pushed below the JSON parse and parse every payload twice.
+    per_bucket = (clean.select("device_id", t.alias("t"), F.col("order_id").isNotNull().alias("is_order"))
                   .withColumn("bucket", F.floor(F.col("t") / F.lit(gap_us)))
                   .groupBy("device_id", "bucket")
                   .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"),
                        F.count(F.lit(1)).alias("events"),
-                       F.count(F.when(F.col("is_order"), 1)).alias("orders")))
+                       F.count(F.when(F.col("is_order"), 1)).alias("orders"))
+                  .where(F.col("device_id").isNotNull()))
     by_time = Window.partitionBy("device_id").orderBy("bucket")
     starts = (per_bucket
               .withColumn("prev_last", F.lag("last_t").over(by_time))
@@ -130,7 +132,7 @@ def store_funnel_daily(clean: DataFrame) -> DataFrame:
     Each distinct count is a map-side combined aggregation on (day, store, device), so a device
     sending a large share of the traffic costs one row per task and group.
     """
-    per = clean.where(F.col("device_id").isNotNull()).select(
+    per = clean.select(
         F.to_date(event_time_col()).alias("day"), "store_id", "device_id",
         (F.col("collection") == "view_item").alias("viewed"),
         (F.col("collection") == "add_cart").alias("carted"),
@@ -140,7 +142,8 @@ def store_funnel_daily(clean: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("viewed"), F.col("device_id"))).alias("viewers"),
         F.count_distinct(F.when(F.col("carted"), F.col("device_id"))).alias("cart_adders"),
         F.count_distinct(F.when(F.col("ordered"), F.col("device_id"))).alias("buyers"))
-    return agg.withColumn("conversion", F.col("buyers") / F.col("visitors"))
+    # Day and store groups holding only events without a device are dropped after counting.
+    return agg.where(F.col("visitors") > 0).withColumn("conversion", F.col("buyers") / F.col("visitors"))
 
 
 def referrer_host(col: Column) -> Column:

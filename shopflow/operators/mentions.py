@@ -25,9 +25,11 @@ def product_mentions(clean: DataFrame, keep: list[str] | None = None) -> DataFra
         lambda m: m.isNotNull())
     top_id = F.when(F.col("product_id").isNotNull(), F.array(
         F.struct(F.lit(0).alias("pos"), F.col("product_id").alias("product_id_text"))))
-    mentions = F.when(F.col("cart_products").isNotNull(), cart_ids).otherwise(top_id)
-    return (clean.where(F.col("current_url").isNotNull())
-            .select(*keep, "current_url", F.inline(mentions))
+    # The URL condition sits inside the generated array rather than in a filter, so the payload
+    # is parsed once (a filter would be pushed below the parse and parse it a second time).
+    mentions = F.when(F.col("current_url").isNotNull(),
+                      F.when(F.col("cart_products").isNotNull(), cart_ids).otherwise(top_id))
+    return (clean.select(*keep, "current_url", F.inline(mentions))
             .select(*keep, F.col("pos").cast("int").alias("pos"), "product_id_text",
                     digits_to_bigint(F.col("product_id_text")).alias("product_id"), "current_url"))
 
