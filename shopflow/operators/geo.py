@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shopflow.functions.ip import ipv4_to_number
-from shopflow.schemas import IP_RANGE_COLUMNS
 
 BUCKET_BITS = 16
 MAX_IPV4 = 4294967295
@@ -167,7 +166,3 @@ def range_problems(ranges: DataFrame) -> DataFrame:
                .when(F.col("rows_here") > 1, "same_start")
                .when(overlap, "overlap"))
     return flagged.select("ip_from", "ip_to", "country_code", "city_name", problem.alias("problem"))
-
-
-def keep_range_columns(df: DataFrame) -> DataFrame:
-    return df.select(*IP_RANGE_COLUMNS)

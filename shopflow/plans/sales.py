@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopflow.operators import agents as A
 from shopflow.operators import catalog as C
 from shopflow.operators import sales as S
-from shopflow.operators import behaviour as BH
 from shopflow.plans import duck, geo
 from shopflow.plans.agents import rules
 from shopflow.plans.events import cleaned

@@ -1,9 +1,5 @@
-from pyspark.sql import functions as F
-
-from shopflow import schemas
 from shopflow.operators import agents as A
 from shopflow.plans import agents as agent_jobs
-from shopflow.sources import tables
 from tests import brute
 from tests.helpers import rows
 

@@ -1,6 +1,6 @@
 import re
 from collections import defaultdict
-from datetime import datetime, timezone
+from datetime import timezone
 
 from pyspark.sql import functions as F
 

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from shopflow import schemas
 from shopflow.operators import catalog as C
 from shopflow.plans import catalog as catalog_jobs
