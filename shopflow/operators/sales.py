@@ -171,24 +171,29 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def product_funnel(clean: DataFrame, lines: DataFrame) -> DataFrame:
     """Views, option picks, cart additions and ordered units per product id.
 
-    Every id is read the way product mentions read them: its decimal text, digits only.
+    Every id is read the way product mentions read them: its decimal text, digits only. Views,
+    picks and cart additions come from one pass over the events (each event generates its
+    counted items), so the payloads are parsed once for them.
     """
+    zero = F.lit(0).cast("long")
+    one = F.lit(1).cast("long")
     top_id = digits_to_bigint(F.col("product_id"))
-    views = clean.where(F.col("collection").isin("view_item", "pick_option")).select(
-        top_id.alias("product_id"),
-        (F.col("collection") == "view_item").cast("long").alias("views"),
-        (F.col("collection") == "pick_option").cast("long").alias("option_picks"),
-        F.lit(0).cast("long").alias("cart_adds"), F.lit(0).cast("long").alias("ordered_units"))
-    carts = (clean.where(F.col("collection") == "add_cart")
-             .select(F.explode("cart_products").alias("it"))
-             .select(digits_to_bigint(F.col("it.product_id").cast("string")).alias("product_id"),
-                     F.lit(0).cast("long").alias("views"), F.lit(0).cast("long").alias("option_picks"),
-                     F.lit(1).cast("long").alias("cart_adds"), F.lit(0).cast("long").alias("ordered_units")))
+    collection = F.col("collection")
+    page_item = F.array(F.struct(top_id.alias("product_id"),
+                                 F.when(collection == "view_item", one).otherwise(zero).alias("views"),
+                                 F.when(collection == "pick_option", one).otherwise(zero).alias("option_picks"),
+                                 zero.alias("cart_adds")))
+    cart_items = F.transform("cart_products", lambda it: F.struct(
+        digits_to_bigint(it["product_id"].cast("string")).alias("product_id"), zero.alias("views"),
+        zero.alias("option_picks"), one.alias("cart_adds")))
+    counted = (F.when(collection.isin("view_item", "pick_option"), page_item)
+               .when(collection == "add_cart", cart_items))
+    events = (clean.select(F.inline(counted))
+              .withColumn("ordered_units", zero))
     ordered = lines.select(digits_to_bigint(F.col("product_id").cast("string")).alias("product_id"),
-                           F.lit(0).cast("long").alias("views"), F.lit(0).cast("long").alias("option_picks"),
-                           F.lit(0).cast("long").alias("cart_adds"),
+                           zero.alias("views"), zero.alias("option_picks"), zero.alias("cart_adds"),
                            F.coalesce(F.col("amount"), F.lit(0)).cast("long").alias("ordered_units"))
-    all_rows = views.unionByName(carts).unionByName(ordered).where(F.col("product_id").isNotNull())
+    all_rows = events.unionByName(ordered).where(F.col("product_id").isNotNull())
     agg = all_rows.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in
                                                ["views", "option_picks", "cart_adds", "ordered_units"]])
     return agg.where((F.col("views") + F.col("option_picks") + F.col("cart_adds") + F.col("ordered_units")) != 0)
