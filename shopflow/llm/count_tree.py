@@ -22,13 +22,14 @@ def group_counts(members: np.ndarray) -> np.ndarray:
 class CountTree:
     """Packed R-tree: points are sorted by set size, then within runs of boxes by one coordinate."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
+    def __init__(self, counts: np.ndarray, percent: int):
+        """``counts`` has one row of group counts per set."""
         self.percent = percent
-        self.counts = np.array([group_counts(s) for s in sets]).reshape(len(sets), GROUPS)
+        self.counts = counts
         self.sizes = self.counts.sum(axis=1)
         order = np.argsort(self.sizes, kind="stable")
         run = FANOUT * FANOUT
-        axis = int(np.argmax(self.counts.var(axis=0))) if len(sets) else 0
+        axis = int(np.argmax(self.counts.var(axis=0))) if len(counts) else 0
         for at in range(0, len(order), run):
             part = order[at:at + run]
             order[at:at + run] = part[np.argsort(self.counts[part, axis], kind="stable")]

@@ -9,9 +9,9 @@ Two texts are linked when the sets of their distinct five-word runs have a simil
    frequent shingles come last in that order, so common passages seldom become keys.
 3. All texts that share a key are brought together at the key's least node, in blocks of bounded
    size; a large gathering is split into pairs of blocks.
-4. In a block, an R-tree over group-count vectors (`count_tree`) finds the texts whose possible
-   overlap is large enough; surviving pairs are verified on the full sets, unless both are already
-   connected.
+4. In a block, an R-tree over group-count vectors (`count_tree`) finds the pairs whose possible
+   overlap is large enough.  Only texts in such pairs are fetched; the pairs are then verified on
+   the full sets, unless both are already connected.
 5. The verified links are reduced to connected components.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.bitmap import build_bitmap, may_hold, pack, unpack
 from shopflow.llm.components import components
-from shopflow.llm.count_tree import CountTree
+from shopflow.llm.count_tree import GROUPS, CountTree, group_counts
 from shopflow.llm.shingles import shingle_sets
 from shopflow.session import new_work_dir
 
@@ -64,12 +64,13 @@ def frequent_slots(texts: DataFrame) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, weights, percent: int) -> DataFrame:
-    """Per text: id, set size, set fingerprint and keys (only for the first text of a set in a task)."""
+    """Per text: id, set size and set fingerprint; for the first text of a set in a task also its
+    group counts and keys."""
     def profile(batches):
         seen: set = set()
         weight = weights.value
         for batch in batches:
-            sizes, nodes, checks, keys = [], [], [], []
+            sizes, nodes, checks, counts, keys = [], [], [], [], []
             for members in shingle_sets(batch.column(1)):
                 n = len(members)
                 node = _node(members) if n else (None, None)
@@ -77,6 +78,7 @@ def _profiles(texts: DataFrame, weights, percent: int) -> DataFrame:
                 nodes.append(node[0])
                 checks.append(node[1])
                 if not n or node in seen:
+                    counts.append(None)
                     keys.append(None)
                     continue
                 seen.add(node)
@@ -85,15 +87,16 @@ def _profiles(texts: DataFrame, weights, percent: int) -> DataFrame:
                 rare = np.flatnonzero(load == 0)[:prefix]
                 if len(rare) < prefix:
                     rare = np.argsort(load, kind="stable")[:prefix]
+                counts.append(group_counts(members).tobytes())
                 keys.append(members[rare].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(checks, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "size", "node", "check", "keys"])
+                 pa.array(checks, pa.int64()), pa.array(counts, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["id", "size", "node", "check", "counts", "keys"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("id", "text").mapInArrow(
-        profile, f"id {kind}, size long, node long, check long, keys array<long>")
+        profile, f"id {kind}, size long, node long, check long, counts binary, keys array<long>")
 
 
 def _gatherings(profiles: DataFrame) -> DataFrame:
@@ -112,11 +115,21 @@ def _blocks(gatherings: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1),
                       lambda other: (other != F.col("own")) | (F.col("parts") == 1))
-    pairs = F.transform(others, lambda other: F.struct(F.least("own", other).alias("low"),
-                                                       F.greatest("own", other).alias("high")))
+    pairs = F.transform(others, lambda other: F.least("own", other).cast("long") * F.lit(1 << 31) + F.greatest("own", other))
     return gatherings.join(parts, "hub").withColumn("own", own).select("hub", "node", F.explode(pairs).alias("block"))
 
 
+def _possible(blocks: DataFrame, percent: int) -> DataFrame:
+    """The rows (hub, block, node) whose set may be similar to another one in its block."""
+    def search(rows: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+        tree = CountTree(counts, percent)
+        keep = [i for i in range(len(counts)) if len(tree.partners(i)) > 1]
+        return rows.select(["hub", "block", "node"]).take(pa.array(keep, pa.int64()))
+
+    return blocks.groupBy("hub", "block").applyInArrow(search, "hub long, block long, node long")
+
+
 def _texts_of(texts: DataFrame, wanted) -> DataFrame:
     """The text of every wanted node: (node, check, text), repeated at most once per task."""
     def pick(batches):
@@ -142,7 +155,7 @@ def _texts_of(texts: DataFrame, wanted) -> DataFrame:
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Label sets so that two have the same label when a chain of similar pairs connects them."""
     label = np.arange(len(sets))
-    tree = CountTree(sets, percent)
+    tree = CountTree(np.array([group_counts(s) for s in sets]).reshape(-1, GROUPS), percent)
     postings = None
     rank = np.empty(len(sets), np.int64)
     rank[tree.order] = np.arange(len(sets))
@@ -202,12 +215,12 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     folder = new_work_dir(spark, "jaccard-groups")
     _profiles(texts, weights, percent).write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
-    _gatherings(profiles).write.parquet(f"{folder}/gatherings")
-    gatherings = spark.read.parquet(f"{folder}/gatherings")
+    counts = profiles.where("counts is not null").select("node", "counts").dropDuplicates(["node"])
+    _possible(_blocks(_gatherings(profiles)).join(counts, "node"), percent).write.parquet(f"{folder}/possible")
+    possible = spark.read.parquet(f"{folder}/possible")
 
-    wanted = spark.sparkContext.broadcast(pack(build_bitmap(gatherings, F.col("node"))))
-    blocks = _blocks(gatherings).join(_texts_of(texts, wanted), "node")
-    roots = components(_links(blocks, percent))
+    wanted = spark.sparkContext.broadcast(pack(build_bitmap(possible, F.col("node"))))
+    roots = components(_links(possible.join(_texts_of(texts, wanted), "node"), percent))
 
     own = F.concat_ws(" ", F.col("node").cast("string"), F.col("check").cast("string"))
     labelled = (profiles.select("id", "size", F.when(F.col("size") > 0, own).alias("set"))
