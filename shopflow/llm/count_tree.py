@@ -4,19 +4,38 @@ The members of a set are hashed into groups; the counts per group are a point.
 most the sum over groups of the smaller count, and a set shares at most the sum of minima with a
 box's upper corner with any set inside the box.  Boxes and points whose bound is too low for the
 wanted Jaccard similarity are skipped, so every similar pair survives.
+
+The more members a set has, the more groups it takes to tell it from others.  Larger sets are
+counted in more groups; halving their number adds up neighbours, so sets of similar size can always
+be compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-GROUPS = 64
+LEAST_BITS, MOST_BITS = 6, 12
 FANOUT = 16
 
 
 def group_counts(members: np.ndarray) -> np.ndarray:
-    """Number of a set's fingerprints in each group (the top six bits name the group)."""
-    return np.bincount((members >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+    """Number of a set's fingerprints in each group, which their top bits name."""
+    bits = min(MOST_BITS, max(LEAST_BITS, (len(members) // 4).bit_length()))
+    return np.bincount((members >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.int32)
+
+
+def count_trees(counts: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, CountTree]]:
+    """Trees that together hold every similar pair, each with the indexes of its sets.
+
+    Similar sets have the same number of groups or neighbouring ones (``percent`` must be over 50).
+    """
+    groups = np.array([len(c) for c in counts])
+    for number in np.unique(groups):
+        at = np.flatnonzero((groups == number) | (groups == 2 * number))
+        if len(at) > 1:
+            yield at, CountTree(np.array([counts[i].reshape(number, -1).sum(axis=1) for i in at]), percent)
 
 
 class CountTree:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.bitmap import build_bitmap, may_hold, pack, unpack
 from shopflow.llm.components import components
-from shopflow.llm.count_tree import GROUPS, CountTree, group_counts
+from shopflow.llm.count_tree import CountTree, count_trees, group_counts
 from shopflow.llm.shingles import shingle_sets
 from shopflow.session import new_work_dir
 
@@ -122,10 +122,11 @@ def _blocks(gatherings: DataFrame) -> DataFrame:
 def _possible(blocks: DataFrame, percent: int) -> DataFrame:
     """The rows (hub, block, node) whose set may be similar to another one in its block."""
     def search(rows: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
-        tree = CountTree(counts, percent)
-        keep = [i for i in range(len(counts)) if len(tree.partners(i)) > 1]
-        return rows.select(["hub", "block", "node"]).take(pa.array(keep, pa.int64()))
+        counts = [np.frombuffer(c, np.int32) for c in rows["counts"].to_pylist()]
+        keep = np.zeros(len(counts), bool)
+        for at, tree in count_trees(counts, percent):
+            keep[at] |= [len(tree.partners(i)) > 1 for i in range(len(at))]
+        return rows.select(["hub", "block", "node"]).filter(pa.array(keep))
 
     return blocks.groupBy("hub", "block").applyInArrow(search, "hub long, block long, node long")
 
@@ -152,11 +153,9 @@ def _texts_of(texts: DataFrame, wanted) -> DataFrame:
             .repartition("node").dropDuplicates(["node", "check"]))
 
 
-def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Label sets so that two have the same label when a chain of similar pairs connects them."""
-    label = np.arange(len(sets))
-    tree = CountTree(np.array([group_counts(s) for s in sets]).reshape(-1, GROUPS), percent)
-    postings = None
+def _connect(sets: list[np.ndarray], tree: CountTree, label: np.ndarray) -> None:
+    """Give the sets of each similar pair that the tree finds the same label, in place."""
+    percent, postings = tree.percent, None
     rank = np.empty(len(sets), np.int64)
     rank[tree.order] = np.arange(len(sets))
     for i in tree.order.tolist():
@@ -178,6 +177,16 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         linked = near[100 * shared >= percent * (tree.sizes[i] + tree.sizes[near] - shared)]
         if len(linked):
             label[np.isin(label, label[linked])] = label[i]
+
+
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Label sets so that two have the same label when a chain of similar pairs connects them."""
+    label = np.arange(len(sets))
+    for at, tree in count_trees([group_counts(s) for s in sets], percent):
+        own = label[at]
+        _connect([sets[i] for i in at], tree, own)
+        for before, after in set(zip(label[at].tolist(), own.tolist(), strict=True)):
+            label[label == before] = after
     return label
 
 
