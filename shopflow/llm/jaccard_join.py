@@ -224,8 +224,10 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     folder = new_work_dir(spark, "jaccard-groups")
     _profiles(texts, weights, percent).write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
+    _gatherings(profiles).write.parquet(f"{folder}/gatherings")
+    gatherings = spark.read.parquet(f"{folder}/gatherings")
     counts = profiles.where("counts is not null").select("node", "counts").dropDuplicates(["node"])
-    _possible(_blocks(_gatherings(profiles)).join(counts, "node"), percent).write.parquet(f"{folder}/possible")
+    _possible(_blocks(gatherings).join(counts, "node"), percent).write.parquet(f"{folder}/possible")
     possible = spark.read.parquet(f"{folder}/possible")
 
     wanted = spark.sparkContext.broadcast(pack(build_bitmap(possible, F.col("node"))))
