@@ -26,6 +26,16 @@ def group_counts(members: np.ndarray) -> np.ndarray:
     return np.bincount((members >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.int32)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """The counts in as few bytes each as the largest needs, after one byte that tells how many."""
+    kind = np.min_scalar_type(int(counts.max()))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int32)
+
+
 def count_trees(counts: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, CountTree]]:
     """Trees that together hold every similar pair, each with the indexes of its sets.
 

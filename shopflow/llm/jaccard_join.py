@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.bitmap import build_bitmap, may_hold, pack, unpack
 from shopflow.llm.components import components
-from shopflow.llm.count_tree import CountTree, count_trees, group_counts
+from shopflow.llm.count_tree import CountTree, count_trees, group_counts, pack_counts, unpack_counts
 from shopflow.llm.shingles import shingle_sets
 from shopflow.session import new_work_dir
 
@@ -87,7 +87,7 @@ def _profiles(texts: DataFrame, weights, percent: int) -> DataFrame:
                 rare = np.flatnonzero(load == 0)[:prefix]
                 if len(rare) < prefix:
                     rare = np.argsort(load, kind="stable")[:prefix]
-                counts.append(group_counts(members).tobytes())
+                counts.append(pack_counts(group_counts(members)))
                 keys.append(members[rare].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
@@ -122,7 +122,7 @@ def _blocks(gatherings: DataFrame) -> DataFrame:
 def _possible(blocks: DataFrame, percent: int) -> DataFrame:
     """The rows (hub, block, node) whose set may be similar to another one in its block."""
     def search(rows: pa.Table) -> pa.Table:
-        counts = [np.frombuffer(c, np.int32) for c in rows["counts"].to_pylist()]
+        counts = [unpack_counts(c) for c in rows["counts"].to_pylist()]
         keep = np.zeros(len(counts), bool)
         for at, tree in count_trees(counts, percent):
             keep[at] |= [len(tree.partners(i)) > 1 for i in range(len(at))]
