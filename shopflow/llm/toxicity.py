@@ -93,9 +93,9 @@ class ToxicityModel:
         return np.bincount(passage, total)[number > 0] / number[number > 0]
 
     def score(self, text: str | None) -> float:
-        """Probability that the text is toxic; a text without words has the bias alone."""
+        """Probability that the text is toxic; 0 for a text without words."""
         best = [m.max() for m in map(self.passages, pieces(text or "")) if len(m)]
-        return float(1 / (1 + np.exp(-np.clip(max(best, default=0.0) + self.bias, -50, 50))))
+        return float(1 / (1 + np.exp(-np.clip(max(best) + self.bias, -50, 50)))) if best else 0.0
 
 
 def fit(texts: list[str], toxic: np.ndarray, prior: float, dimensions: int = 8, epochs: int = 8,
@@ -154,14 +154,14 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
           text_col: str = "text", rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit a model on at most ``rows`` labelled texts of each class (see `labelled_sample`).
 
-    Without any labelled text the model gives every text the same score.
+    Without any labelled text the model gives every text with words the same score.
     """
     texts, toxic, prior = labelled_sample(docs, labels, label_col, id_col, text_col, rows, TRAINING_CHARS)
     return fit(texts, toxic, prior)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score) of every row, from its whole text; null and empty texts get the model's prior."""
+    """(id, score) of every row, from its whole text; null and empty texts get 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):

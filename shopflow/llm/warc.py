@@ -87,10 +87,13 @@ def _dictionary(pages: DataFrame, date: str) -> bytes:
     sample = (pages.where(F.length("payload") <= SAMPLE_CHARS).select("id", "url", "payload")
               .orderBy(F.xxhash64("id"), "id").limit(SAMPLE_RECORDS).toLocalIterator())
     records = [format_record(r.id, r.url, r.payload.encode("utf-8", "replace"), None, False, date) for r in sample]
+    records = [r for r in records if SEPARATOR.encode() not in r]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
+        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(records)[-DICTIONARY_BYTES:] or b"WARC/1.1\r\n"
+        dictionary = b"".join(records)[-DICTIONARY_BYTES:]
+    # The leading frame must not hold the separator either, or it would be read in two pieces.
+    return dictionary if dictionary and SEPARATOR.encode() not in dictionary else b"WARC/1.1\r\n"
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
