@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from shopflow.functions.days import utc_day
 from shopflow.functions.text import collapse_whitespace, digits_to_int, strip_unicode
 
 SESSION_GAP_SECONDS = 1800
@@ -22,7 +23,7 @@ def event_time_col() -> Column:
 
 def counts_by_day_and_type(clean: DataFrame) -> DataFrame:
     """Events and distinct devices per UTC day of event time and collection (null is a group)."""
-    return (clean.select(F.to_date(event_time_col()).alias("day"), "collection", "device_id")
+    return (clean.select(utc_day(event_time_col()).alias("day"), "collection", "device_id")
             .groupBy("day", "collection")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("device_id").alias("devices")))
 
@@ -75,7 +76,7 @@ def sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
 def session_metrics(visits: DataFrame) -> DataFrame:
     """Per UTC day of visit start: visits, mean events, bounce and conversion rates, mean length."""
     secs = (F.unix_micros("end") - F.unix_micros("start")) / F.lit(1_000_000.0)
-    return (visits.groupBy(F.to_date("start").alias("day"))
+    return (visits.groupBy(utc_day("start").alias("day"))
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.avg(F.col("events").cast("double")).alias("avg_events"),
                  F.avg((F.col("events") == 1).cast("double")).alias("bounce_rate"),
@@ -133,7 +134,7 @@ def store_funnel_daily(clean: DataFrame) -> DataFrame:
     sending a large share of the traffic costs one row per task and group.
     """
     per = clean.select(
-        F.to_date(event_time_col()).alias("day"), "store_id", "device_id",
+        utc_day(event_time_col()).alias("day"), "store_id", "device_id",
         (F.col("collection") == "view_item").alias("viewed"),
         (F.col("collection") == "add_cart").alias("carted"),
         F.col("order_id").isNotNull().alias("ordered"))

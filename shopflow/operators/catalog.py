@@ -51,8 +51,8 @@ def page_outcomes(responses: DataFrame) -> DataFrame:
         F.when(decisive, F.col("attempt")).alias("d_attempt"),
         F.when(decisive, F.col("status")).alias("d_status"),
         F.when(decisive, name).alias("d_name"))
-    # Earliest decisive attempt first, then the greatest name among rows of that attempt.
-    rank = F.when(F.col("d_attempt").isNotNull(), F.struct(-F.col("d_attempt"), F.col("d_name")))
+    # Earliest decisive attempt first, then the greatest name among its rows, then the least status.
+    rank = F.when(F.col("d_attempt").isNotNull(), F.struct(-F.col("d_attempt"), F.col("d_name"), -F.col("d_status")))
     return (per_row.groupBy("url").agg(
         F.min("d_attempt").alias("decisive_attempt"),
         F.max_by("d_status", rank).alias("status"),

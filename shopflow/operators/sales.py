@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from shopflow.functions.days import utc_day
 from shopflow.functions.price import parse_price
 from shopflow.functions.text import digits_to_bigint, strip_unicode
 
@@ -46,7 +47,7 @@ def order_lines(clean: DataFrame, detailed: bool = False) -> DataFrame:
     exploded = orders.select("*", F.posexplode("cart_products").alias("pos", "item"))
     cols = [
         "order_id", F.col("pos").cast("int").alias("pos"), "partition", "offset",
-        event_time.alias("event_time"), F.to_date(event_time).alias("order_date"),
+        event_time.alias("event_time"), utc_day(event_time).alias("order_date"),
         F.coalesce("user_id_db", "device_id").alias("customer"), "store_id",
         F.col("item.product_id").alias("product_id"), amount.alias("amount"),
         F.coalesce(_currency(F.col("item.currency")), _currency(F.col("currency"))).alias("currency"),

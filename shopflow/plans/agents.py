@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shopflow.functions.days import utc_day
 from shopflow.operators import agents as A
 from shopflow.operators import behaviour as BH
 from shopflow.plans import duck
@@ -44,7 +45,7 @@ def user_agent_dim(spark: SparkSession, root: str) -> DataFrame:
 def bot_traffic_share(spark: SparkSession, root: str) -> DataFrame:
     """Per day: events, events from bot agents and their share."""
     c = classified(spark, root)
-    return (c.groupBy(F.to_date(BH.event_time_col()).alias("day"))
+    return (c.groupBy(utc_day(BH.event_time_col()).alias("day"))
             .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("is_bot"), 1)).alias("bot_events"))
             .withColumn("share", F.col("bot_events") / F.col("events")))
 

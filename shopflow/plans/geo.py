@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shopflow.functions.days import utc_day
 from shopflow.functions.ip import ipv4_to_number
 from shopflow.functions.text import strip_unicode
 from shopflow.operators import behaviour as BH
@@ -67,9 +68,7 @@ def export_locations(located: DataFrame, path: str) -> DataFrame:
 def geo_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Located addresses written to CSV and read back unchanged."""
     path = os.path.join(new_work_dir(spark, "locations-csv"), "locations")
-    located = geolocate(spark, root)
-    export_locations(located, path)
-    return export_locations(located, path)
+    return export_locations(geolocate(spark, root), path)
 
 
 def geolocate_ip_list(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +98,7 @@ def approx_distinct_devices(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct devices per day and country (HyperLogLog++, 1% relative error)."""
     located = locate_events(cleaned(spark, root), tables.ip_ranges(spark, root),
                             ["device_id", BH.event_time_col().alias("event_time")])
-    return (located.groupBy(F.to_date("event_time").alias("day"), "country")
+    return (located.groupBy(utc_day("event_time").alias("day"), "country")
             .agg(F.approx_count_distinct("device_id", 0.01).alias("devices")))
 
 

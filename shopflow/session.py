@@ -8,6 +8,7 @@ session; a default is only installed when it is unset, which is the case in loca
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -59,6 +60,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     root = checkpoint_root(spark)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shopflow-ckpt-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

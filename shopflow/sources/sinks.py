@@ -77,7 +77,8 @@ def write_locations_csv(df: DataFrame, path: str) -> None:
     Nulls are written as empty unquoted fields and empty strings as quoted "" so that the two
     stay apart; text such as 'NA', 'None' or '-' is written as is.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 # Spark writes an empty string as a quoted "" and a null as an empty field, but reads both back as
@@ -88,6 +89,8 @@ _EMPTY_MARK = "\u0000empty\u0000"
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a located-address CSV folder back with its header and declared types."""
     from pyspark.sql import functions as F
-    df = spark.read.option("header", True).option("emptyValue", _EMPTY_MARK).schema(schemas.LOCATIONS).csv(path)
+    df = (spark.read.option("header", True).option("emptyValue", _EMPTY_MARK).option("multiLine", True).option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .schema(schemas.LOCATIONS).csv(path))
     return df.select(*[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
                        if f.dataType == schemas.S else F.col(f.name) for f in schemas.LOCATIONS.fields])

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from shopflow.functions.days import utc_day
 from shopflow.functions.price import parse_price
 from shopflow.functions.text import strip_unicode
 from shopflow.operators import events as E
@@ -53,7 +54,7 @@ def order_line_updates(clean: DataFrame) -> DataFrame:
         F.when(F.exists(F.slice(curr, 1, i), lambda c: c.eqNullSafe(F.element_at(curr, i + 1))), F.lit(0))
         .otherwise(F.lit(1)).alias("new_order")))
     event_time = event_time_col()
-    lines = orders.select(F.to_date(event_time).alias("order_date"), F.inline(items))
+    lines = orders.select(utc_day(event_time).alias("order_date"), F.inline(items))
     price = parse_price(F.col("item.price"))
     return lines.select(F.col("cur").alias("currency"), "order_date",
                         (price * F.col("item.amount")).try_cast(MONEY).alias("revenue"),

@@ -111,3 +111,15 @@ def test_identity_graph_long_chain(spark):
     clean = event_jobs.E.clean_events(event_jobs.E.parse_events(messages_df(spark, payloads)))
     got = {r.device_id: (r.identity, r.devices) for r in BH.identity_groups(clean).collect()}
     assert got == {**{"d%02d" % i: ("d00", 64) for i in range(64)}, "zy": ("zy", 2), "zz": ("zy", 2)}
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark):
+    from shopflow.functions.days import utc_day
+    moments = spark.range(0, 20).selectExpr("timestamp_seconds(id * 10000 + 1772400000) as at")
+    expected = [r.day for r in moments.select(utc_day("at").alias("day")).collect()]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [r.day for r in moments.select(utc_day("at").alias("day")).collect()] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

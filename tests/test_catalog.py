@@ -122,3 +122,11 @@ def test_title_cases(spark):
     df = spark.createDataFrame([(f"u{i}", 1, 200, None, h) for i, h in enumerate(pages)], schemas.PAGE_RESPONSES)
     got = {r.url: r.title for r in C.page_titles(df).collect()}
     assert got == {"u0": "A & B", "u1": "", "u2": "", "u3": "First", "u4": "'Q\" A", "u5": ""}
+
+
+def test_outcome_of_a_tied_attempt_does_not_depend_on_row_order(spark):
+    from shopflow.operators.catalog import page_outcomes
+    rows = [("u", 1, 404, None, "<p>"), ("u", 1, 200, None, "<p>")]
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, "url string, attempt int, status int, fetched_at timestamp, html string").coalesce(1)
+        assert page_outcomes(df).first().status == 200

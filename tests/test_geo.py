@@ -136,3 +136,16 @@ def test_shuffle_join_path_matches_broadcast_path(spark, root):
     plan = small._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan
     assert small.exceptAll(forced).count() == 0 and forced.exceptAll(small).count() == 0
+
+
+def test_csv_keeps_padding_line_breaks_and_quotes(spark):
+    from shopflow import schemas
+    from shopflow.session import new_work_dir
+    from shopflow.sources import sinks
+    texts = [" padded ", "two\nlines", 'a "quoted" name', "back\\slash", "", None, "a, b"]
+    text_at = [i for i, f in enumerate(schemas.LOCATIONS.fields) if f.dataType == schemas.S]
+    rows = [tuple(t if i in text_at else None for i in range(len(schemas.LOCATIONS.fields))) for t in texts]
+    path = f"{new_work_dir(spark, 'csv-text')}/locations"
+    sinks.write_locations_csv(spark.createDataFrame(rows, schemas.LOCATIONS), path)
+    got = [tuple(r) for r in sinks.read_locations_csv(spark, path).collect()]
+    assert sorted(got, key=str) == sorted(rows, key=str)
