@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from tokenizers import Tokenizer
 
 LONG_WORD = 4096
 PIECE = 2048
-CACHED_WORDS = 300_000
-CHUNK_BYTES = 8_000_000
+CACHED_WORDS = 200_000
+CHUNK_BYTES = 2_000_000
 
 
 class WordEncoder:
@@ -35,11 +36,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        plain = {**json.loads(definition), "normalizer": None, "pre_tokenizer": None, "post_processor": None, "added_tokens": []}
-        self.suffix = plain["model"].get("end_of_word_suffix") or ""
-        self.ending = Tokenizer.from_str(json.dumps(plain))
-        plain["model"] = {**plain["model"], "end_of_word_suffix": None}
-        self.inner = Tokenizer.from_str(json.dumps(plain))
+        self.definition = definition
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = {t.content: i for i, t in added.items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -47,6 +44,26 @@ class WordEncoder:
         self.before: dict[str, bytes] = {}
         self.tokens = pa.array([self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())], pa.string())
 
+    @cached_property
+    def suffix(self) -> str:
+        return json.loads(self.definition)["model"].get("end_of_word_suffix") or ""
+
+    def _model_alone(self, suffix: str | None) -> Tokenizer:
+        """The BPE model without any text processing around it; made only if a long word needs it."""
+        plain = {**json.loads(self.definition), "normalizer": None, "pre_tokenizer": None, "post_processor": None, "added_tokens": []}
+        plain["model"] = {**plain["model"], "end_of_word_suffix": suffix}
+        return Tokenizer.from_str(json.dumps(plain))
+
+    @cached_property
+    def ending(self) -> Tokenizer:
+        """Encodes a part that ends a word."""
+        return self._model_alone(self.suffix or None)
+
+    @cached_property
+    def inner(self) -> Tokenizer:
+        """Encodes a part that the word goes on after."""
+        return self._model_alone(None)
+
     def _words(self, words: list[str]) -> list[bytes]:
         """Token ids of distinct words.  Two generations are remembered; the older one is dropped
         when the newer one is full, and words still in use move on."""
