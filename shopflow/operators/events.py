@@ -28,47 +28,52 @@ def parse_events(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     return messages.select(*keep, parsed).select(*keep, "e.*")
 
 
-def quarantine(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Messages whose payload is missing, not one JSON object, or has a mistyped field.
+def _is_json_object(value: Column) -> Column:
+    """Whether a payload is exactly one well-formed UTF-8 JSON object.
 
-    ``reason`` is 'empty' (null or zero bytes), 'invalid' (not UTF-8, not JSON, or not an object)
-    or 'type' (a value at any depth that does not fit the event schema; numbers, booleans and
-    objects in text fields are accepted, as the parser turns them into their JSON text). Valid
-    messages are absent. The rejected messages still reach staging through ``parse_events``.
+    The strict parse to a map checks the first object only. Text after it shows in the length of an
+    array around the payload; the second array guards against payloads that close the first one.
     """
-    keep = list(["partition", "offset"] if keep is None else keep)
-    text = F.col("value").cast("string")
-    schema_with_flag = T.StructType(schemas.EVENT.fields + [T.StructField(_CORRUPT, T.StringType())])
-    flagged = F.from_json(text, schema_with_flag, {"columnNameOfCorruptRecord": _CORRUPT})[_CORRUPT]
-    is_empty = F.col("value").isNull() | (F.length("value") == 0)
-    # json_object_keys is null for anything that is not a well-formed JSON object; it only runs
-    # for the few rows the typed parse has already flagged.
-    not_object = ~F.expr("is_valid_utf8(cast(value as string))") | F.json_object_keys(text).isNull()
-    reason = (F.when(is_empty, F.lit("empty"))
-              .when(flagged.isNotNull(), F.when(not_object, F.lit("invalid")).otherwise(F.lit("type"))))
-    return (messages.select(*keep, "value", reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .select(*keep, "reason", "value"))
+    text = value.cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    one_value = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+                 & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
+    return F.coalesce(F.is_valid_utf8(text) & F.from_json(text, "map<string,string>", strict).isNotNull() & one_value,
+                      F.lit(False))
 
 
-def parse_with_reasons(messages: DataFrame) -> DataFrame:
-    """``parse_events`` and ``quarantine`` from one JSON parse.
+def parse_with_reasons(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``parse_events`` and the reason for rejecting a message from one typed parse.
 
     Adds ``_reason`` (null for a sound message) and ``_raw`` (the payload, only for rejected
     messages). Used where every field is needed anyway, such as the ingestion stream.
     """
-    keep = MESSAGE_COORDINATES
-    text = F.col("value").cast("string")
+    keep = list(MESSAGE_COORDINATES if keep is None else keep)
     schema_with_flag = T.StructType(schemas.EVENT.fields + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = messages.select(*keep, "value", F.from_json(
-        text, schema_with_flag, {"columnNameOfCorruptRecord": _CORRUPT}).alias("e"))
-    flagged = F.col("e")[_CORRUPT]
-    is_empty = F.col("value").isNull() | (F.length("value") == 0)
-    not_object = ~F.expr("is_valid_utf8(cast(value as string))") | F.json_object_keys(text).isNull()
-    reason = (F.when(is_empty, F.lit("empty"))
-              .when(flagged.isNotNull(), F.when(not_object, F.lit("invalid")).otherwise(F.lit("type"))))
-    return parsed.select(*keep, *[F.col("e")[n].alias(n) for n in schemas.EVENT_FIELDS],
-                         reason.alias("_reason"), F.when(reason.isNotNull(), F.col("value")).alias("_raw"))
+    parsed = F.from_json(F.col("value").cast("string"), schema_with_flag, {"columnNameOfCorruptRecord": _CORRUPT})
+    reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
+              .when(~_is_json_object(F.col("value")), F.lit("invalid"))
+              .when(F.col("e")[_CORRUPT].isNotNull(), F.lit("type")))
+    return (messages.select(*keep, "value", parsed.alias("e")).withColumn("_reason", reason)
+            .select(*keep, *[F.col("e")[n].alias(n) for n in schemas.EVENT_FIELDS], "_reason",
+                    F.when(F.col("_reason").isNotNull(), F.col("value")).alias("_raw")))
+
+
+def quarantine(messages: DataFrame) -> DataFrame:
+    """Messages whose payload is missing, not one JSON object, or has a mistyped field.
+
+    ``reason`` is 'empty' (null or zero bytes), 'invalid' (not exactly one well-formed UTF-8 JSON
+    object) or 'type' (a value at any depth that does not fit the event schema; numbers, booleans
+    and objects in text fields are accepted, as the parser turns them into their JSON text). Valid
+    messages are absent. The rejected messages still reach staging through ``parse_events``.
+    """
+    return rejected(parse_with_reasons(messages, ["partition", "offset"]))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The quarantine rows of messages parsed with their reasons."""
+    return (parsed.where(F.col("_reason").isNotNull())
+            .select("partition", "offset", F.col("_reason").alias("reason"), F.col("_raw").alias("value")))
 
 
 def _nonempty_text(c: Column) -> Column:

@@ -40,7 +40,11 @@ def order_lines(clean: DataFrame, detailed: bool = False) -> DataFrame:
     ``detailed`` keeps the item's price text, its option list and the ordering event's address
     and agent, which the enrichment and reporting jobs need.
     """
-    orders = first_copy_of_orders(clean)
+    return lines_of_orders(first_copy_of_orders(clean), detailed)
+
+
+def lines_of_orders(orders: DataFrame, detailed: bool = False) -> DataFrame:
+    """The lines of orders that are already reduced to one message each."""
     event_time = F.coalesce(F.timestamp_seconds(F.col("time_stamp")), F.col("timestamp"))
     price = parse_price(F.col("item.price"))
     amount = F.col("item.amount")
@@ -66,8 +70,8 @@ SILVER_COLUMNS = ["order_id", "pos", "partition", "offset", "event_time", "order
 
 
 def _money_sum(col: str) -> Column:
-    # try_cast: a total beyond decimal(18,2) becomes null instead of failing the job.
-    return F.coalesce(F.sum(col), F.lit(0)).try_cast(MONEY)
+    # A total beyond decimal(18,2) fails the job rather than going missing from a report.
+    return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY)
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
@@ -203,16 +207,14 @@ def product_funnel(clean: DataFrame, lines: DataFrame) -> DataFrame:
 def co_purchase_pairs(clean: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of distinct products bought in the same order, counted once per order.
 
-    Pairs are generated from each order's own cart array (one message, so bounded in size) and
-    then counted with a map-side combined aggregation; there is no self-join.
+    One side of the pairs is exploded before the other, so no row ever holds all pairs of a large
+    cart; they are then counted with a map-side combined aggregation, without a self-join.
     """
     orders = first_copy_of_orders(clean)
-    ids = F.array_sort(F.array_distinct(F.filter(F.transform("cart_products", lambda it: it["product_id"]),
-                                                 lambda x: x.isNotNull())))
-    pairs = F.flatten(F.transform(ids, lambda a: F.transform(
-        F.filter(ids, lambda b: b > a), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
-    return (orders.where(F.col("cart_products").isNotNull())
-            .select(F.inline(pairs))
+    ids = F.array_distinct(F.filter(F.transform("cart_products", lambda it: it["product_id"]), lambda x: x.isNotNull()))
+    return (orders.select(ids.alias("ids"))
+            .select("ids", F.explode("ids").alias("product_a"))
+            .select("product_a", F.explode(F.filter("ids", lambda b: b > F.col("product_a"))).alias("product_b"))
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
 

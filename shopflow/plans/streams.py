@@ -25,47 +25,47 @@ def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int =
     return message_file_stream(spark, tables.table_path(root, "shop_messages"), max_files_per_trigger)
 
 
-def ingest(spark: SparkSession, root: str, name: str, new_only: bool = False) -> I.IngestPaths:
+def ingest(spark: SparkSession, root: str, name: str, fill: tuple[str, ...], new_only: bool = False) -> I.IngestPaths:
     paths = I.IngestPaths(new_work_dir(spark, name))
     known = tables.catalog(spark, root) if new_only else None
-    I.run_ingest(spark, message_stream(spark, root), paths, agents.rules(spark, root), known_catalog=known)
+    I.run_ingest(spark, message_stream(spark, root), paths, agents.rules(spark, root), known_catalog=known, fill=fill)
     return paths
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Staged events after ingesting the whole message log."""
-    return sinks.read_batches(spark, ingest(spark, root, "ingest").staging)
+    return sinks.read_batches(spark, ingest(spark, root, "ingest", ("staging",)).staging)
 
 
 def stream_products(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows appended per micro-batch by the ingestion stream."""
-    out = sinks.read_batches(spark, ingest(spark, root, "stream-products").catalog)
+    out = sinks.read_batches(spark, ingest(spark, root, "stream-products", ("catalog",)).catalog)
     return out.select(F.col("batch_id").cast("bigint"), "product_id", "current_url", "is_crawl", "product_name")
 
 
 def stream_user_agents(spark: SparkSession, root: str) -> DataFrame:
     """Agent rows appended by the ingestion stream."""
-    out = sinks.read_batches(spark, ingest(spark, root, "stream-agents").agents)
+    out = sinks.read_batches(spark, ingest(spark, root, "stream-agents", ("agents",)).agents)
     return out.select("partition", "offset", "user_agent_id", "user_agent_raw", *AGENT_ATTRIBUTES)
 
 
 def stream_new_products(spark: SparkSession, root: str) -> DataFrame:
     """Products appended to the catalog only when it does not hold them yet."""
-    out = sinks.read_batches(spark, ingest(spark, root, "stream-new-products", new_only=True).catalog)
+    out = sinks.read_batches(spark, ingest(spark, root, "stream-new-products", ("catalog",), new_only=True).catalog)
     return out.select("product_id", "current_url", "is_crawl", "product_name")
 
 
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows staged and appended per micro-batch of the ingestion stream."""
-    return I.batch_counts(spark, ingest(spark, root, "batch-counts"))
+    return I.batch_counts(spark, ingest(spark, root, "batch-counts", ("catalog", "staging", "agents")))
 
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales per currency kept up to date by the stream."""
     work = new_work_dir(spark, "stream-daily-sales")
     out, ckpt = ST.paths(work, "daily_sales")
-    ST.wait(ST.start_daily_sales(ST.parsed_clean_stream(message_stream(spark, root)), out, ckpt))
-    return spark.read.parquet(out)
+    ST.wait(ST.start_first_orders(ST.parsed_clean_stream(message_stream(spark, root)), out, ckpt))
+    return ST.daily_sales(spark, out)
 
 
 def stream_event_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,7 @@ def stream_geolocate(spark: SparkSession, root: str) -> DataFrame:
 def bronze_export(spark: SparkSession, root: str) -> DataFrame:
     """Staged events after ingestion, exported once to immutable Parquet exports and read back."""
     from shopflow.streaming import export as X
-    paths = ingest(spark, root, "bronze")
+    paths = ingest(spark, root, "bronze", ("staging",))
     dest = os.path.join(paths.root, "bronze")
     X.export_staging(spark, paths.staging, dest)
     X.export_staging(spark, paths.staging, dest)

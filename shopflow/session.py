@@ -71,7 +71,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run of one job."""
     root = ensure_checkpoint_dir(spark)
-    path = os.path.join(root, "shopflow-runs", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return os.path.join(root, "shopflow-runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -7,15 +7,17 @@ own output instead of appending twice) or creates a new folder; nothing is appen
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow import schemas
+from shopflow.sources import storage
+
+BATCH, VERSION = "batch_id=", "v="
 
 
 def batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={int(batch_id)}")
+    return _numbered(root, BATCH, batch_id)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -23,52 +25,47 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All committed batch folders under ``root`` with their ``batch_id``; None if there are none."""
-    local = root.replace("file:", "")
-    if os.path.isdir(local) and not any(n.startswith("batch_id=") for n in os.listdir(local)):
-        return None
-    if not os.path.isdir(local):
+def committed(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers N of the folders ``root/<prefix>N`` whose write has committed.
+
+    Spark's commit protocol writes ``_SUCCESS`` last, which is what makes a folder count.
+    """
+    numbers = [int(name.removeprefix(prefix)) for name in storage.names(spark, root) if name.startswith(prefix)]
+    return sorted(n for n in numbers if storage.exists(spark, _numbered(root, prefix, n) + "/_SUCCESS"))
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """All batch folders under ``root`` with their ``batch_id``; None before the first batch."""
+    if not any(name.startswith(BATCH) for name in storage.names(spark, root)):
         return None
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(os.path.join(root, "batch_id=*"))
+    return spark.read.option("basePath", root).parquet(os.path.join(root, BATCH + "*"))
 
 
-_VERSION = re.compile(r"^v=(\d+)$")
+def _numbered(root: str, prefix: str, number: int) -> str:
+    return os.path.join(root, f"{prefix}{number:06d}" if prefix == VERSION else f"{prefix}{number}")
 
 
-def versions(root: str) -> list[int]:
-    """Committed versions of a versioned table (a version counts once its _SUCCESS file exists)."""
-    local = root.replace("file:", "")
-    if not os.path.isdir(local):
-        return []
-    out = []
-    for name in os.listdir(local):
-        m = _VERSION.match(name)
-        if m and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions of a versioned table."""
+    return committed(spark, root, VERSION)
 
 
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its folder.
 
-    Spark cannot overwrite a table it is reading, so each version is a new folder; Spark's commit
-    protocol writes ``_SUCCESS`` last, which is what makes a version visible.
+    Spark cannot overwrite a table it is reading, so each version is a new folder.
     """
-    done = versions(root)
-    path = os.path.join(root, f"v={(done[-1] + 1) if done else 1:06d}")
+    done = versions(df.sparkSession, root)
+    path = _numbered(root, VERSION, done[-1] + 1 if done else 1)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    done = versions(root)
+    done = versions(spark, root)
     if not done:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(os.path.join(root, f"v={done[-1]:06d}"))
+    return spark.read.parquet(_numbered(root, VERSION, done[-1]))
 
 
 def write_locations_csv(df: DataFrame, path: str) -> None:

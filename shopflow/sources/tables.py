@@ -18,24 +18,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy input at least one partition per core.
-
-    A small table stored as one Parquet row group scans as a single task, which would leave JSON
-    parsing or page scanning on one core. Only when the scan has fewer splits than the session's
-    default parallelism are rows spread round-robin; inputs with enough splits (any large table)
-    are returned untouched, so they never pay for a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    """The message log of the event topic; payloads are parsed downstream, so small inputs are
-    spread over all cores first."""
-    return spread(read_table(spark, root, "shop_messages"))
+    """The message log of the event topic."""
+    return read_table(spark, root, "shop_messages")
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -43,8 +28,8 @@ def catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Recorded page fetches; page bodies are scanned downstream, so small inputs are spread."""
-    return spread(read_table(spark, root, "page_responses"))
+    """Recorded page fetches."""
+    return read_table(spark, root, "page_responses")
 
 
 def ip_ranges(spark: SparkSession, root: str) -> DataFrame:

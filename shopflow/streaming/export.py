@@ -1,51 +1,29 @@
-"""Export of staged events to immutable Parquet exports.
+"""Export of staged events to immutable Parquet exports, and what is left in staging.
 
-Staged micro-batches are exported once: every export writes the staged batches that no earlier
-export contains to ``dest/export_id=<id>`` and then records them in a manifest next to it.
-Staging itself is left in place, so a batch that is still being written or replayed is never
-lost, and a failed export is simply repeated (its folder is overwritten, the manifest entry is
-written last).
+Every export writes the staged batches that no earlier export holds to
+``dest/export_id=<id>/batch_id=<N>``. A batch counts as exported, and is thereby released from
+staging, once its export has committed; a failed export releases nothing and is simply repeated.
+Release is a matter of reading: ``read_staging`` leaves out exported batches, so one that is being
+written or replayed meanwhile is never lost. Their files can expire by the storage's own rules.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopflow.sources import sinks
+from shopflow.sources import sinks, storage
 
-MANIFEST = "_exports"
+EXPORT = "export_id="
 
 
-def _manifest_dir(dest: str) -> str:
-    return os.path.join(dest.replace("file:", ""), MANIFEST)
-
-
-def exported_batches(dest: str) -> set[int]:
-    """Batch ids already contained in a committed export."""
-    folder = _manifest_dir(dest)
-    done: set[int] = set()
-    if os.path.isdir(folder):
-        for name in os.listdir(folder):
-            if name.endswith(".json"):
-                with open(os.path.join(folder, name)) as fh:
-                    done.update(json.load(fh)["batches"])
-    return done
-
-
-def committed_batches(staging: str) -> list[int]:
-    """Staged batch folders whose write has committed (their ``_SUCCESS`` marker exists)."""
-    local = staging.replace("file:", "")
-    if not os.path.isdir(local):
-        return []
-    out = []
-    for name in os.listdir(local):
-        if name.startswith("batch_id=") and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def exported_batches(spark: SparkSession, dest: str) -> set[int]:
+    """Batch ids contained in a committed export."""
+    folders = [os.path.join(dest, f"{EXPORT}{n}") for n in sinks.committed(spark, dest, EXPORT)]
+    return {int(name.removeprefix(sinks.BATCH)) for folder in folders
+            for name in storage.names(spark, folder) if name.startswith(sinks.BATCH)}
 
 
 def export_staging(spark: SparkSession, staging: str, dest: str, export_id: int | None = None,
@@ -53,21 +31,29 @@ def export_staging(spark: SparkSession, staging: str, dest: str, export_id: int
     """Export committed staged batches not exported before; returns (export id, batch ids).
 
     ``upto_batch`` leaves out batches above it, for example the one a running stream may still
-    replay. The export id defaults to the current time in milliseconds.
+    replay. The export id defaults to the current time in milliseconds; one that a committed export
+    has is refused.
     """
-    todo = [b for b in committed_batches(staging)
-            if b not in exported_batches(dest) and (upto_batch is None or b <= upto_batch)]
+    done = exported_batches(spark, dest)
+    todo = [b for b in sinks.committed(spark, staging, sinks.BATCH)
+            if b not in done and (upto_batch is None or b <= upto_batch)]
     if not todo:
         return -1, []
     export_id = int(time.time() * 1000) if export_id is None else int(export_id)
+    if export_id in sinks.committed(spark, dest, EXPORT):
+        raise ValueError(f"export {export_id} exists")
     rows = sinks.read_batches(spark, staging).where(F.col("batch_id").isin(todo))
-    rows.write.mode("overwrite").parquet(os.path.join(dest, f"export_id={export_id}"))
-    os.makedirs(_manifest_dir(dest), exist_ok=True)
-    with open(os.path.join(_manifest_dir(dest), f"{export_id}.json"), "w") as fh:
-        json.dump({"export_id": export_id, "batches": todo}, fh)
+    rows.write.mode("overwrite").partitionBy("batch_id").parquet(os.path.join(dest, f"{EXPORT}{export_id}"))
     return export_id, todo
 
 
 def read_exports(spark: SparkSession, dest: str) -> DataFrame:
     """All exported events with their ``export_id`` and ``batch_id``."""
-    return spark.read.option("basePath", dest).parquet(os.path.join(dest, "export_id=*"))
+    folders = [os.path.join(dest, f"{EXPORT}{n}") for n in sinks.committed(spark, dest, EXPORT)]
+    return spark.read.option("basePath", dest).parquet(*folders)
+
+
+def read_staging(spark: SparkSession, staging: str, dest: str) -> DataFrame:
+    """Staged events that no export holds yet; a table with all columns also when none are left."""
+    done = sorted(exported_batches(spark, dest))
+    return sinks.read_batches(spark, staging).where(~F.col("batch_id").isin(done))

@@ -19,10 +19,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shopflow import schemas
 from shopflow.operators import agents as A
 from shopflow.operators import events as E
 from shopflow.operators import mentions as M
-from shopflow.sources import sinks, tables
+from shopflow.sources import sinks
+
+
+SINKS = ("catalog", "staging", "agents", "quarantine")
 
 
 @dataclass(frozen=True)
@@ -56,15 +60,16 @@ class IngestBatch:
     ``known_catalog`` switches product appends to new products only: rows whose id is in it or
     in an earlier batch's appends are left out (the current batch is never compared with itself,
     so a replay keeps its own products). ``new_agents_only`` does the same for agent rows, one
-    per distinct agent string.
+    per distinct agent string. ``fill`` names the sinks to write.
     """
 
     def __init__(self, paths: IngestPaths, rules: list[A.Rule], known_catalog: DataFrame | None = None,
-                 new_agents_only: bool = False):
+                 new_agents_only: bool = False, fill: tuple[str, ...] = SINKS):
         self.paths = paths
         self.rules = rules
         self.known_catalog = known_catalog
         self.new_agents_only = new_agents_only
+        self.fill = fill
 
     def products(self, clean: DataFrame, batch_id: int) -> DataFrame:
         rows = M.discover_products(M.product_mentions(clean))
@@ -97,19 +102,17 @@ class IngestBatch:
         sinks.write_batch(rows, self.paths.agents, batch_id)
 
     def write_quarantine(self, parsed: DataFrame, batch_id: int) -> None:
-        rejected = (parsed.where(F.col("_reason").isNotNull())
-                    .select("partition", "offset", F.col("_reason").alias("reason"), F.col("_raw").alias("value")))
-        sinks.write_batch(rejected, self.paths.quarantine, batch_id)
+        sinks.write_batch(E.rejected(parsed), self.paths.quarantine, batch_id)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        parsed = E.parse_with_reasons(tables.spread(messages)).persist()
+        parsed = E.parse_with_reasons(messages) if "quarantine" in self.fill else E.parse_events(messages)
+        if len(self.fill) > 1:
+            parsed = parsed.persist()
+        writers = {"catalog": self.write_products, "staging": self.write_staging,
+                   "agents": self.write_agents, "quarantine": self.write_quarantine}
         try:
-            if parsed.isEmpty():
-                return
-            self.write_products(parsed, batch_id)
-            self.write_staging(parsed, batch_id)
-            self.write_agents(parsed, batch_id)
-            self.write_quarantine(parsed, batch_id)
+            for sink in self.fill:
+                writers[sink](parsed, batch_id)
         finally:
             parsed.unpersist()
 
@@ -133,24 +136,25 @@ def start_ingest(messages: DataFrame, paths: IngestPaths, rules: list[A.Rule],
 
 
 def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths, rules: list[A.Rule],
-               known_catalog: DataFrame | None = None) -> None:
-    """Run the ingestion stream until everything available is consumed."""
-    q = start_ingest(messages, paths, rules, known_catalog=known_catalog, available_now=True)
+               known_catalog: DataFrame | None = None, fill: tuple[str, ...] = SINKS) -> None:
+    """Run the ingestion stream until everything available is consumed.
+
+    If no message has ever arrived, every sink holds an empty batch 0, which gives it its columns
+    and which the first real batch replaces.
+    """
+    batch = IngestBatch(paths, rules, known_catalog, fill=fill)
+    q = start_ingest(messages, paths, rules, available_now=True, batch_function=batch)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    if sinks.read_batches(spark, os.path.join(paths.root, fill[-1])) is None:
+        batch(spark.createDataFrame([], schemas.MESSAGES), 0)
 
 
 def batch_counts(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Rows staged, catalog rows appended and agent rows appended per micro-batch."""
-    staged = sinks.read_batches(spark, paths.staging)
-    products = sinks.read_batches(spark, paths.catalog)
-    agents = sinks.read_batches(spark, paths.agents)
-    out = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("events"))
-    for name, df in (("products", products), ("agents", agents)):
-        if df is None:
-            out = out.withColumn(name, F.lit(0).cast("bigint"))
-        else:
-            counts = df.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
-            out = out.join(counts, "batch_id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+    out = sinks.read_batches(spark, paths.staging).groupBy("batch_id").agg(F.count(F.lit(1)).alias("events"))
+    for name, path in (("products", paths.catalog), ("agents", paths.agents)):
+        counts = sinks.read_batches(spark, path).groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
+        out = out.join(counts, "batch_id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
     return out.select(F.col("batch_id").cast("bigint"), "events", "products", "agents")

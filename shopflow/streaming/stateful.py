@@ -3,8 +3,7 @@
 State is bounded wherever the result allows it: message re-sends are compared only with the
 arrival hours their allowance reaches, and event-time windows are finalised and evicted once
 the lateness allowance has passed. Daily sales must count an order once however late a copy
-arrives, so they keep one small key per order id (use the RocksDB state store at scale); the
-sales table itself is keyed by currency and day, so it grows with the calendar only.
+arrives, so they keep the earliest message of every order (use the RocksDB state store at scale).
 """
 
 from __future__ import annotations
@@ -13,21 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from shopflow.functions.days import utc_day
-from shopflow.functions.price import parse_price
 from shopflow.functions.text import strip_unicode
 from shopflow.operators import events as E
 from shopflow.operators import geo as G
+from shopflow.operators import sales as S
 from shopflow.operators.behaviour import event_time_col
-from shopflow.sources import sinks
-
-MONEY = "decimal(18,2)"
-
-
-def _currency(col):
-    c = F.upper(strip_unicode(col))
-    return F.when(c != "", c)
-
+from shopflow.sources import sinks, storage
 
 def _await(q) -> None:
     q.awaitTermination()
@@ -35,50 +25,32 @@ def _await(q) -> None:
         raise q.exception()
 
 
-def order_line_updates(clean: DataFrame) -> DataFrame:
-    """Order lines of a stream with repeated orders removed.
+def start_first_orders(clean: DataFrame, out_root: str, checkpoint: str):
+    """Keep the earliest message of every order; each micro-batch writes the orders it changed.
 
-    An order id is counted once however far apart its copies arrive, so the de-duplication
-    keeps one small key per order (no watermark: a watermark would drop every row of a lagging
-    topic partition). Each line carries ``new_order`` = 1 on the first line of its order in each
-    currency, so a plain sum counts distinct orders per currency and day without a distinct
-    aggregate.
+    A copy may arrive any time later, so the state keeps one row per order id and has no watermark
+    (which would also drop the rows of a lagging topic partition).
     """
-    orders = (clean.where(F.col("order_id").isNotNull())
-              .dropDuplicates(["order_id"])
-              .where(F.col("cart_products").isNotNull()))
-    curr = F.transform("cart_products", lambda it: F.coalesce(_currency(it["currency"]), _currency(F.col("currency"))))
-    items = F.transform("cart_products", lambda it, i: F.struct(
-        it.alias("item"),
-        F.element_at(curr, i + 1).alias("cur"),
-        F.when(F.exists(F.slice(curr, 1, i), lambda c: c.eqNullSafe(F.element_at(curr, i + 1))), F.lit(0))
-        .otherwise(F.lit(1)).alias("new_order")))
-    event_time = event_time_col()
-    lines = orders.select(utc_day(event_time).alias("order_date"), F.inline(items))
-    price = parse_price(F.col("item.price"))
-    return lines.select(F.col("cur").alias("currency"), "order_date",
-                        (price * F.col("item.amount")).try_cast(MONEY).alias("revenue"),
-                        F.col("item.amount").alias("amount"), "new_order")
-
-
-def start_daily_sales(clean: DataFrame, out_path: str, checkpoint: str):
-    """Keep revenue, orders and units per currency and day up to date; late events update the day
-    they belong to. The whole (small) result table is rewritten after each micro-batch."""
-    agg = (order_line_updates(clean).groupBy("currency", "order_date")
-           .agg(F.sum("revenue").alias("revenue"), F.sum("new_order").alias("orders"),
-                F.sum("amount").alias("units")))
-
     def publish(df: DataFrame, batch_id: int) -> None:
-        out = df.select("currency", "order_date",
-                        F.coalesce("revenue", F.lit(0)).try_cast(MONEY).alias("revenue"),
-                        F.col("orders").cast("bigint").alias("orders"),
-                        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
-        out.write.mode("overwrite").parquet(out_path)
+        sinks.write_batch(df, out_root, batch_id)
 
-    return (agg.writeStream.outputMode("complete").foreachBatch(publish)
+    return (S.first_copy_of_orders(clean).writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def daily_sales(spark: SparkSession, out_root: str) -> DataFrame:
+    """Revenue, orders and units per currency and day from the orders kept by the stream.
+
+    The latest update of an order replaces its earlier ones, so a copy that arrives late but was
+    sent earlier moves the order to the day it belongs to.
+    """
+    updates = sinks.read_batches(spark, out_root)
+    fields = [c for c in updates.columns if c not in ("order_id", "batch_id")]
+    orders = (updates.groupBy("order_id").agg(F.max_by(F.struct(*fields), "batch_id").alias("m"))
+              .select("order_id", "m.*"))
+    return S.daily_sales(S.lines_of_orders(orders)).where(F.col("order_date").isNotNull())
+
+
 def start_windowed_counts(clean: DataFrame, out_root: str, checkpoint: str,
                           window: str = "10 minutes", allowed_lateness_seconds: int = 3600):
     """Events per event-time window and collection, finalised once the allowance has passed.
@@ -114,9 +86,10 @@ class DistinctMessages:
     Inside a micro-batch the earliest copy of each message is found with ``min_by`` (so the
     order rows arrive in does not matter). Copies arrive within ``allowance_seconds`` of the
     first, so a batch is compared only with messages already passed on in the arrival hours the
-    allowance reaches; the output is partitioned by arrival hour and only those hour folders are
-    read. Copies are recognised by key and a SHA-256 digest of the value, so the comparison never
-    moves payloads. A replayed batch rewrites its own folders.
+    allowance reaches on either side; the output is partitioned by arrival hour and only those hour
+    folders are read. A copy read later but sent earlier is written as a correction;
+    ``read_distinct_messages`` keeps the earliest. Copies are recognised by key and a SHA-256 digest
+    of the value, so the comparison never moves payloads. A replayed batch rewrites its own folders.
     """
 
     def __init__(self, out_root: str, allowance_seconds: int = 3600):
@@ -124,13 +97,12 @@ class DistinctMessages:
         self.allowance = allowance_seconds
 
     def _passed_on(self, spark: SparkSession, lo_hour: int, hi_hour: int, batch_id: int) -> DataFrame | None:
-        local = self.out_root.replace("file:", "")
-        paths = [os.path.join(self.out_root, f"hour={h}") for h in range(lo_hour, hi_hour + 1)
-                 if os.path.isdir(os.path.join(local, f"hour={h}"))]
-        if not paths:
+        hours = [name for name in storage.names(spark, self.out_root)
+                 if name.startswith("hour=") and lo_hour <= int(name[5:]) <= hi_hour]
+        if not hours:
             return None
-        seen = spark.read.option("basePath", self.out_root).parquet(*paths)
-        return seen.where(F.col("batch_id") != batch_id).select("key", "digest")
+        seen = spark.read.option("basePath", self.out_root).parquet(*[os.path.join(self.out_root, h) for h in hours])
+        return seen.where(F.col("batch_id") != batch_id).select("key", "digest", "first_arrival")
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
@@ -142,12 +114,11 @@ class DistinctMessages:
                   .persist())
         try:
             span = firsts.agg(F.min(F.unix_seconds("first_arrival")), F.max(F.unix_seconds("first_arrival"))).first()
-            if span[0] is None:
-                return
-            seen = self._passed_on(spark, (span[0] - self.allowance) // 3600, span[1] // 3600, batch_id)
+            seen = None if span[0] is None else self._passed_on(spark, (span[0] - self.allowance) // 3600, (span[1] + self.allowance) // 3600, batch_id)
             new = firsts
             if seen is not None:
-                cond = firsts["key"].eqNullSafe(seen["key"]) & firsts["digest"].eqNullSafe(seen["digest"])
+                cond = (firsts["key"].eqNullSafe(seen["key"]) & firsts["digest"].eqNullSafe(seen["digest"])
+                        & (seen["first_arrival"] <= firsts["first_arrival"]))
                 new = firsts.join(seen, cond, "left_anti")
             out = new.select("key", "value", "first_arrival", "digest",
                              F.floor(F.unix_seconds("first_arrival") / 3600).alias("hour"),
@@ -165,7 +136,11 @@ def start_distinct_messages(messages: DataFrame, out_root: str, checkpoint: str,
 
 
 def read_distinct_messages(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(out_root).select("key", "value", "first_arrival")
+    """Each message once with its earliest arrival, whatever corrections the stream wrote."""
+    passed_on = spark.read.schema("key binary, value binary, first_arrival timestamp, digest string").parquet(out_root)
+    return (passed_on.groupBy("key", "digest")
+            .agg(F.min_by("value", "first_arrival").alias("value"), F.min("first_arrival").alias("first_arrival"))
+            .select("key", "value", "first_arrival"))
 
 
 def locate_events_stream(clean: DataFrame, prepared_ranges: DataFrame) -> DataFrame:

@@ -107,3 +107,14 @@ def test_discovery_edge_cases(spark, case, expected):
     clean = E.clean_events(E.parse_events(messages_df(spark, case)))
     got = {(r.product_id, r.current_url) for r in M.discover_products(M.product_mentions(clean)).collect()}
     assert got == expected
+
+
+def test_quarantine_accepts_exactly_one_strict_json_object(spark):
+    # payloads made up for the test
+    invalid = ['{"ip":"a"} x', '{"ip":"a"}{"ip":"b"}', '{"ip":"a"},{"ip":"b"}', '{"ip":"a"}]', '{"ip":"a"}] }', "   ",
+               "{'ip':'a'}", '{"price":NaN}', '{"ip":"a\tb"}', "[{}]", "null", "not json", '{"ip":', b'{"ip":"\xff"}']
+    sound = ["{}", ' {"ip":"a"}\n', '{"unknown":[1,{"x":null}]}']
+    payloads = [None, "", *invalid, '{"time_stamp":"7"}', *sound]
+    got = {r.offset: r.reason for r in E.quarantine(messages_df(spark, payloads)).collect()}
+    expected = ["empty", "empty", *["invalid"] * len(invalid), "type"]
+    assert got == dict(enumerate(expected))

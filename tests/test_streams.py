@@ -1,7 +1,9 @@
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from shopflow import schemas
 from shopflow.operators import events as E
 from shopflow.operators import geo as G
 from shopflow.operators import mentions as M
@@ -61,8 +63,8 @@ def test_stateful_streams_equal_batch_results(spark, tmp_path):
     landing = _landing(spark, root, tmp_path)
     clean = ST.parsed_clean_stream(message_file_stream(spark, landing, 1))
     out, ck = ST.paths(str(tmp_path), "daily")
-    ST.wait(ST.start_daily_sales(clean, out, ck))
-    daily = spark.read.parquet(out)
+    ST.wait(ST.start_first_orders(clean, out, ck))
+    daily = ST.daily_sales(spark, out)
     gold = sales_jobs.gold_daily_sales(spark, root).where("order_date is not null")
     assert daily.exceptAll(gold).count() == 0 and gold.exceptAll(daily).count() == 0
 
@@ -111,10 +113,14 @@ def test_export_each_batch_once(spark, tmp_path):
     dest = str(tmp_path / "bronze")
     first, batches = X.export_staging(spark, paths.staging, dest, export_id=1, upto_batch=1)
     assert batches == [0, 1]
+    left = X.read_staging(spark, paths.staging, dest).select("batch_id").distinct().collect()
+    assert [r.batch_id for r in left] == [2]
     second, rest = X.export_staging(spark, paths.staging, dest, export_id=2)
     assert rest == [2]
     assert X.export_staging(spark, paths.staging, dest, export_id=3) == (-1, [])
-    exported = X.read_exports(spark, dest).drop("export_id")
+    assert X.read_staging(spark, paths.staging, dest).isEmpty()
+    assert set(schemas.EVENT_FIELDS) <= set(X.read_staging(spark, paths.staging, dest).columns)
+    exported = X.read_exports(spark, dest).drop("export_id").select(sinks.read_batches(spark, paths.staging).columns)
     staged = sinks.read_batches(spark, paths.staging)
     assert exported.exceptAll(staged).count() == 0 and staged.exceptAll(exported).count() == 0
 
@@ -145,8 +151,6 @@ def test_kafka_options():
 
 
 def test_distinct_messages_ignore_row_order(spark, tmp_path):
-    from datetime import datetime, timedelta, timezone
-    from shopflow import schemas
     t0 = datetime(2026, 3, 2, 12, 0, tzinfo=timezone.utc)
     # messages made up for the test: (key, value, partition, offset, seconds after t0)
     first = [(b"a", b"{}", 0, 11, 30), (b"a", b"{}", 0, 10, 5), (None, None, 1, 3, 7), (b"b", b"x", 1, 4, 9)]
@@ -173,3 +177,60 @@ def test_new_agents_only(spark, tmp_path):
     dim = agent_jobs.user_agent_dim(spark, root).drop("events")
     assert out.drop("batch_id", "partition", "offset").exceptAll(dim).count() == 0
     assert out.count() == dim.count()
+
+
+def _land(spark, dest, files):
+    """One file per list of messages (key, value, offset, seconds after noon), made up for the tests."""
+    noon = datetime(2026, 3, 2, 12, 0, tzinfo=timezone.utc)
+    for rows in files:
+        data = [(k, v, "shop_events", 0, o, noon + timedelta(seconds=s), 0) for k, v, o, s in rows]
+        spark.createDataFrame(data, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(dest)
+    return noon
+
+
+def test_distinct_messages_when_the_original_is_read_later(spark, tmp_path):
+    dest = str(tmp_path / "in")
+    _land(spark, dest, [[(b"a", b"{}", 2, 60)], [(b"a", b"{}", 1, -120)], [(b"a", b"{}", 3, 90)]])
+    out, ck = ST.paths(str(tmp_path), "distinct")
+    ST.wait(ST.start_distinct_messages(message_file_stream(spark, dest, 1), out, ck))
+    got = ST.read_distinct_messages(spark, out).select("key", F.unix_seconds("first_arrival").alias("s")).collect()
+    assert [(r.key, r.s) for r in got] == [(b"a", 1772452680)]
+
+
+def test_daily_sales_count_the_earliest_copy_of_an_order(spark, tmp_path):
+    def order(price):
+        return ('{"order_id":7,"currency":"EUR","cart_products":[{"product_id":1,"amount":1,"price":"%s"}]}' % price).encode()
+    dest = str(tmp_path / "in")
+    _land(spark, dest, [[(b"a", order("20.00"), 2, 60)], [(b"a", order("10.00"), 1, -90000)]])
+    out, ck = ST.paths(str(tmp_path), "orders")
+    ST.wait(ST.start_first_orders(ST.parsed_clean_stream(message_file_stream(spark, dest, 1)), out, ck))
+    got = ST.daily_sales(spark, out).collect()
+    assert [(r.currency, str(r.order_date), str(r.revenue), r.orders, r.units) for r in got] == [("EUR", "2026-03-01", "10.00", 1, 1)]
+
+
+def test_sinks_on_storage_that_only_spark_reaches(spark, tmp_path):
+    """A mounted path has no local name; sinks, versions and exports must work there all the same."""
+    from shopflow.streaming import export as X
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
+    root = "viewfs://shop/data"
+    _land(spark, f"{root}/in", [[(b"a", b"{}", 1, 0)], [(b"a", b"{}", 2, 5)]])
+    paths = I.IngestPaths(f"{root}/sinks")
+    I.run_ingest(spark, message_file_stream(spark, f"{root}/in", 1), paths, [])
+    assert sinks.read_batches(spark, paths.staging).count() == 2
+    assert X.export_staging(spark, paths.staging, f"{root}/bronze", export_id=1) == (1, [0, 1])
+    assert X.export_staging(spark, paths.staging, f"{root}/bronze", export_id=2) == (-1, [])
+    for _ in range(2):
+        sinks.write_version(spark.range(3), f"{root}/table")
+    assert sinks.versions(spark, f"{root}/table") == [1, 2]
+    out, ck = ST.paths(root, "distinct")
+    ST.wait(ST.start_distinct_messages(message_file_stream(spark, f"{root}/in", 1), out, ck))
+    assert ST.read_distinct_messages(spark, out).count() == 1
+
+
+def test_no_messages_give_an_empty_staging_table(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    paths = I.IngestPaths(str(tmp_path / "sinks"))
+    I.run_ingest(spark, message_file_stream(spark, str(tmp_path / "in"), 1), paths, [])
+    staged = sinks.read_batches(spark, paths.staging)
+    assert staged.isEmpty() and set(schemas.EVENT_FIELDS) <= set(staged.columns)
