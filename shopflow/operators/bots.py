@@ -50,25 +50,62 @@ def device_features(events: DataFrame, rules: list[A.Rule]) -> DataFrame:
         (F.col("products") / F.col("events")).alias("distinct_product_share"), "distinct_ip_count")
 
 
+def _labelled(features: DataFrame) -> DataFrame:
+    return features.withColumn("label", F.col("declared_bot").cast("double")).na.fill(0.0, FEATURES)
+
+
 def train(features: DataFrame, max_iter: int = 50):
-    """Fit scaler and logistic regression on devices labelled by their declared agent."""
+    """Fit scaler and logistic regression on devices labelled by their declared agent.
+
+    Crawlers are rare among devices, so both classes get the same total weight.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01)
-    data = features.withColumn("label", F.col("declared_bot").cast("double")).na.fill(0.0, FEATURES)
-    return Pipeline(stages=[assembler, scaler, lr]).fit(data)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter, regParam=0.01)
+    n, bots = features.agg(F.count(F.lit(1)), F.coalesce(F.sum("declared_bot"), F.lit(0))).first()
+    weight = F.when(F.col("declared_bot") == 1, n / (2 * max(bots, 1))).otherwise(n / (2 * max(n - bots, 1)))
+    return Pipeline(stages=[assembler, scaler, lr]).fit(_labelled(features).withColumn("weight", weight))
+
+
+def reliable_threshold(model, features: DataFrame) -> float:
+    """The least score, in steps of 0.01, from which at least half of ``features`` declare a crawler.
 
+    Above 1, which no score reaches, if there is none: then the model tells too little to flag anyone.
+    """
+    scored = score(model, features)
+    steps = scored.groupBy(F.floor(F.col("bot_score") * 100).alias("step")).agg(
+        F.count_if("declared_bot").alias("bots"), F.count(F.lit(1)).alias("devices"))
+    counts = [(r.step, r.bots, r.devices) for r in steps.collect()]  # at most 101 rows
+    for step in range(1, 101):
+        bots, devices = (sum(c[i] for c in counts if c[0] >= step) for i in (1, 2))
+        if devices and 2 * bots >= devices:
+            return step / 100
+    return 1.01
 
-def score(model, features: DataFrame, threshold: float = 0.5) -> DataFrame:
-    data = features.withColumn("label", F.col("declared_bot").cast("double")).na.fill(0.0, FEATURES)
-    scored = model.transform(data)
+
+def usual_volume(features: DataFrame, deviations: float = 6.0) -> float:
+    """The largest usual ``log_events``: the median and so many robust standard deviations."""
+    middle = features.agg(F.percentile_approx("log_events", 0.5)).first()[0] or 0.0
+    spread = features.agg(F.percentile_approx(F.abs(F.col("log_events") - middle), 0.5)).first()[0] or 0.0
+    return middle + deviations * 1.4826 * spread
+
+
+def score(model, features: DataFrame, threshold: float = 0.5, volume: float = float("inf")) -> DataFrame:
+    """Score devices; flag those without a declared crawler that score or send too much."""
+    scored = model.transform(_labelled(features))
     p = vector_to_array("probability")[1]
+    suspicious = (p >= threshold) | (F.col("log_events") > volume)
     return scored.select("device_id", "events", (F.col("declared_bot") == 1).alias("declared_bot"),
-                         *FEATURES, p.alias("bot_score"),
-                         ((p >= threshold) & (F.col("declared_bot") == 0)).alias("flagged"))
+                         *FEATURES, p.alias("bot_score"), (suspicious & (F.col("declared_bot") == 0)).alias("flagged"))
+
 
+def score_devices(features: DataFrame) -> DataFrame:
+    """Per device: features, whether its agent declares a bot, the model's score and the flag.
 
-def score_devices(events: DataFrame, rules: list[A.Rule], threshold: float = 0.5) -> DataFrame:
-    """Per device: features, whether its agent declares a bot, the model's score and the flag."""
-    feats = device_features(events, rules).checkpoint()
-    return score(train(feats), feats, threshold)
+    The threshold is chosen on a fifth of the devices, with a model of the others. Crawlers of a kind
+    that no agent declares are unknown to the model, so an unusual volume is reason enough as well.
+    ``features`` is read several times and should be checkpointed.
+    """
+    held_out = F.pmod(F.xxhash64("device_id"), F.lit(5)) == 0
+    threshold = reliable_threshold(train(features.where(~held_out)), features.where(held_out))
+    return score(train(features), features, threshold, usual_volume(features))

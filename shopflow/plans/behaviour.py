@@ -53,7 +53,7 @@ def customer_identity_graph(spark: SparkSession, root: str) -> DataFrame:
 
 def bot_device_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Devices scored by a model of crawler behaviour learnt from agents that declare a bot."""
-    return bots.score_devices(parsed(spark, root), rules(spark, root))
+    return bots.score_devices(bots.device_features(parsed(spark, root), rules(spark, root)).checkpoint())
 
 
 # DuckDB statements of the results above, over the tables registered as views.

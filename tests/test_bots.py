@@ -1,27 +1,23 @@
 from pyspark.sql import functions as F
 
 from shopflow.operators import bots
+from shopflow.plans import behaviour
 from shopflow.plans.agents import rules
 from shopflow.plans.events import parsed
 
 
-def test_held_out_accuracy_beats_majority(spark, root):
-    feats = bots.device_features(parsed(spark, root), rules(spark, root)).checkpoint()
-    split = F.abs(F.xxhash64("device_id")) % 10
-    train, test = feats.where(split < 7), feats.where(split >= 7)
-    if train.where("declared_bot = 1").count() == 0 or test.count() == 0:
-        return
-    model = bots.train(train)
-    scored = bots.score(model, test)
-    n = scored.count()
-    correct = scored.where(F.col("declared_bot") == (F.col("bot_score") >= 0.5)).count()
-    positives = scored.where("declared_bot").count()
-    majority = max(positives, n - positives)
-    assert correct >= majority
+def test_flags_a_crawler_that_hides_its_agent_and_few_others(spark, root):
+    feats = bots.device_features(parsed(spark, root), rules(spark, root))
+    crawler = feats.where("declared_bot = 1").orderBy(F.desc("events")).first()
+    hidden = F.col("device_id") == crawler.device_id
+    scored = bots.score_devices(
+        feats.withColumn("declared_bot", F.when(hidden, 0).otherwise(F.col("declared_bot"))).checkpoint())
+    assert scored.where(hidden).first().flagged
+    assert scored.where("flagged").count() <= 0.02 * scored.count() + 1
 
 
 def test_scores_every_device(spark, root):
-    out = bots.score_devices(parsed(spark, root), rules(spark, root))
+    out = behaviour.bot_device_classifier(spark, root)
     devices = parsed(spark, root).where("device_id is not null and device_id <> ''").select("device_id").distinct()
     assert out.count() == devices.count()
     assert out.where("bot_score < 0 or bot_score > 1").count() == 0
