@@ -27,13 +27,19 @@ def group_counts(members: np.ndarray) -> np.ndarray:
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
-    """The counts in as few bytes each as the largest needs, after one byte that tells how many."""
+    """The counts after one byte that tells how many bytes each takes; 0 for half a byte, up to 15."""
+    if counts.max() < 16:
+        small = counts.astype(np.uint8)
+        return b"\0" + (small[::2] | small[1::2] << 4).tobytes()
     kind = np.min_scalar_type(int(counts.max()))
     return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
 
 
 def unpack_counts(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int32)
+    if packed[0]:
+        return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int32)
+    pairs = np.frombuffer(packed, np.uint8, offset=1)
+    return np.stack([pairs & 15, pairs >> 4], axis=1).ravel().astype(np.int32)
 
 
 def count_trees(counts: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, CountTree]]:

@@ -218,3 +218,12 @@ def test_classifiers_find_held_out_labels():
     judge = quality.fit(mixed, np.tile([1, 1, 0, 0], 100), 0.5)
     assert all(judge.score(t) >= 0.5 for t in plain[220:]) and all(judge.score(t) < 0.5 for t in shouted[100:])
     assert all(0 <= m.score(t) <= 1 for m in (model, judge) for t in (None, "", " ", "x" * 200_000))
+
+
+def test_packed_group_counts_come_back_unchanged():
+    for most in (1, 15, 16, 255, 256, 70_000):
+        counts = np.arange(64, dtype=np.int32) % most
+        counts[5] = most
+        packed = count_tree.pack_counts(counts)
+        assert np.array_equal(count_tree.unpack_counts(packed), counts)
+    assert len(count_tree.pack_counts(np.full(64, 15, np.int32))) == 33
