@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.bitmap import build_bitmap, may_hold, pack, unpack
@@ -64,23 +64,29 @@ def _item_shingles_in(docs: DataFrame, known) -> DataFrame:
     return docs.mapInArrow(search, f"{schema}, found array<long>")
 
 
+def _without_case(text: Column) -> Column:
+    """``text`` in small letters and then in capitals, which makes all forms of a letter equal, also ß and ς."""
+    return F.upper(F.lower(text))
+
+
 def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     item_id_col: str = "item_id", item_text_col: str = "text",
                     percent: int = PERCENT) -> DataFrame:
     """One row per document and item it contains.
 
     Returns (id, item id, item_shingles, shared, containment, text_key), where text_key is the
-    SHA-256 of the document's text.  An item of one to four words has one shingle, its whole
-    sequence, and is found in documents with exactly these words.  Null and empty texts, on either
+    SHA-256 of the document's text.  Capitals and small letters of any script count as equal.  An
+    item of one to four words has one shingle, its whole sequence, and is found in documents with
+    exactly these words.  Null and empty texts, on either
     side, contain nothing and are contained in nothing.  Repeated rows give one result row; rows
     that share an id but not the text give one each.  Other columns are not looked at; an empty
     table on either side gives an empty result.
     """
     spark = docs.sparkSession
-    sketches = item_sketches(items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")), percent)
+    sketches = item_sketches(items.select(F.col(item_id_col).alias("item"), _without_case(F.col(item_text_col)).alias("text")), percent)
     known = spark.sparkContext.broadcast(pack(build_bitmap(
         sketches.select(F.explode("shingles").alias("shingle")), F.col("shingle"))))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+    texts = docs.select(F.col(id_col).alias("id"), _without_case(F.col(text_col)).alias("text"),
                         F.sha2(F.col(text_col), 256).alias("text_key"))
     found = _item_shingles_in(texts, known)
     hits = found.select("id", "text_key", "found", F.explode("found").alias("value"))

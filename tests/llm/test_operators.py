@@ -111,6 +111,13 @@ def test_contained_items_equal_brute_force(spark, docs, rows):
     assert decontamination.contained_items(docs, table.limit(0)).count() == 0
 
 
+def test_contained_items_are_found_in_capitals_of_any_script(spark):
+    item = "die größte straße führt über den fluß nach ΟΔΟΣ é è"
+    texts = spark.createDataFrame([(1, f"x {item.upper()} y"), (2, f"x {item.lower()} y"), (3, "x y")], "doc_id int, text string")
+    got = decontamination.contained_items(texts, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert sorted(r.doc_id for r in got.collect()) == [1, 2]
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_exact_groups_with_and_without_collisions(spark, docs, rows, keep):
     from pyspark.sql import functions as F
