@@ -36,6 +36,11 @@ BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alerts?|popup|modal|overlay|sidebar|side|menu|nav\w*|"
     r"breadcrumbs?|pagination|pager|toolbar|header|masthead|footer|comments?|replies|discussion|disqus|respond|related|recommended|share|"
     r"sharing|social|newsletter|subscribe|signup|login|search|widget|complementary|contentinfo|legal|disclaimer)(?:$|[\s_-])", re.I)
+# Names that tell how a page or wrapper is laid out, such as no-sidebar or header-fixed, not what the element holds.
+_BARS = r"(?:header|nav\w*|menu|sidebar|footer|toolbar)"
+LAYOUT_NAMES = re.compile(
+    rf"(?<!\S)(?:(?:no|not|has|have|with|without)[_-]\S+|(?:fixed|sticky)[_-]{_BARS}|{_BARS}[_-](?:fixed|sticky|none|off|enabled|disabled))(?!\S)",
+    re.I)
 
 # Weights of the block classifier, in units of log odds for content.
 BASE, IN_BOILERPLATE, IN_CONTENT, HEADING, LINKS, LENGTH, SENTENCE = -1.0, -9.0, 5.0, 0.5, -4.0, 0.4, 0.5
@@ -76,6 +81,14 @@ class BlockParser(HTMLParser):
         else:
             self.blocks[-1] = Block(self.stack[-1], heading)
 
+    def _named_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether class, id or role mark the element.  They never mark one that holds the page or its
+        main text; an article inside another one is a comment or the like and can be marked."""
+        if tag in ("html", "body", "main") or (tag == "article" and all(e.tag != "article" for e in self.stack)):
+            return False
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        return bool(names and BOILERPLATE_NAMES.search(LAYOUT_NAMES.sub("", names)))
+
     def handle_starttag(self, tag, attrs):
         if self.hidden or tag in HIDDEN:
             if tag in HIDDEN:
@@ -88,8 +101,7 @@ class BlockParser(HTMLParser):
         if tag in BLOCKS:
             if tag not in LOOSE:
                 above = self.stack[-1]
-                names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-                marked = tag in BOILERPLATE_ELEMENTS or (tag == "header" and not above.content) or bool(names and BOILERPLATE_NAMES.search(names))
+                marked = tag in BOILERPLATE_ELEMENTS or (tag == "header" and not above.content) or self._named_boilerplate(tag, attrs)
                 self.stack.append(Element(tag, above.boilerplate or marked, above.content or tag in CONTENT_ELEMENTS))
             self.links = 0
             self._new_block(len(tag) == 2 and tag[0] == "h" and tag != "hr")

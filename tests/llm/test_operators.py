@@ -194,6 +194,16 @@ def test_main_text_leaves_out_boilerplate():
     assert [html_text.main_text(x) for x in (None, "", "<script>x</script>", "<")] == ["", "", "", html_text.main_text("<")]
 
 
+def test_layout_names_do_not_mark_the_page_as_boilerplate():
+    text = "A sentence of the article. " * 10
+    for page in ("<body class='single-post no-sidebar'><article>{}</article>", "<html class=nav-open><body class=fixed-header><article>{}</article>",
+                 "<div class='wrap has-sidebar header-fixed'><article>{}</article></div>", "<main id=search class=widget>{}</main>",
+                 "<article class='post legal'>{}</article>"):
+        assert html_text.main_text(page.format(f"<p>{text}</p>")) == text.strip()
+    page = f"<article><p>{text}</p><article class=comment><p>Great post, thanks for this.</p></article></article><div class='no-print sidebar'><p>{text}</p></div>"
+    assert html_text.main_text(page) == text.strip()
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     texts = ["card 4337 1665 9846 4399, mail ab.42@mail.example.com", "4337166598464399 on 2026-03-02 from 70.1.2.3.", "4337166598464398 999.1.1.1",
              None, "", "IBAN DE89370400440532013000, +1 (988) 555-2485"]
