@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "canvas", "iframe", "object", "select",
-          "option", "textarea", "button"}
+          "datalist", "option", "textarea", "button"}
+# Elements that may stand in head, whose end tag can be left out; any other, or text, ends it.
+HEAD_ELEMENTS = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "title", "noscript", "noframes", "style", "script", "template"}
 # Elements that begin and end a block.
 BLOCKS = {"html", "body", "address", "article", "aside", "blockquote", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li",
@@ -89,9 +91,17 @@ class BlockParser(HTMLParser):
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         return bool(names and BOILERPLATE_NAMES.search(LAYOUT_NAMES.sub("", names)))
 
+    def _end_lone_options(self, tag: str) -> None:
+        """End options outside of any list where a block begins or ends; their end tag can be left out."""
+        if tag in BLOCKS and all(t == "option" for t in self.hidden):
+            self.hidden.clear()
+
     def handle_starttag(self, tag, attrs):
+        self._end_lone_options(tag)
+        if self.hidden == ["head"] and tag not in HEAD_ELEMENTS:
+            self.hidden.clear()
         if self.hidden or tag in HIDDEN:
-            if tag in HIDDEN:
+            if tag in HIDDEN or tag == "noframes":
                 self.hidden.append(tag)
             if tag != "body":
                 return
@@ -109,6 +119,7 @@ class BlockParser(HTMLParser):
             self.handle_data(" ")
 
     def handle_endtag(self, tag):
+        self._end_lone_options(tag)
         if self.hidden:
             if tag in self.hidden:
                 del self.hidden[self.hidden.index(tag):]
@@ -123,6 +134,8 @@ class BlockParser(HTMLParser):
             self._new_block()
 
     def handle_data(self, data):
+        if self.hidden == ["head"] and not data.isspace():
+            self.hidden.clear()
         if not self.hidden and (self.blocks[-1].parts or not data.isspace()):
             self.blocks[-1].parts.append(data)
             self.blocks[-1].link_chars += self.links * len(data)

@@ -204,6 +204,15 @@ def test_layout_names_do_not_mark_the_page_as_boilerplate():
     assert html_text.main_text(page) == text.strip()
 
 
+def test_hidden_elements_without_end_tag_do_not_hide_the_page():
+    text = "A sentence of the article. " * 10
+    for before in ("<datalist><option value=a><option value=b>B</datalist>", "<select><optgroup><option>A<option>B</select>",
+                   "<div><option>A<option>B</div>", "<option>A", "<head><title>T</title><meta charset=utf-8><noframes>N</noframes>",
+                   "<head><noscript><img src=x></noscript><script>x</script>"):
+        assert html_text.main_text(f"{before}<article><p>{text}</p></article>") == text.strip()
+    assert html_text.main_text(f"<head><title>T</title>{text}") == text.strip()
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     texts = ["card 4337 1665 9846 4399, mail ab.42@mail.example.com", "4337166598464399 on 2026-03-02 from 70.1.2.3.", "4337166598464398 999.1.1.1",
              None, "", "IBAN DE89370400440532013000, +1 (988) 555-2485"]
