@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "canvas", "iframe", "object", "select",
-          "datalist", "option", "textarea", "button"}
+# Elements whose content is never text of the page; annotations repeat a formula in another notation.
+HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "canvas", "iframe", "object", "select",
+          "datalist", "option", "textarea", "button", "annotation", "annotation-xml"}
 # Elements that may stand in head, whose end tag can be left out; any other, or text, ends it.
 HEAD_ELEMENTS = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "title", "noscript", "noframes", "style", "script", "template"}
 # Elements that begin and end a block.
@@ -97,9 +97,10 @@ class BlockParser(HTMLParser):
             self.hidden.clear()
 
     def handle_starttag(self, tag, attrs):
-        self._end_lone_options(tag)
-        if self.hidden == ["head"] and tag not in HEAD_ELEMENTS:
-            self.hidden.clear()
+        if self.hidden:
+            self._end_lone_options(tag)
+            if self.hidden == ["head"] and tag not in HEAD_ELEMENTS:
+                self.hidden.clear()
         if self.hidden or tag in HIDDEN:
             if tag in HIDDEN or tag == "noframes":
                 self.hidden.append(tag)
@@ -119,7 +120,8 @@ class BlockParser(HTMLParser):
             self.handle_data(" ")
 
     def handle_endtag(self, tag):
-        self._end_lone_options(tag)
+        if self.hidden:
+            self._end_lone_options(tag)
         if self.hidden:
             if tag in self.hidden:
                 del self.hidden[self.hidden.index(tag):]
@@ -134,7 +136,7 @@ class BlockParser(HTMLParser):
             self._new_block()
 
     def handle_data(self, data):
-        if self.hidden == ["head"] and not data.isspace():
+        if self.hidden and self.hidden == ["head"] and not data.isspace():
             self.hidden.clear()
         if not self.hidden and (self.blocks[-1].parts or not data.isspace()):
             self.blocks[-1].parts.append(data)

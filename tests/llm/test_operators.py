@@ -213,6 +213,12 @@ def test_hidden_elements_without_end_tag_do_not_hide_the_page():
     assert html_text.main_text(f"<head><title>T</title>{text}") == text.strip()
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = ("<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation encoding=application/x-tex>E=m</annotation>"
+               "<annotation-xml encoding=MathML-Content><ci>E</ci></annotation-xml></semantics></math>")
+    assert html_text.main_text(f"<article><p>We know that {formula} holds.</p></article>") == "We know that E=m holds."
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     texts = ["card 4337 1665 9846 4399, mail ab.42@mail.example.com", "4337166598464399 on 2026-03-02 from 70.1.2.3.", "4337166598464398 999.1.1.1",
              None, "", "IBAN DE89370400440532013000, +1 (988) 555-2485"]
