@@ -27,7 +27,8 @@ PATTERNS = {
     "card": r"(?<![\w+])[0-9](?:[ -]?[0-9]){12,18}(?!\w)",
     "phone": r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)",
 }
-ANY_PATTERN = "|".join(PATTERNS.values())
+# How the digits of cards are usually grouped.
+CARD_GROUPS = ("[0-9]{13,19}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}")
 # The days of 400 years, after which the calendar repeats; their number is 189 times 773.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 
@@ -95,6 +96,45 @@ def iban_remainder(account: Column, country: Column, check: Column) -> Column:
         c.rlike("[0-9]"), (total * 10 + F.coalesce(c.try_cast("int"), F.lit(0))) % 97).otherwise((total * 100 + F.ascii(c) - 55) % 97))
 
 
+def _is_card(value: Column) -> Column:
+    return (value != "") & (luhn_sum(F.regexp_replace(value, "[^0-9]", "")) % 10 == 0)
+
+
+def _is_iban(value: Column) -> Column:
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    return (F.length(plain) >= 15) & (iban_remainder(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 2), F.substring(plain, 3, 2)) == 1)
+
+
+def value_pattern(text: Column) -> Column:
+    """The pattern that finds the values of one text.
+
+    Digits around a card number or an IBAN can look like a part of it.  So every place where one may
+    begin is tried with all ends that it may have, and the pattern lists those that pass their check.
+    A card in unusual groups counts only if no other digits stand next to it.
+    """
+    def starts(kind: str) -> Column:
+        return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?=({PATTERNS[kind]}))"), 1))
+
+    def listed(values: Column, before: str, after: str) -> Column:
+        return F.transform(F.sort_array(F.array_distinct(F.array_compact(values)), asc=False), lambda v: F.concat(F.lit(before), v, F.lit(after)))
+
+    def longest_iban(run: Column) -> Column:
+        groups = F.split(run, " ")
+        ends = F.transform(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(groups, 1, n), " "))
+        return F.get(F.filter(ends, _is_iban), F.lit(0))
+
+    def usual_card(run: Column) -> Column:
+        return F.get(F.filter(F.array(*[F.regexp_extract(run, rf"^{groups}(?!\w)", 0) for groups in CARD_GROUPS]), _is_card), F.lit(0))
+
+    runs = starts("card")
+    cards = F.array_compact(F.transform(runs, usual_card))
+    others = F.filter(runs, lambda run: _is_card(run) & ~F.exists(cards, lambda card: F.contains(run, card)))
+    return F.array_join(F.concat(
+        F.array(*[F.lit(PATTERNS[kind]) for kind in ("email", "iso_date", "date", "ip")]),
+        listed(F.transform(starts("iban"), longest_iban), r"(?<!\w)", r"(?!\w)"), listed(cards, r"(?<![\w+])", r"(?!\w)"),
+        F.array(F.lit(PATTERNS["phone"])), listed(others, r"(?<![\w+])(?<![0-9][ -])", r"(?!\w|[ -][0-9])")), "|")
+
+
 def _pseudonym_date(value: Column, layout: str, key: str) -> Column:
     day = F.try_to_date(value, layout)
     number = F.date_diff(day, F.lit(FIRST_DAY).cast("date"))
@@ -114,8 +154,8 @@ def pseudonym(value: Column, key: str) -> Column:
 
     country, account = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
     moved = _refill(account, permute_symbols(F.regexp_replace(account, "[^0-9]", ""), DIGITS, key + "|iban"), "[0-9]")
-    check = F.lpad((98 - iban_remainder(moved, country, F.lit("00"))).cast("string"), 2, "0")
-    iban = F.when(iban_remainder(account, country, F.substring(value, 3, 2)) == 1, F.concat(country, check, moved))
+    check = F.lpad((98 - iban_remainder(F.replace(moved, F.lit(" "), F.lit("")), country, F.lit("00"))).cast("string"), 2, "0")
+    iban = F.when(_is_iban(value), F.concat(country, check, moved))
 
     octets = F.transform(F.split(value, r"\."), lambda o: o.try_cast("long"))
     address = F.aggregate(octets, F.lit(0).cast("long"), lambda total, o: total * 256 + o)
@@ -125,7 +165,7 @@ def pseudonym(value: Column, key: str) -> Column:
 
     payload = permute_symbols(F.substring(digits, F.lit(1), F.length(digits) - 1), DIGITS, key + "|card")
     luhn = (10 - luhn_sum(F.concat(payload, F.lit("0"))) % 10) % 10
-    card = F.when(luhn_sum(digits) % 10 == 0, _refill(value, F.concat(payload, luhn.cast("string")), "[0-9]"))
+    card = F.when(_is_card(value), _refill(value, F.concat(payload, luhn.cast("string")), "[0-9]"))
 
     country_code = F.substring(digits, F.lit(1), F.length(digits) - 10)
     phone = _refill(value, F.concat(country_code, permute_symbols(F.substring(digits, -10, 10), DIGITS, key + "|phone")), "[0-9]")
@@ -142,11 +182,11 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
 
     Values that fail their check stay as they are.  A null text stays null with nothing replaced.
     """
-    found = F.regexp_extract_all("text", F.lit(ANY_PATTERN), 0)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.withColumn("found", F.when(F.col("text").rlike("[0-9@]"), found))
+    rows = rows.withColumn("pattern", F.when(F.col("text").rlike("[0-9@]"), value_pattern(F.col("text"))))
+    rows = rows.withColumn("found", F.regexp_extract_all("text", "pattern", 0))
     rows = rows.withColumn("new", F.transform("found", lambda value: pseudonym(value, key)))
-    gaps = F.split("text", ANY_PATTERN, -1)
+    gaps = F.split("text", F.col("pattern"), -1)
     values = F.zip_with("found", "new", lambda old, new: F.coalesce(new, old))
     changed = F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
     return rows.select(F.col("id").alias(id_col), F.when(F.size("found") > 0, changed).otherwise(F.col("text")).alias("text"),

@@ -230,6 +230,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"\d{16} on \d{4}-\d\d-\d\d from \d+\.\d+\.\d+\.\d+\.", got[1].text)
 
 
+def test_cards_are_found_beside_other_digits(spark):
+    texts = {"4111 1111 1111 1111 12/25": 1, "4111111111111111 123": 1, "415-555-1234 415-555-9876": 2, "in 2024 4111-1111-1111-1111 2025": 1,
+             "3782 822463 10005 1234": 1, "41111111 11111111": 1, "4111 1111 1111 1112 415-555-1234": 1, "4111 1111 1111 1112": 0}
+    got = pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k").collect()
+    assert {r.doc_id: r.n_replaced for r in got} == dict(enumerate(texts.values()))
+    text = {r.doc_id: r.text for r in got}
+    card = text[1][:16]
+    assert text[0] == " ".join(re.findall("....", card)) + " 12/25" and text[1] == card + " 123" and card != "4111111111111111"
+    assert text[3] == "in 2024 " + "-".join(re.findall("....", card)) + " 2025" and text[5] == f"{card[:8]} {card[8:]}"
+
+
 def test_number_pseudonyms_are_one_to_one(spark):
     from pyspark.sql import functions as F
     numbers = spark.range(5 * 7).select(pseudonyms.permute_number(F.col("id"), (5, 7), "k").alias("n"))
