@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 DIGITS = "0123456789"
 LETTERS_AND_DIGITS = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# What to look for: e-mail address, IBAN, ISO date, day.month.year, IPv4 address, payment card, telephone number.
+# What to look for: e-mail address, IBAN, ISO date, day.month.year or month/day/year, IPv4 address, payment card, telephone number.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?!\w)",
+    "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)",
     "iso_date": r"(?<![\w-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\w-])",
     "date": r"(?<![\w./])[0-9]{2}[./][0-9]{2}[./][0-9]{4}(?![\w/])",
     "ip": r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])",
@@ -31,6 +31,8 @@ PATTERNS = {
 CARD_GROUPS = ("[0-9]{13,19}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}")
 # The days of 400 years, after which the calendar repeats; their number is 189 times 773.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
+# Those of them after the 12th of a month are 9 times 9833.
+LATE_DAYS = (9, 9833)
 
 
 def _hash(key: str, *parts: Column) -> Column:
@@ -142,6 +144,25 @@ def _pseudonym_date(value: Column, layout: str, key: str) -> Column:
     return F.when((number >= 0) & (number < DAYS[0] * DAYS[1]), F.date_format(moved, layout))
 
 
+def _pseudonym_month_first(value: Column, key: str) -> Column:
+    """Pseudonym of a month/day/year date after the 12th, which is again after the 12th: so it cannot
+    be read, or met by the pseudonym of another date, as day/month/year."""
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def months(day: Column) -> Column:
+        return (F.year(day) - F.year(first)) * 12 + F.month(day) - 1
+
+    day = F.try_to_date(value, "MM/dd/yyyy")
+    number = F.date_diff(day, first)
+    moved = permute_number(number - 12 * (months(day) + 1), LATE_DAYS, key + "|month first")
+    # The month is known to within one from the average number of such days in a month.
+    guess = F.floor(moved * 4800 / (LATE_DAYS[0] * LATE_DAYS[1])).cast("int")
+    near = F.transform(F.sequence(guess - 1, guess + 1), lambda m: F.struct(
+        m.alias("month"), F.date_add(first, (moved + 12 * (m + 1)).cast("int")).alias("day")))
+    fitting = F.filter(near, lambda d: (months(d["day"]) == d["month"]) & (F.dayofmonth(d["day"]) > 12))
+    return F.when((number >= 0) & (number < DAYS[0] * DAYS[1]), F.date_format(F.get(fitting, F.lit(0))["day"], "MM/dd/yyyy"))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; null if it fails the check of its kind."""
     def is_kind(name: str) -> Column:
@@ -173,7 +194,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(is_kind("email"), email).when(is_kind("iban"), iban)
             .when(is_kind("iso_date"), _pseudonym_date(value, "yyyy-MM-dd", key))
             .when(value.rlike(r"^..\..*") & is_kind("date"), _pseudonym_date(value, "dd.MM.yyyy", key))
-            .when(is_kind("date"), _pseudonym_date(value, "dd/MM/yyyy", key))
+            .when(is_kind("date"), F.coalesce(_pseudonym_date(value, "dd/MM/yyyy", key), _pseudonym_month_first(value, key)))
             .when(is_kind("ip"), ip).when(is_kind("card"), card).when(is_kind("phone"), phone))
 
 

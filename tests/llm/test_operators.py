@@ -241,6 +241,21 @@ def test_cards_are_found_beside_other_digits(spark):
     assert text[3] == "in 2024 " + "-".join(re.findall("....", card)) + " 2025" and text[5] == f"{card[:8]} {card[8:]}"
 
 
+def test_grouped_ibans_and_month_first_dates_are_found(spark):
+    texts = ["DE89 3704 0044 0532 0130 00 BIC", "DE89370400440532013000", "BE68 5390 0754 7034 BIC", "born 12/25/1980.", "25/12/1980", "13/13/1980"]
+    got = pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in got] == [1, 1, 1, 1, 1, 0]
+    assert got[0].text.replace(" ", "") == got[1].text + "BIC" and got[1].text != texts[1]
+    assert re.fullmatch(r"BE\d\d( \d{4}){3} BIC", got[2].text) and got[2].text != texts[2]
+
+
+def test_month_first_dates_are_one_to_one(spark):
+    from pyspark.sql import functions as F
+    days = spark.range(146_097).select(F.date_add(F.lit("1800-01-01").cast("date"), F.col("id").cast("int")).alias("day")).where("day(day) > 12")
+    new = days.select(pseudonyms.pseudonym(F.date_format("day", "MM/dd/yyyy"), "k").alias("new"))
+    assert new.where("int(substring(new, 4, 2)) > 12").distinct().count() == days.count() == 88_497
+
+
 def test_number_pseudonyms_are_one_to_one(spark):
     from pyspark.sql import functions as F
     numbers = spark.range(5 * 7).select(pseudonyms.permute_number(F.col("id"), (5, 7), "k").alias("n"))
