@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.bitmap import build_bitmap, may_hold, pack, unpack
-from shopflow.llm.shingles import shingle_sets
+from shopflow.llm.shingles import SHINGLE_WORDS, shingle_sets
 
 PERCENT = 80
 
@@ -41,7 +41,13 @@ def item_sketches(items: DataFrame, percent: int = PERCENT) -> DataFrame:
             .mapInArrow(sketch, f"item {kind}, shingles array<long>, sketch array<long>").distinct())
 
 
-def _item_shingles_in(docs: DataFrame, known) -> DataFrame:
+def _short_lengths(items: DataFrame) -> list[int]:
+    """The numbers of words, below that of a shingle, that items have."""
+    n_words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0))
+    return [r.n for r in items.select(n_words.alias("n")).where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct().collect()]
+
+
+def _item_shingles_in(docs: DataFrame, known, shorter: list[int]) -> DataFrame:
     """Per document that may share shingles with an item: its columns but the text, those shingles
     and the size of its whole set.  All other shingles end here and are never shuffled."""
     others = [f for f in docs.schema.fields if f.name != "text"]
@@ -50,7 +56,7 @@ def _item_shingles_in(docs: DataFrame, known) -> DataFrame:
         bits = unpack(known.value)
         for batch in batches:
             rows, found = [], []
-            for i, members in enumerate(shingle_sets(batch.column(batch.schema.get_field_index("text")))):
+            for i, members in enumerate(shingle_sets(batch.column(batch.schema.get_field_index("text")), shorter)):
                 common = members[may_hold(bits, members)]
                 if len(common):
                     rows.append(i)
@@ -76,19 +82,20 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
     Returns (id, item id, item_shingles, shared, containment, text_key), where text_key is the
     SHA-256 of the document's text.  Capitals and small letters of any script count as equal.  An
-    item of one to four words has one shingle, its whole sequence, and is found in documents with
-    exactly these words.  Null and empty texts, on either
+    item of one to four words has one shingle, its whole sequence, and is found wherever these words
+    follow each other.  Null and empty texts, on either
     side, contain nothing and are contained in nothing.  Repeated rows give one result row; rows
     that share an id but not the text give one each.  Other columns are not looked at; an empty
     table on either side gives an empty result.
     """
     spark = docs.sparkSession
-    sketches = item_sketches(items.select(F.col(item_id_col).alias("item"), _without_case(F.col(item_text_col)).alias("text")), percent)
+    items = items.select(F.col(item_id_col).alias("item"), _without_case(F.col(item_text_col)).alias("text"))
+    sketches = item_sketches(items, percent)
     known = spark.sparkContext.broadcast(pack(build_bitmap(
         sketches.select(F.explode("shingles").alias("shingle")), F.col("shingle"))))
     texts = docs.select(F.col(id_col).alias("id"), _without_case(F.col(text_col)).alias("text"),
                         F.sha2(F.col(text_col), 256).alias("text_key"))
-    found = _item_shingles_in(texts, known)
+    found = _item_shingles_in(texts, known, _short_lengths(items))
     hits = found.select("id", "text_key", "found", F.explode("found").alias("value"))
     met = hits.join(sketches.select("item", "shingles", F.explode("sketch").alias("value")), "value")
     shared = F.size(F.array_intersect("found", "shingles"))

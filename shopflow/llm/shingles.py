@@ -8,7 +8,7 @@ word of a block costs the same few vector operations, however long it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -124,34 +124,33 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         i = j
 
 
-def _sequence_hash(words: np.ndarray) -> np.ndarray:
-    """Fingerprint of one whole sequence of fewer than SHINGLE_WORDS words."""
-    value = len(words)
-    for w in words.tolist():
-        value = (value * _BASE + w) % (1 << 64)
-    return mix(np.array([value], np.uint64))
+def _run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """Fingerprints of all runs of ``n`` words, by their first word."""
+    count = max(0, len(words) - n + 1)
+    runs = np.full(count, np.uint64(n))
+    for k in range(n):
+        runs = runs * np.uint64(_BASE) + words[k:k + count]
+    return mix(runs)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, shorter: Iterable[int] = ()) -> Iterator[np.ndarray]:
     """Per text, the sorted distinct fingerprints of its runs of five words.
 
     A text with one to four words has one shingle, the whole sequence; a text without words has
-    none.
+    none.  Runs of each length in ``shorter`` are added; they equal the shingles of texts so short.
     """
+    shorter = list(shorter)
     for words, bounds in word_hashes(texts):
-        n = max(0, len(words) - SHINGLE_WORDS + 1)
-        runs = np.full(n, np.uint64(SHINGLE_WORDS))
-        for k in range(SHINGLE_WORDS):
-            runs = runs * np.uint64(_BASE) + words[k:k + n]
-        runs = mix(runs)
+        runs = {n: _run_hashes(words, n) for n in (SHINGLE_WORDS, *shorter)}
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            if b - a >= SHINGLE_WORDS:
-                own = np.sort(runs[a:b - SHINGLE_WORDS + 1])
-                fresh = np.empty(len(own), bool)
-                fresh[0] = True
-                np.not_equal(own[1:], own[:-1], out=fresh[1:])
-                yield own[fresh]
-            elif b > a:
-                yield _sequence_hash(words[a:b])
-            else:
+            if b == a:
                 yield words[:0]
+                continue
+            own = runs[SHINGLE_WORDS][a:b - SHINGLE_WORDS + 1] if b - a >= SHINGLE_WORDS else _run_hashes(words[a:b], b - a)
+            if shorter:
+                own = np.concatenate([own, *[runs[n][a:max(a, b - n + 1)] for n in shorter]])
+            own = np.sort(own)
+            fresh = np.empty(len(own), bool)
+            fresh[0] = True
+            np.not_equal(own[1:], own[:-1], out=fresh[1:])
+            yield own[fresh]

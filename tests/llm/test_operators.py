@@ -118,6 +118,16 @@ def test_contained_items_are_found_in_capitals_of_any_script(spark):
     assert sorted(r.doc_id for r in got.collect()) == [1, 2]
 
 
+def test_items_of_few_words_are_found_inside_longer_texts(spark):
+    texts = ["a b c d e f g", "x b  C y", "b c", "c b a", "c", "d e f g", "", "f g a b c d"]
+    items = ["b c", "c", "d e f g", "f g a", " "]
+    expected = {(i, j) for i, t in enumerate(texts) for j, item in enumerate(items)
+                if item.strip() and f" {item} " in f" {' '.join(t.lower().split())} "}
+    got = decontamination.contained_items(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"),
+                                          spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == expected and len(got) == len(expected)
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_exact_groups_with_and_without_collisions(spark, docs, rows, keep):
     from pyspark.sql import functions as F
