@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The hosts of one site are dealt to so many parts at most.
+PARTS = 256
 _RULES = "array<struct<length int, action string, rule string, path string>>"
 
 
@@ -36,11 +38,15 @@ def _key(host: Column) -> Column:
 
 
 def _sweep(frames):
-    """Hand every host the rules that are open at its key; rows come sorted by site and key."""
+    """Hand every host the rules that are open at its key; rows come sorted by site, part and key."""
     open_rules: list[tuple[str, dict]] = []
+    current = None
     for frame in frames:
         hosts, rules = [], []
-        for key, host, rule in zip(frame["key"], frame["host"], frame["rule"], strict=True):
+        for site, part, key, host, rule in zip(*[frame[c] for c in ("site", "part", "key", "host", "rule")], strict=True):
+            if (site, part) != current:
+                current = site, part
+                open_rules.clear()
             while open_rules and not key.startswith(open_rules[-1][0]):
                 open_rules.pop()
             if host is None:
@@ -62,21 +68,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     """
     host, path = url_parts(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    # The site is the key's first two labels. All rules of a site are in its partition; the few that
-    # name a whole top-level domain are repeated for each site below it.
+    # The site is the key's first two labels. Its hosts are dealt to parts by their hash, so that a site
+    # with many hosts is shared by many tasks. Every part gets all rules of its site, and those that name
+    # its whole top-level domain.
     site = F.substring_index("key", ".", 2)
-    hosts = urls.where("host <> ''").select("host").distinct().withColumn("key", _key(F.col("host"))).withColumn("site", site)
+    hosts = (urls.where("host <> ''").select("host").distinct().withColumn("key", _key(F.col("host"))).withColumn("site", site)
+             .withColumn("part", F.pmod(F.hash("host"), F.lit(PARTS))))
     rule_host = _lower_ascii(F.substring_index("rule", "/", 1))
     keyed = (rules.where("rule is not null").select(
         _key(rule_host).alias("key"),
         F.struct(F.length("rule").alias("length"), "action", "rule",
                  F.expr("substring(rule, length(substring_index(rule, '/', 1)) + 1)").alias("path")).alias("rule")).distinct())
     whole = F.size(F.split("key", r"\.")) <= 2
-    sites = hosts.select("site", F.concat(F.substring_index("site", ".", 1), F.lit(".")).alias("key")).distinct()
-    events = (hosts.select("site", "key", "host", F.lit(None).cast(keyed.schema["rule"].dataType).alias("rule"))
-              .unionByName(keyed.where(~whole).select(site.alias("site"), "key", F.lit(None).cast("string").alias("host"), "rule"))
-              .unionByName(keyed.where(whole).join(sites, "key").select("site", "key", F.lit(None).cast("string").alias("host"), "rule")))
-    fitting = (events.repartition("site").sortWithinPartitions("site", "key", F.col("host").asc_nulls_first())
+    parts = hosts.select("site", "part").distinct()
+    domains = parts.withColumn("key", F.concat(F.substring_index("site", ".", 1), F.lit(".")))
+    spread = (keyed.where(~whole).withColumn("site", site).join(parts, "site").select("site", "part", "key", "rule")
+              .unionByName(keyed.where(whole).join(domains, "key").select("site", "part", "key", "rule")))
+    events = (hosts.select("site", "part", "key", "host", F.lit(None).cast(keyed.schema["rule"].dataType).alias("rule"))
+              .unionByName(spread.withColumn("host", F.lit(None).cast("string"))))
+    fitting = (events.repartition("site", "part").sortWithinPartitions("site", "part", "key", F.col("host").asc_nulls_first())
                .mapInPandas(_sweep, f"host string, rules {_RULES}"))
     best = F.array_max(F.filter("rules", lambda r: F.col("path").startswith(r["path"])))
     return (urls.join(fitting, "host", "left").withColumn("best", best)

@@ -181,6 +181,28 @@ def test_url_rules_take_the_longest_fitting_one(spark):
     assert {r.page_id: (r.rule, r.verdict) for r in got} == dict(enumerate(urls.values()))
 
 
+def test_hosts_of_one_site_are_swept_in_many_parts(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    sweep = url_filter._sweep
+
+    def sweep_and_tell_task(frames):
+        from pyspark import TaskContext
+        for frame in sweep(frames):
+            yield frame.assign(rules=[[{**r, "action": str(TaskContext.get().partitionId())} for r in rules] for rules in frame["rules"]])
+
+    rules = spark.createDataFrame([("block", "net/"), ("allow", "example.net/en/"), ("block", "h7.example.net/en/")], "action string, rule string")
+    pages = spark.range(2000).select(F.col("id").alias("page_id"), F.format_string("http://h%d.example.net/%s", F.col("id"), F.when(
+        F.col("id") % 2 == 1, "en/").otherwise("de/")).alias("url"))
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
+    assert got == {i: ("h7.example.net/en/", "block") if i == 7 else ("example.net/en/", "allow") if i % 2 else ("net/", "block") for i in range(2000)}
+    monkeypatch.setattr(url_filter, "_sweep", sweep_and_tell_task)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert url_filter.judge_urls(pages, rules).select("verdict").distinct().count() > 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_minimum_cut_equals_all_labellings():
     rng = random.Random(3)
     for _ in range(300):
