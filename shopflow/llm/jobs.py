@@ -1,7 +1,7 @@
 """Corpus jobs: each applies one operator to a whole table of a corpus folder.
 
 Tables are Parquet files in the folder ``root``: documents (doc_id, text), labels (doc_id, quality,
-toxic), benchmark (item_id, text) and pages (page_id, url, html).
+toxic), benchmark (item_id, text), pages (page_id, url, html) and embeddings (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import (bpe, decontamination, exact_dedup, html_text, jaccard_join, pseudonyms, quality, toxicity, url_filter,
-                          warc)
-from shopflow.session import new_work_dir
+from shopflow.llm import (bpe, decontamination, exact_dedup, html_text, jaccard_join, manifest, mixing, pseudonyms, quality, toxicity,
+                          url_filter, vector_codes, warc)
+from shopflow.session import ensure_checkpoint_dir, new_work_dir
 from shopflow.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -94,3 +94,31 @@ def pseudonymous_documents(spark: SparkSession, root: str, key: str = "documents
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Connected groups of documents whose five-word shingles have a Jaccard similarity of 0.8."""
     return jaccard_join.jaccard_groups(read_table(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix takes from every document when the sources weigh one, two and three in turn."""
+    ensure_checkpoint_dir(spark)
+    mixed = mixing.mix_by_weight(read_table(spark, root, "documents"), F.col("source_at") % 3 + 1)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with the error of each and of all that share its label."""
+    ensure_checkpoint_dir(spark)
+    coded, books = vector_codes.vector_codes(read_table(spark, root, "embeddings"), keep="label")
+    by_label = coded.groupBy(F.col("label").alias("its_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("its_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on a copy in which half of them lost their line breaks."""
+    def leaf(text: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proofs = manifest.dataset_manifest(read_table(spark, root, "documents"), leaf(F.col("text")), keep={"found": leaf(tampered)})
+    return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                          manifest.fold(F.col("found"), F.col("proof")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
