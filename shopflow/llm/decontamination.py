@@ -5,7 +5,9 @@ the document, whatever else the document holds.  Items are divided by the size o
 sets into partitions that double in size.  The sketch of an item is the set of its least hash
 values; in a partition whose largest item has ``u`` shingles it holds ``u - ceil(percent u / 100) +
 1`` of them, so that a document containing the item holds at least one sketch value: the search
-misses nothing.  Each (document, item) pair found is verified by exact shingle containment.
+misses nothing.  Each (document, item) pair found is verified by exact shingle containment: Spark counts
+the shingles that both have, one row per shingle, so that a document holding thousands of items costs no
+more than as many documents holding one.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.bitmap import build_bitmap, may_hold, pack, unpack
 from shopflow.llm.shingles import SHINGLE_WORDS, shingle_sets
+from shopflow.llm.stored import stored
 
 PERCENT = 80
 
@@ -95,11 +98,15 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
         sketches.select(F.explode("shingles").alias("shingle")), F.col("shingle"))))
     texts = docs.select(F.col(id_col).alias("id"), _without_case(F.col(text_col)).alias("text"),
                         F.sha2(F.col(text_col), 256).alias("text_key"))
-    found = _item_shingles_in(texts, known, _short_lengths(items))
-    hits = found.select("id", "text_key", "found", F.explode("found").alias("value"))
-    met = hits.join(sketches.select("item", "shingles", F.explode("sketch").alias("value")), "value")
-    shared = F.size(F.array_intersect("found", "shingles"))
-    return (met.select("id", "item", "text_key", F.size("shingles").alias("item_shingles"), shared.alias("shared"))
-            .where(F.col("shared") * 100 >= F.col("item_shingles") * percent).distinct()
+    found = stored(_item_shingles_in(texts, known, _short_lengths(items)), "item-shingles")
+    hits = found.select("id", "text_key", F.explode("found").alias("value"))
+    pairs = hits.join(sketches.select("item", F.explode("sketch").alias("value")), "value").select("id", "text_key", "item").distinct()
+    wanted = (pairs.join(sketches.select(F.col("item").alias("its_item"), "shingles"), F.col("item").eqNullSafe(F.col("its_item")))
+              .select("id", "text_key", "item", F.xxhash64("shingles").alias("version"), F.size("shingles").alias("item_shingles"),
+                      F.explode("shingles").alias("value")))
+    both = (wanted.alias("w").join(hits.distinct().alias("h"), (F.col("w.value") == F.col("h.value")) & (F.col("w.text_key") == F.col("h.text_key"))
+                                   & F.col("w.id").eqNullSafe(F.col("h.id"))))
+    shared = both.groupBy("w.id", "w.text_key", "item", "version", "item_shingles").agg(F.count(F.lit(1)).alias("shared"))
+    return (shared.where(F.col("shared") * 100 >= F.col("item_shingles") * percent)
             .select(F.col("id").alias(id_col), F.col("item").alias(item_id_col), "item_shingles", "shared",
-                    (F.col("shared") / F.col("item_shingles")).alias("containment"), "text_key"))
+                    (F.col("shared") / F.col("item_shingles")).alias("containment"), "text_key").distinct())

@@ -111,6 +111,13 @@ def test_contained_items_equal_brute_force(spark, docs, rows):
     assert decontamination.contained_items(docs, table.limit(0)).count() == 0
 
 
+def test_one_document_may_hold_very_many_items(spark):
+    items = [(i, " ".join(f"q{i}w{j}" for j in range(60))) for i in range(3000)]
+    docs = spark.createDataFrame([(1, " and ".join(t for _, t in items)), (2, items[7][1]), (3, "none of them")], "doc_id int, text string")
+    got = decontamination.contained_items(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.shared) for r in got) == [(1, i, 56) for i in range(3000)] + [(2, 7, 56)]
+
+
 def test_contained_items_are_found_in_capitals_of_any_script(spark):
     item = "die größte straße führt über den fluß nach ΟΔΟΣ é è"
     texts = spark.createDataFrame([(1, f"x {item.upper()} y"), (2, f"x {item.lower()} y"), (3, "x y")], "doc_id int, text string")
