@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import bpe, decontamination, exact_dedup, jaccard_join, toxicity
 from shopflow.llm.jobs import TOKENIZER, in_fold
+from shopflow.llm.mixing import n_words
 from shopflow.llm.rows import keep_once, text_key
+from shopflow.llm.shingles import SHINGLE_WORDS
 from shopflow.session import new_work_dir
 from shopflow.sources.tables import read_table
 
@@ -42,8 +44,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontamination.contained_items(docs, read_table(spark, root, "benchmark")).select("text_key").distinct()
+    """Drop documents that contain a benchmark item of at least one shingle.
+
+    Shorter items are everyday phrases, which would empty the corpus; `contained_items` reports them too.
+    """
+    items = read_table(spark, root, "benchmark").where(n_words(F.col("text")) >= SHINGLE_WORDS)
+    leaks = decontamination.contained_items(docs, items).select("text_key").distinct()
     rows = docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("text_key"))
     return rows.join(leaks, "text_key", "left_anti").select("row.*")
 
