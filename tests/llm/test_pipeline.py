@@ -15,7 +15,7 @@ def test_stages_keep_columns_and_take_effect(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, text_key string")
     docs.write.parquet(f"{root}/documents.parquet")
     spark.createDataFrame([(i, int(TOXIC in (t or ""))) for i, t in enumerate(texts)], "doc_id long, toxic int").write.parquet(f"{root}/labels.parquet")
-    spark.createDataFrame([(1, leak.split(" and ")[1])], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    spark.createDataFrame([(1, leak.split(" and ")[1]), (2, "speaks of")], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
     kept = []
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
         assert stage(spark, docs.limit(0), root).count() == 0
