@@ -14,6 +14,8 @@ from shopflow.functions.days import utc_day
 from shopflow.functions.text import collapse_whitespace, digits_to_int, strip_unicode
 
 SESSION_GAP_SECONDS = 1800
+# Event fields that visits are computed from.
+VISIT_FIELDS = ["device_id", "order_id", "time_stamp"]
 
 
 def event_time_col() -> Column:
@@ -21,6 +23,10 @@ def event_time_col() -> Column:
     return F.coalesce(F.timestamp_seconds(F.col("time_stamp")), F.col("timestamp"))
 
 
+def time_bucket(micros: Column, gap_seconds: int = SESSION_GAP_SECONDS) -> Column:
+    return F.floor(micros / F.lit(gap_seconds * 1_000_000))
+
+
 def counts_by_day_and_type(clean: DataFrame) -> DataFrame:
     """Events and distinct devices per UTC day of event time and collection (null is a group)."""
     return (clean.select(utc_day(event_time_col()).alias("day"), "collection", "device_id")
@@ -38,8 +44,13 @@ def late_events(events: DataFrame, allowed_lag_seconds: int = 3600) -> DataFrame
             .where(F.col("_lag") > F.lit(allowed_lag_seconds * 1_000_000)).drop("_lag"))
 
 
-def sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Split each device's events into visits separated by more than ``gap_seconds`` of silence.
+def visit_buckets(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, entry: Column | None = None) -> DataFrame:
+    """The visits of each device, one row per device and time bucket in which it was active.
+
+    A new visit begins after more than ``gap_seconds`` of silence. Returns (device_id, bucket,
+    session_index, first_t, last_t, events, orders), times in epoch microseconds. All events of a
+    bucket belong to its visit. With ``entry``, an expression of the events, its value in the first
+    event of the visit (by event time, partition and offset) is added to every row as ``entry``.
 
     Events are first summarised per device and time bucket of width ``gap_seconds``: inside a
     bucket no two events are more than the gap apart, so only the first event of a bucket can
@@ -49,23 +60,29 @@ def sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     traffic still costs a bounded amount of work per task. The result is exact.
     """
     gap_us = gap_seconds * 1_000_000
-    t = F.unix_micros(event_time_col())
-    # Events without a device are dropped after summarising, on the few summary rows: a filter
-    # before it would be pushed below the JSON parse and parse every payload twice.
-    per_bucket = (clean.select("device_id", t.alias("t"), F.col("order_id").isNotNull().alias("is_order"))
-                  .withColumn("bucket", F.floor(F.col("t") / F.lit(gap_us)))
-                  .groupBy("device_id", "bucket")
-                  .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"),
-                       F.count(F.lit(1)).alias("events"),
-                       F.count(F.when(F.col("is_order"), 1)).alias("orders"))
-                  .where(F.col("device_id").isNotNull()))
+    rows = clean.where(F.col("device_id").isNotNull()).select(
+        "device_id", F.unix_micros(event_time_col()).alias("t"), F.col("order_id").isNotNull().alias("is_order"),
+        *([] if entry is None else ["partition", "offset", entry.alias("entry")]))
+    summary = [F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("events"),
+               F.count(F.when(F.col("is_order"), 1)).alias("orders")]
+    if entry is not None:
+        summary.append(F.min_by(F.struct("entry"), F.struct("t", "partition", "offset")).alias("entry"))
+    per_bucket = rows.withColumn("bucket", time_bucket(F.col("t"), gap_seconds)).groupBy("device_id", "bucket").agg(*summary)
     by_time = Window.partitionBy("device_id").orderBy("bucket")
     starts = (per_bucket
               .withColumn("prev_last", F.lag("last_t").over(by_time))
               .withColumn("opens", (F.col("prev_last").isNull()
                                     | (F.col("first_t") - F.col("prev_last") > F.lit(gap_us))).cast("int"))
               .withColumn("session_index", F.sum("opens").over(by_time.rowsBetween(Window.unboundedPreceding, 0))))
-    return (starts.groupBy("device_id", "session_index")
+    if entry is not None:
+        opening = F.last(F.when(F.col("opens") == 1, F.col("entry")), ignorenulls=True)
+        starts = starts.withColumn("entry", opening.over(by_time.rowsBetween(Window.unboundedPreceding, 0))["entry"])
+    return starts.drop("prev_last", "opens")
+
+
+def sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each device's visits, separated by more than ``gap_seconds`` of silence (see `visit_buckets`)."""
+    return (visit_buckets(clean, gap_seconds).groupBy("device_id", "session_index")
             .agg(F.timestamp_micros(F.min("first_t")).alias("start"),
                  F.timestamp_micros(F.max("last_t")).alias("end"),
                  F.sum("events").alias("events"), F.sum("orders").alias("orders"))

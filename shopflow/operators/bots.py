@@ -20,6 +20,9 @@ from shopflow.operators.behaviour import event_time_col
 FEATURES = ["log_events", "events_per_active_half_hour", "view_share", "listing_share", "cart_share",
             "no_referrer_share", "night_share", "distinct_product_share", "distinct_ip_count"]
 
+# Event fields that the features are computed from.
+EVENT_FIELDS = ["device_id", "user_agent", "time_stamp", "ip", "product_id", "collection", "cart_products", "referrer_url"]
+
 
 def device_features(events: DataFrame, rules: list[A.Rule]) -> DataFrame:
     """Behaviour features and the declared-bot label, one row per device."""

@@ -7,6 +7,8 @@ row of nulls instead of failing the job. ``quarantine`` reports those cases sepa
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from shopflow import schemas
@@ -16,16 +18,19 @@ MESSAGE_COORDINATES = ["partition", "offset", "timestamp"]
 _CORRUPT = "_corrupt_record"
 
 
-def parse_events(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Decode each message payload and promote the 31 event fields to columns.
+def parse_events(messages: DataFrame, keep: list[str] | None = None, fields: Iterable[str] | None = None) -> DataFrame:
+    """Decode each message payload and promote the event fields to columns.
 
     One row per message, nothing dropped. ``keep`` lists message columns carried along (by default
-    the Kafka partition, offset and arrival timestamp, which identify and order messages). No
-    parser options are set, so Catalyst can prune unused JSON fields.
+    the Kafka partition, offset and arrival timestamp, which identify and order messages).
+    ``fields`` names the event fields to read, by default all 31; the parser skips the others.
+
+    The parsed event is generated as a row instead of projected: Spark would push a filter on a
+    projected field below the parse and so parse every payload twice.
     """
     keep = list(MESSAGE_COORDINATES if keep is None else keep)
-    parsed = F.from_json(F.col("value").cast("string"), schemas.EVENT).alias("e")
-    return messages.select(*keep, parsed).select(*keep, "e.*")
+    schema = schemas.EVENT if fields is None else T.StructType([f for f in schemas.EVENT.fields if f.name in set(fields)])
+    return messages.select(*keep, F.inline(F.array(F.from_json(F.col("value").cast("string"), schema))))
 
 
 def _is_json_object(value: Column) -> Column:
@@ -139,10 +144,13 @@ def clean_events(events: DataFrame) -> DataFrame:
 
     Text '' becomes null, empty lists become null, options and cart items are cleaned from the
     inside out. Numbers and booleans, including 0 and false, are kept. Cleaning is idempotent.
+    Events may hold only some of the event fields.
     """
     cols = []
     for field in schemas.EVENT.fields:
         name = field.name
+        if name not in events.columns:
+            continue
         if name == "cart_products":
             cols.append(clean_cart(F.col(name)).alias(name))
         elif name == "option":

@@ -17,6 +17,9 @@ from shopflow.functions.text import digits_to_bigint, strip_unicode
 MONEY = "decimal(18,2)"
 ORDER_FIELDS = ["partition", "offset", "timestamp", "time_stamp", "user_id_db", "device_id", "store_id",
                 "currency", "is_paypal", "cart_products", "ip", "user_agent"]
+# Event fields that order lines are read from; the second list adds those of detailed lines.
+LINE_FIELDS = ["order_id", "time_stamp", "user_id_db", "device_id", "store_id", "currency", "is_paypal", "cart_products"]
+DETAILED_LINE_FIELDS = [*LINE_FIELDS, "ip", "user_agent"]
 
 
 def _currency(col: Column) -> Column:
@@ -34,16 +37,16 @@ def first_copy_of_orders(clean: DataFrame) -> DataFrame:
             .select("order_id", "m.*"))
 
 
-def order_lines(clean: DataFrame, detailed: bool = False) -> DataFrame:
+def order_lines(clean: DataFrame, detailed: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Typed order lines: one per item of each order's cleaned cart.
 
     ``detailed`` keeps the item's price text, its option list and the ordering event's address
-    and agent, which the enrichment and reporting jobs need.
+    and agent, which the enrichment and reporting jobs need. ``keep`` names further event fields to keep.
     """
-    return lines_of_orders(first_copy_of_orders(clean), detailed)
+    return lines_of_orders(first_copy_of_orders(clean), detailed, keep)
 
 
-def lines_of_orders(orders: DataFrame, detailed: bool = False) -> DataFrame:
+def lines_of_orders(orders: DataFrame, detailed: bool = False, keep: list[str] | None = None) -> DataFrame:
     """The lines of orders that are already reduced to one message each."""
     event_time = F.coalesce(F.timestamp_seconds(F.col("time_stamp")), F.col("timestamp"))
     price = parse_price(F.col("item.price"))
@@ -62,14 +65,14 @@ def lines_of_orders(orders: DataFrame, detailed: bool = False) -> DataFrame:
     if detailed:
         cols += [F.col("item.price").alias("price_text"), F.col("item.option").alias("options"),
                  "ip", "user_agent", "device_id"]
-    return exploded.select(*cols)
+    return exploded.select(*cols, *(keep or []))
 
 
 SILVER_COLUMNS = ["order_id", "pos", "partition", "offset", "event_time", "order_date", "customer",
                   "store_id", "product_id", "amount", "currency", "price", "revenue", "is_paypal"]
 
 
-def _money_sum(col: str) -> Column:
+def money_sum(col: str) -> Column:
     # A total beyond decimal(18,2) fails the job rather than going missing from a report.
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY)
 
@@ -78,7 +81,7 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     """Revenue, distinct orders and units per currency and day, plus an all-days row per currency
     (order_date null). A rollup computes both levels in one aggregation."""
     agg = (lines.rollup("currency", "order_date")
-           .agg(_money_sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"),
+           .agg(money_sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"),
                 F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("units"),
                 F.grouping("currency").alias("_gc")))
     return agg.where(F.col("_gc") == 0).drop("_gc")
@@ -87,7 +90,7 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 def sales_overview(lines: DataFrame) -> DataFrame:
     """Headline figures per currency."""
     agg = lines.groupBy("currency").agg(
-        _money_sum("revenue").alias("revenue"),
+        money_sum("revenue").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer").alias("customers"),
         F.count_distinct(F.when(F.col("is_paypal"), F.col("order_id"))).alias("paypal_orders"))
@@ -113,7 +116,7 @@ def new_customers(lines: DataFrame) -> DataFrame:
 def geo_revenue(located_lines: DataFrame) -> DataFrame:
     """Revenue and orders by country, region and city with subtotals (levels 3..0), per currency."""
     agg = (located_lines.rollup("currency", "country", "region", "city")
-           .agg(_money_sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"),
+           .agg(money_sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"),
                 F.grouping("currency").alias("_g0"), F.grouping("country").alias("_g1"),
                 F.grouping("region").alias("_g2"), F.grouping("city").alias("_g3")))
     level = (F.lit(3) - F.col("_g1") - F.col("_g2") - F.col("_g3")).cast("int")
@@ -129,7 +132,7 @@ def top_products(lines: DataFrame, names: DataFrame, n: int = 20) -> DataFrame:
     """
     per_product = (lines.where(F.col("product_id").isNotNull())
                    .groupBy("currency", "product_id")
-                   .agg(_money_sum("revenue").alias("revenue"),
+                   .agg(money_sum("revenue").alias("revenue"),
                         F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("units"),
                         F.count_distinct("order_date").alias("selling_days")))
     w = Window.partitionBy("currency").orderBy(F.desc("revenue"), F.asc("product_id"))
@@ -151,7 +154,7 @@ def option_preference(detailed_lines: DataFrame) -> DataFrame:
             .groupBy("currency", "option_label", "value_label")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("units"),
-                 _money_sum("revenue").alias("revenue")))
+                 money_sum("revenue").alias("revenue")))
 
 
 def price_report(detailed_lines: DataFrame) -> DataFrame:
@@ -169,7 +172,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
         F.first("store_id").alias("store_id"), F.first("is_paypal").alias("is_paypal"),
         F.min("currency").alias("currency"), F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("units"),
-        _money_sum("revenue").alias("revenue"),
+        money_sum("revenue").alias("revenue"),
         (F.count_distinct("currency") > 1).alias("mixed_currency"))
 
 

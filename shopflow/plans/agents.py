@@ -17,8 +17,9 @@ def rules(spark: SparkSession, root: str) -> list[A.Rule]:
     return A.load_rules(tables.agent_rules(spark, root))
 
 
-def classified(spark: SparkSession, root: str) -> DataFrame:
-    return A.classify(parsed(spark, root), rules(spark, root))
+def classified(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Messages with their agent attributes and the other named event fields."""
+    return A.classify(parsed(spark, root, "user_agent", *fields), rules(spark, root))
 
 
 def ua_enrich(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +37,7 @@ def user_agent_dim(spark: SparkSession, root: str) -> DataFrame:
 
     Agents are counted first (map-side combined), and only the distinct strings are classified.
     """
-    events = parsed(spark, root).where(F.col("user_agent").isNotNull() & (F.col("user_agent") != ""))
+    events = parsed(spark, root, "user_agent").where(F.col("user_agent").isNotNull() & (F.col("user_agent") != ""))
     distinct = events.groupBy("user_agent").agg(F.count(F.lit(1)).alias("events"))
     dim = A.agent_rows(A.classify(distinct, rules(spark, root)), keep=["events"])
     return dim.select("user_agent_id", "user_agent_raw", *AGENT_ATTRIBUTES, "events")
@@ -44,7 +45,7 @@ def user_agent_dim(spark: SparkSession, root: str) -> DataFrame:
 
 def bot_traffic_share(spark: SparkSession, root: str) -> DataFrame:
     """Per day: events, events from bot agents and their share."""
-    c = classified(spark, root)
+    c = classified(spark, root, "time_stamp")
     return (c.groupBy(utc_day(BH.event_time_col()).alias("day"))
             .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("is_bot"), 1)).alias("bot_events"))
             .withColumn("share", F.col("bot_events") / F.col("events")))
@@ -52,7 +53,7 @@ def bot_traffic_share(spark: SparkSession, root: str) -> DataFrame:
 
 def device_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Events and devices per device class, browser and operating system."""
-    c = classified(spark, root)
+    c = classified(spark, root, "device_id")
     return BH.traffic_by(c.withColumn("device_class", A.device_class(c)), "device_class", "browser_family", "os_family")
 
 

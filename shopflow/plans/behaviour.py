@@ -9,51 +9,55 @@ from shopflow.operators import bots
 from shopflow.plans import duck
 from shopflow.plans.agents import rules
 from shopflow.plans.events import cleaned, parsed
+from shopflow.session import ensure_checkpoint_dir
 
 
 def device_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Visits per device, split at more than 30 minutes of inactivity."""
-    return BH.sessions(cleaned(spark, root))
+    return BH.sessions(cleaned(spark, root, *BH.VISIT_FIELDS))
 
 
 def session_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Daily visit figures: count, mean length, bounce and conversion rates."""
-    return BH.session_metrics(BH.sessions(cleaned(spark, root)))
+    return BH.session_metrics(BH.sessions(cleaned(spark, root, *BH.VISIT_FIELDS)))
 
 
 def top_search_terms(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most frequent search terms."""
-    return BH.top_search_terms(cleaned(spark, root), 20)
+    return BH.top_search_terms(cleaned(spark, root, "key_search", "device_id"), 20)
 
 
 def recommendation_ctr(spark: SparkSession, root: str) -> DataFrame:
     """Recommendation click-through per slot position."""
-    return BH.recommendation_ctr(cleaned(spark, root))
+    return BH.recommendation_ctr(cleaned(
+        spark, root, "collection", "recommendation_product_position", "recommendation_clicked_position"))
 
 
 def store_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Visitors, buyers and conversion per shop."""
-    return BH.store_conversion(cleaned(spark, root))
+    return BH.store_conversion(cleaned(spark, root, "store_id", "device_id", "order_id"))
 
 
 def store_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily funnel per shop: visiting, viewing, cart-adding and ordering devices."""
-    return BH.store_funnel_daily(cleaned(spark, root))
+    return BH.store_funnel_daily(cleaned(spark, root, "time_stamp", "store_id", "device_id", "collection", "order_id"))
 
 
 def referrer_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Visits by referring host."""
-    return BH.referrer_breakdown(cleaned(spark, root))
+    return BH.referrer_breakdown(cleaned(spark, root, "referrer_url", "device_id", "order_id"))
 
 
 def customer_identity_graph(spark: SparkSession, root: str) -> DataFrame:
     """Devices grouped into customers through shared login ids and e-mail addresses."""
-    return BH.identity_groups(cleaned(spark, root))
+    ensure_checkpoint_dir(spark)
+    return BH.identity_groups(cleaned(spark, root, "device_id", "user_id_db", "email_address"))
 
 
 def bot_device_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Devices scored by a model of crawler behaviour learnt from agents that declare a bot."""
-    return bots.score_devices(bots.device_features(parsed(spark, root), rules(spark, root)).checkpoint())
+    ensure_checkpoint_dir(spark)
+    return bots.score_devices(bots.device_features(parsed(spark, root, *bots.EVENT_FIELDS), rules(spark, root)).checkpoint())
 
 
 # DuckDB statements of the results above, over the tables registered as views.

@@ -14,12 +14,18 @@ from shopflow.session import new_work_dir
 from shopflow.sources import tables
 
 
-def parsed(spark: SparkSession, root: str) -> DataFrame:
-    return E.parse_events(tables.messages(spark, root))
+def parsed(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Parsed events with the named event fields, by default all."""
+    return E.parse_events(tables.messages(spark, root), fields=fields or None)
 
 
-def cleaned(spark: SparkSession, root: str) -> DataFrame:
-    return E.clean_events(parsed(spark, root))
+def cleaned(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Cleaned events with the named event fields, by default all."""
+    return E.clean_events(parsed(spark, root, *fields))
+
+
+def mentions(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
+    return M.product_mentions(cleaned(spark, root, "cart_products", "product_id", "current_url"), keep=keep)
 
 
 def parse_events(spark: SparkSession, root: str) -> DataFrame:
@@ -34,12 +40,12 @@ def clean_events(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_options(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned page option list of every message."""
-    return parsed(spark, root).select("partition", "offset", E.clean_page_options(F.col("option")).alias("option"))
+    return parsed(spark, root, "option").select("partition", "offset", E.clean_page_options(F.col("option")).alias("option"))
 
 
 def clean_cart(spark: SparkSession, root: str) -> DataFrame:
     """The cart of every message, cleaned from the inside out."""
-    return parsed(spark, root).select("partition", "offset", E.clean_cart(F.col("cart_products")).alias("cart_products"))
+    return parsed(spark, root, "cart_products").select("partition", "offset", E.clean_cart(F.col("cart_products")).alias("cart_products"))
 
 
 def corrupt_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -66,32 +72,32 @@ def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:
     """Messages that arrived more than one hour after their event time."""
-    return BH.late_events(parsed(spark, root), 3600)
+    return BH.late_events(parsed(spark, root, "time_stamp"), 3600)
 
 
 def event_counts_daily(spark: SparkSession, root: str) -> DataFrame:
     """Events and distinct devices per day and event type."""
-    return BH.counts_by_day_and_type(cleaned(spark, root))
+    return BH.counts_by_day_and_type(cleaned(spark, root, "time_stamp", "collection", "device_id"))
 
 
 def product_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Every product mention of cleaned events with its page URL."""
-    return M.product_mentions(cleaned(spark, root), keep=["partition", "offset"])
+    return mentions(spark, root, keep=["partition", "offset"])
 
 
 def product_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows from mentions: one per product with the URL of its latest mention."""
-    return M.discover_products(M.product_mentions(cleaned(spark, root)))
+    return M.discover_products(mentions(spark, root))
 
 
 def skipped_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Mentions with readable and unreadable product ids."""
-    return M.mention_counts(M.product_mentions(cleaned(spark, root)))
+    return M.mention_counts(mentions(spark, root))
 
 
 def product_url_history(spark: SparkSession, root: str) -> DataFrame:
     """First and last mention time and count per product and URL."""
-    return M.url_history(M.product_mentions(cleaned(spark, root)))
+    return M.url_history(mentions(spark, root))
 
 
 # DuckDB statements of the results above, over the tables registered as views.

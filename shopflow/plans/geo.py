@@ -84,19 +84,19 @@ def locate_events(clean: DataFrame, ranges: DataFrame, keep: list[str]) -> DataF
 
 def event_locations(spark: SparkSession, root: str) -> DataFrame:
     """The location of every event's address."""
-    return locate_events(cleaned(spark, root), tables.ip_ranges(spark, root),
+    return locate_events(cleaned(spark, root, "ip"), tables.ip_ranges(spark, root),
                          ["partition", "offset"]).select("partition", "offset", *LOCATION_COLUMNS)
 
 
 def country_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Events and distinct devices per country of the event address."""
-    located = locate_events(cleaned(spark, root), tables.ip_ranges(spark, root), ["device_id"])
+    located = locate_events(cleaned(spark, root, "ip", "device_id"), tables.ip_ranges(spark, root), ["device_id"])
     return BH.traffic_by(located, "country")
 
 
 def approx_distinct_devices(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct devices per day and country (HyperLogLog++, 1% relative error)."""
-    located = locate_events(cleaned(spark, root), tables.ip_ranges(spark, root),
+    located = locate_events(cleaned(spark, root, "ip", "device_id", "time_stamp"), tables.ip_ranges(spark, root),
                             ["device_id", BH.event_time_col().alias("event_time")])
     return (located.groupBy(utc_day("event_time").alias("day"), "country")
             .agg(F.approx_count_distinct("device_id", 0.01).alias("devices")))

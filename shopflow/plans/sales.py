@@ -15,7 +15,7 @@ from shopflow.sources import tables
 
 
 def lines(spark: SparkSession, root: str, detailed: bool = False) -> DataFrame:
-    return S.order_lines(cleaned(spark, root), detailed=detailed)
+    return S.order_lines(cleaned(spark, root, *(S.DETAILED_LINE_FIELDS if detailed else S.LINE_FIELDS)), detailed=detailed)
 
 
 def silver_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -80,8 +80,7 @@ def gold_device_revenue(spark: SparkSession, root: str) -> DataFrame:
     c = A.classify(detailed, rules(spark, root))
     return (c.withColumn("device_class", A.device_class(c))
             .groupBy("currency", "device_class", "browser_family")
-            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).try_cast(S.MONEY).alias("revenue"),
-                 F.count_distinct("order_id").alias("orders")))
+            .agg(S.money_sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders")))
 
 
 def price_parse_report(spark: SparkSession, root: str) -> DataFrame:
@@ -98,13 +97,13 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def product_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Views, option picks, cart additions and ordered units per product."""
-    clean = cleaned(spark, root)
+    clean = cleaned(spark, root, *S.LINE_FIELDS, "product_id", "collection")
     return S.product_funnel(clean, S.order_lines(clean))
 
 
 def co_purchase_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products bought together in at least two orders."""
-    return S.co_purchase_pairs(cleaned(spark, root), 2)
+    return S.co_purchase_pairs(cleaned(spark, root, "order_id", "cart_products"), 2)
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +120,7 @@ def approx_top_viewed_products(spark: SparkSession, root: str, n: int = 20) -> D
     """
     from shopflow.functions.text import digits_to_bigint
     from pyspark.sql import Window
-    views = (cleaned(spark, root).where(F.col("collection") == "view_item")
+    views = (cleaned(spark, root, "collection", "product_id").where(F.col("collection") == "view_item")
              .select(digits_to_bigint(F.col("product_id")).alias("product_id"))
              .where(F.col("product_id").isNotNull())
              .groupBy("product_id").agg(F.count(F.lit(1)).alias("views")))
