@@ -147,8 +147,8 @@ def geolocate(addresses: DataFrame, ranges: DataFrame, ip_col: str = "ip", stric
     return located.drop("_number")
 
 
-def range_problems(ranges: DataFrame) -> DataFrame:
-    """Flag rows that break the disjoint, ordered layout.
+def flag_problems(ranges: DataFrame) -> DataFrame:
+    """Add ``problem`` to rows that break the disjoint, ordered layout.
 
     ``problem`` is the first of: 'reversed' (ip_from > ip_to), 'outside' (a bound outside
     0..2^32-1), 'same_start' (another row has the same start), 'overlap' (the interval shares an
@@ -165,4 +165,20 @@ def range_problems(ranges: DataFrame) -> DataFrame:
                .when((F.least("ip_from", "ip_to") < 0) | (F.greatest("ip_from", "ip_to") > MAX_IPV4), "outside")
                .when(F.col("rows_here") > 1, "same_start")
                .when(overlap, "overlap"))
-    return flagged.select("ip_from", "ip_to", "country_code", "city_name", problem.alias("problem"))
+    return flagged.select(*ranges.columns, problem.alias("problem"))
+
+
+def range_problems(ranges: DataFrame) -> DataFrame:
+    """Bounds, country and city of every row with its problem (see `flag_problems`)."""
+    return flag_problems(ranges).select("ip_from", "ip_to", "country_code", "city_name", "problem")
+
+
+def range_file_report(lines: DataFrame) -> DataFrame:
+    """Every line of a range file (see ``sources.files.read_ranges_csv``) with its problem, if any.
+
+    Readable lines are compared with each other only; 'unreadable' ones give nulls and their text.
+    """
+    sound = flag_problems(lines.where(F.col("line").isNull()))
+    unreadable = lines.where(F.col("line").isNotNull()).withColumn("problem", F.lit("unreadable"))
+    columns = ["ip_from", "ip_to", *ATTRIBUTES, "problem", "line"]
+    return sound.select(columns).union(unreadable.select(columns))

@@ -44,9 +44,13 @@ def clip_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
     return G.clip_ranges(tables.ip_ranges(spark, root))
 
 
+def locate_addresses(lines: DataFrame, ranges: DataFrame, strict: bool = False) -> DataFrame:
+    """The place of every address in an address list, one address per line."""
+    return G.geolocate(address_list(lines), ranges, "ip", strict).select("ip", *LOCATION_COLUMNS)
+
+
 def _locate_list(spark: SparkSession, root: str, strict: bool) -> DataFrame:
-    located = G.geolocate(address_list(tables.ip_lines(spark, root)), tables.ip_ranges(spark, root), "ip", strict)
-    return located.select("ip", *LOCATION_COLUMNS)
+    return locate_addresses(tables.ip_lines(spark, root), tables.ip_ranges(spark, root), strict)
 
 
 def geolocate(spark: SparkSession, root: str) -> DataFrame:

@@ -50,22 +50,29 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return committed(spark, root, VERSION)
 
 
-def write_version(df: DataFrame, root: str) -> str:
+def write_version(df: DataFrame, root: str, first: int = 1) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its folder.
 
+    The first version has the number ``first``.
+
     Spark cannot overwrite a table it is reading, so each version is a new folder.
     """
     done = versions(df.sparkSession, root)
-    path = _numbered(root, VERSION, done[-1] + 1 if done else 1)
+    path = _numbered(root, VERSION, done[-1] + 1 if done else first)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def read_version(spark: SparkSession, root: str, number: int) -> DataFrame:
+    """One version of a versioned table; earlier ones stay readable."""
+    return spark.read.parquet(_numbered(root, VERSION, number))
+
+
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
     done = versions(spark, root)
     if not done:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(_numbered(root, VERSION, done[-1]))
+    return read_version(spark, root, done[-1])
 
 
 def write_locations_csv(df: DataFrame, path: str) -> None:

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ["shop_messages", "product_catalog", "page_responses", "ip_ranges", "ip_lines", "agent_rules"]
+TABLES = ["shop_messages", "product_catalog", "page_responses", "ip_ranges", "ip_lines", "agent_rules",
+          "page_refetches"]
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,6 +33,11 @@ def page_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "page_responses")
 
 
+def page_refetches(spark: SparkSession, root: str) -> DataFrame:
+    """Page fetches repeated on later days."""
+    return read_table(spark, root, "page_refetches")
+
+
 def ip_ranges(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ip_ranges")
 

@@ -34,9 +34,13 @@ def test_merge_rules(spark):
 
 
 def _outcomes(root):
+    return _outcomes_of(brute.read(root, "page_responses"))
+
+
+def _outcomes_of(fetches):
     best = {}
     urls = set()
-    for r in brute.read(root, "page_responses"):
+    for r in fetches:
         urls.add(r["url"])
         if not (1 <= r["attempt"] <= 3) or r["status"] not in (200, 403, 404):
             continue
@@ -130,3 +134,66 @@ def test_outcome_of_a_tied_attempt_does_not_depend_on_row_order(spark):
     for order in (rows, rows[::-1]):
         df = spark.createDataFrame(order, "url string, attempt int, status int, fetched_at timestamp, html string").coalesce(1)
         assert page_outcomes(df).first().status == 200
+
+
+def _day(fetch):
+    return fetch["fetched_at"].date()
+
+
+def test_daily_versions_match_plain_python(spark, root):
+    from shopflow.session import new_work_dir
+    from shopflow.sources import sinks
+    fetches = brute.read(root, "page_responses")
+    now = [[r["product_id"], r["current_url"], r["is_crawl"], r["product_name"]] for r in brute.read(root, "product_catalog")]
+    expected = [(0, None, len(now), 0)]
+    states = [sorted(map(str, now))]
+    for day in sorted({_day(f) for f in fetches}):
+        names = {u: o[2] for u, o in _outcomes_of([f for f in fetches if _day(f) <= day and 1 <= f["attempt"] <= 3]).items()}
+        found = {}
+        for pid, url, crawled, _ in now:
+            if not crawled and url is not None and url in names:
+                found[pid] = max(found.get(pid, ""), names[url])
+        after = [[p, u, True, found[p]] if p in found else [p, u, c, n] for p, u, c, n in now]
+        if found:
+            expected.append((len(expected), day, len(now), sum(a != b for a, b in zip(now, after))))
+            states.append(sorted(map(str, after)))
+        now = after
+    store = new_work_dir(spark, "versions-test")
+    for _ in range(2):  # the second run finds nothing new and commits no version
+        catalog_jobs.refresh_daily(spark, tables.catalog(spark, root), tables.page_responses(spark, root), store)
+        assert [tuple(r) for r in catalog_jobs.version_history(spark, store).orderBy("version").collect()] == expected
+    for number, state in enumerate(states):
+        version = sinks.read_version(spark, store, number).select("product_id", "current_url", "is_crawl", "product_name")
+        assert sorted(str(list(r)) for r in version.collect()) == state
+    assert len(expected) > 1 and all(e[3] > 0 for e in expected[1:])
+
+
+def test_name_sources_match_plain_python(spark, root):
+    by_day = {}
+    for f in brute.read(root, "page_refetches"):
+        by_day.setdefault(_day(f), []).append(f)
+    versions = [(day, url, o[2]) for day, fetches in by_day.items() for url, o in _outcomes_of(fetches).items() if o[2]]
+    catalog = brute.read(root, "product_catalog")
+    expected = []
+    for pid, name in {(r["product_id"], r["product_name"]) for r in catalog if r["product_name"]}:
+        pages = {r["current_url"] for r in catalog if r["product_id"] == pid and r["current_url"] is not None}
+        own = sorted(v for v in versions if v[1] in pages)
+        same = [v for v in own if v[2] == name]
+        latest = min((v for v in own if v[0] == own[-1][0]), key=lambda v: v[1])[2] if own else None
+        expected.append((pid, name, same[0][1] if same else None, same[0][0] if same else None, same[-1][0] if same else None,
+                         latest, latest is not None and latest != name))
+    got = [tuple(r) for r in catalog_jobs.catalog_name_source(spark, root).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert any(g[6] for g in got) and any(g[2] for g in got)
+
+
+def test_page_versions_hold_until_the_next_one(spark):
+    # fetches made up for the test
+    import datetime as dt
+    page = '<h1 class="page-title"><span class="base">{}</span></h1>'
+    days = [dt.datetime(2026, 3, d, 12, tzinfo=dt.timezone.utc) for d in (1, 8, 20)]
+    fetches = [("u", 1, 200, days[0], page.format("A")), ("u", 1, 500, days[1], None), ("u", 2, 200, days[1], page.format("B")),
+               ("u", 1, 404, days[2], None), ("v", 1, 200, days[1], page.format("C"))]
+    got = {(r.url, r.fetched_on.day): (r.valid_until and r.valid_until.day, r.name)
+           for r in C.page_history(spark.createDataFrame(fetches, schemas.PAGE_RESPONSES)).collect()}
+    assert got == {("u", 1): (8, "A"), ("u", 8): (20, "B"), ("u", 20): (None, ""), ("v", 8): (None, "C")}

@@ -130,8 +130,8 @@ def test_file_readers(spark, tmp_path):
     from shopflow.sources.files import read_address_lines, read_ranges_csv
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     ranges = tables.ip_ranges(spark, root)
-    ranges.write.option("header", False).csv(str(tmp_path / "ranges"))
-    back = read_ranges_csv(spark, str(tmp_path / "ranges"))
+    ranges.write.option("header", False).option("escape", '"').csv(str(tmp_path / "ranges"))
+    back = read_ranges_csv(spark, str(tmp_path / "ranges")).where("line is null").drop("line")
     assert back.exceptAll(ranges).count() == 0 and ranges.exceptAll(back).count() == 0
     # address lines made up for the test, with padding and a blank line
     (tmp_path / "ips.txt").write_text(" 1.2.3.4\t\n\n10.0.0.1\r\n1.2.3.4\n", encoding="utf-8")
@@ -139,6 +139,24 @@ def test_file_readers(spark, tmp_path):
     assert sorted(ips) == ["1.2.3.4", "1.2.3.4", "10.0.0.1"]
 
 
+def test_range_lines_are_read_exactly_or_reported(spark, tmp_path):
+    from shopflow.operators.geo import range_file_report
+    from shopflow.sources.files import read_ranges_csv
+    # lines made up for the test
+    good = {'"1","2","NA","A, ""b"" \\","-","","1.5","-2"': (1, 2, "NA", 'A, "b" \\', "-", None, 1.5, -2.0),
+            "5,9,XX,é,,\u3000,-0,3.25": (5, 9, "XX", "é", None, "\u3000", 0.0, 3.25),
+            "-7,99999999999,a,b,c,d,1,1": (-7, 99999999999, "a", "b", "c", "d", 1.0, 1.0)}
+    bad = ["1,2,a,b,c,d,1", "1,2,a,b,c,d,1,1,", '1,2,a"b,b,c,d,1,1', '1,2,"a"b,b,c,d,1,1', '1,2,"a,b,c,d,1,1', "1.0,2,a,b,c,d,1,1", " 1,2,a,b,c,d,1,1",
+           "1,2,a,b,c,d,1.,1", "1,2,a,b,c,d,.5,1", "1,2,a,b,c,d,1e3,1", "99999999999999999999,2,a,b,c,d,1,1", "x" * 20_000, '"' + '""' * 3000 + '"']
+    ends = ["\n", "\r\n", "\r"]
+    text = "".join(line + ends[i % 3] for i, line in enumerate([*good, "", " \t\u3000", *bad]))
+    (tmp_path / "ranges.csv").write_bytes(text.encode("utf-8"))
+    got = [tuple(r) for r in range_file_report(read_ranges_csv(spark, str(tmp_path / "ranges.csv"))).collect()]
+    assert sorted(r[9] for r in got if r[8] == "unreadable") == sorted(bad)
+    assert sorted((r[:8] for r in got if r[9] is None), key=str) == sorted(good.values(), key=str)
+    assert {r[0]: r[8] for r in got if r[9] is None} == {1: "overlap", 5: "overlap", -7: "outside"}
+
+
 def test_kafka_options():
     from shopflow.sources.messages import kafka_options
     plain = kafka_options("b:9092", "shop_events", max_offsets_per_trigger=1000)
