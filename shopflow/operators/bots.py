@@ -107,8 +107,13 @@ def score_devices(features: DataFrame) -> DataFrame:
 
     The threshold is chosen on a fifth of the devices, with a model of the others. Crawlers of a kind
     that no agent declares are unknown to the model, so an unusual volume is reason enough as well.
-    ``features`` is read several times and should be checkpointed.
+    ``features`` is read several times and should be checkpointed. Without devices the result is empty;
+    with too few to hold any out, only an unusual volume flags a device.
     """
+    if features.isEmpty():
+        return features.select("device_id", "events", (F.col("declared_bot") == 1).alias("declared_bot"), *FEATURES,
+                               F.lit(0.0).alias("bot_score"), F.lit(False).alias("flagged"))
     held_out = F.pmod(F.xxhash64("device_id"), F.lit(5)) == 0
-    threshold = reliable_threshold(train(features.where(~held_out)), features.where(held_out))
+    others = features.where(~held_out)
+    threshold = 1.01 if others.isEmpty() else reliable_threshold(train(others), features.where(held_out))
     return score(train(features), features, threshold, usual_volume(features))

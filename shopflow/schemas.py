@@ -81,6 +81,10 @@ MESSAGES = T.StructType([
     T.StructField("timestampType", I),
 ])
 
+# Staged events: one row per message with its micro-batch.
+STAGED = T.StructType([T.StructField("partition", I), T.StructField("offset", L), T.StructField("timestamp", T.TimestampType()),
+                       *EVENT.fields, T.StructField("batch_id", I)])
+
 # Product catalog; also the work queue of name lookups.
 CATALOG = T.StructType([
     T.StructField("product_id", L),

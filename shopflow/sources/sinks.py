@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopflow import schemas
 from shopflow.sources import storage
@@ -34,11 +35,15 @@ def committed(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(n for n in numbers if storage.exists(spark, _numbered(root, prefix, n) + "/_SUCCESS"))
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """All batch folders under ``root`` with their ``batch_id``; None before the first batch."""
+def read_batches(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
+    """All batch folders under ``root`` with their ``batch_id``.
+
+    Before the first batch this is None, or a table without rows if the ``schema`` is declared.
+    """
     if not any(name.startswith(BATCH) for name in storage.names(spark, root)):
-        return None
-    return spark.read.option("basePath", root).parquet(os.path.join(root, BATCH + "*"))
+        return None if schema is None else spark.createDataFrame([], schema)
+    reader = spark.read.option("basePath", root)
+    return (reader if schema is None else reader.schema(schema)).parquet(os.path.join(root, BATCH + "*"))
 
 
 def _numbered(root: str, prefix: str, number: int) -> str:

@@ -12,8 +12,9 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from shopflow import schemas
 from shopflow.sources import sinks, storage
 
 EXPORT = "export_id="
@@ -42,18 +43,19 @@ def export_staging(spark: SparkSession, staging: str, dest: str, export_id: int
     export_id = int(time.time() * 1000) if export_id is None else int(export_id)
     if export_id in sinks.committed(spark, dest, EXPORT):
         raise ValueError(f"export {export_id} exists")
-    rows = sinks.read_batches(spark, staging).where(F.col("batch_id").isin(todo))
+    rows = sinks.read_batches(spark, staging, schemas.STAGED).where(F.col("batch_id").isin(todo))
     rows.write.mode("overwrite").partitionBy("batch_id").parquet(os.path.join(dest, f"{EXPORT}{export_id}"))
     return export_id, todo
 
 
 def read_exports(spark: SparkSession, dest: str) -> DataFrame:
-    """All exported events with their ``export_id`` and ``batch_id``."""
+    """All exported events with their ``export_id`` and ``batch_id``; a table with all columns also without exports."""
     folders = [os.path.join(dest, f"{EXPORT}{n}") for n in sinks.committed(spark, dest, EXPORT)]
-    return spark.read.option("basePath", dest).parquet(*folders)
+    schema = T.StructType([*schemas.STAGED.fields, T.StructField("export_id", T.LongType())])
+    return spark.read.schema(schema).option("basePath", dest).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_staging(spark: SparkSession, staging: str, dest: str) -> DataFrame:
-    """Staged events that no export holds yet; a table with all columns also when none are left."""
+    """Staged events that no export holds yet; a table with all columns also when none are left or none came yet."""
     done = sorted(exported_batches(spark, dest))
-    return sinks.read_batches(spark, staging).where(~F.col("batch_id").isin(done))
+    return sinks.read_batches(spark, staging, schemas.STAGED).where(~F.col("batch_id").isin(done))
