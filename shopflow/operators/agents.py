@@ -114,6 +114,17 @@ def agent_rows(classified: DataFrame, keep: list[str] | None = None) -> DataFram
                     F.col("user_agent").alias("user_agent_raw"), *AGENT_ATTRIBUTES))
 
 
+def agent_dimension(events: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One row per distinct agent string with its attributes and number of events.
+
+    Agents are counted first (map-side combined), and only the distinct strings are classified.
+    """
+    named = events.where(F.col("user_agent").isNotNull() & (F.col("user_agent") != ""))
+    counted = named.groupBy("user_agent").agg(F.count(F.lit(1)).alias("events"))
+    rows = agent_rows(classify(counted, rules), keep=["events"])
+    return rows.select(*[c for c in rows.columns if c != "events"], "events")
+
+
 def device_class(classified: DataFrame) -> Column:
     """'bot', 'tablet', 'mobile' or 'pc' by the first true flag in that order, else 'other'."""
     return (F.when(F.col("is_bot"), "bot").when(F.col("is_tablet"), "tablet")

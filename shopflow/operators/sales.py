@@ -68,6 +68,8 @@ def lines_of_orders(orders: DataFrame, detailed: bool = False, keep: list[str] |
     return exploded.select(*cols, *(keep or []))
 
 
+ENRICHED_COLUMNS = ["order_id", "pos", "product_id", "currency", "revenue", "product_name", "country", "region", "city",
+                    "device_class", "browser_family", "os_family"]
 SILVER_COLUMNS = ["order_id", "pos", "partition", "offset", "event_time", "order_date", "customer",
                   "store_id", "product_id", "amount", "currency", "price", "revenue", "is_paypal"]
 
@@ -144,6 +146,12 @@ def top_products(lines: DataFrame, names: DataFrame, n: int = 20) -> DataFrame:
                         (F.col("units") / F.col("selling_days")).alias("units_per_day"))
 
 
+def device_revenue(classified_lines: DataFrame) -> DataFrame:
+    """Revenue and orders by device class and browser, per currency."""
+    return classified_lines.groupBy("currency", "device_class", "browser_family").agg(
+        money_sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+
+
 def option_preference(detailed_lines: DataFrame) -> DataFrame:
     """Lines, units and revenue per chosen cart option (label and value, trimmed, lower-cased)."""
     opts = detailed_lines.select("currency", "amount", "revenue", F.explode("options").alias("o"))

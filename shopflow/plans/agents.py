@@ -33,14 +33,8 @@ def ua_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_agent_dim(spark: SparkSession, root: str) -> DataFrame:
-    """One row per distinct agent string with its attributes and number of events.
-
-    Agents are counted first (map-side combined), and only the distinct strings are classified.
-    """
-    events = parsed(spark, root, "user_agent").where(F.col("user_agent").isNotNull() & (F.col("user_agent") != ""))
-    distinct = events.groupBy("user_agent").agg(F.count(F.lit(1)).alias("events"))
-    dim = A.agent_rows(A.classify(distinct, rules(spark, root)), keep=["events"])
-    return dim.select("user_agent_id", "user_agent_raw", *AGENT_ATTRIBUTES, "events")
+    """One row per distinct agent string with its attributes and number of events."""
+    return A.agent_dimension(parsed(spark, root, "user_agent"), rules(spark, root))
 
 
 def bot_traffic_share(spark: SparkSession, root: str) -> DataFrame:

@@ -23,23 +23,20 @@ def silver_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines(spark, root).select(*S.SILVER_COLUMNS)
 
 
-def enriched_lines(spark: SparkSession, root: str) -> DataFrame:
-    detailed = lines(spark, root, detailed=True)
-    names = C.current_products(tables.catalog(spark, root)).select(
-        F.col("product_id").alias("_pid"), "product_name")
+def enrich(detailed: DataFrame, catalog: DataFrame, ranges: DataFrame, agent_rules: list[A.Rule]) -> DataFrame:
+    """Add product name, place and device attributes to detailed order lines; row count unchanged."""
+    names = C.current_products(catalog).select(F.col("product_id").alias("_pid"), "product_name")
     with_names = (detailed.withColumn("_pid", F.col("product_id").cast("bigint"))
                   .join(names, "_pid", "left").drop("_pid"))
-    located = locate_events(with_names, tables.ip_ranges(spark, root),
-                            [c for c in with_names.columns])
-    classified = A.classify(located, rules(spark, root))
+    located = locate_events(with_names, ranges, with_names.columns)
+    classified = A.classify(located, agent_rules)
     return classified.withColumn("device_class", A.device_class(classified))
 
 
 def silver_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Order lines with product name, place and device attributes; row count unchanged."""
-    return enriched_lines(spark, root).select(
-        "order_id", "pos", "product_id", "currency", "revenue", "product_name", "country", "region",
-        "city", "device_class", "browser_family", "os_family")
+    return enrich(lines(spark, root, detailed=True), tables.catalog(spark, root), tables.ip_ranges(spark, root),
+                  rules(spark, root)).select(*S.ENRICHED_COLUMNS)
 
 
 def gold_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -78,9 +75,7 @@ def gold_device_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and orders by device class and browser, per currency."""
     detailed = lines(spark, root, detailed=True)
     c = A.classify(detailed, rules(spark, root))
-    return (c.withColumn("device_class", A.device_class(c))
-            .groupBy("currency", "device_class", "browser_family")
-            .agg(S.money_sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders")))
+    return S.device_revenue(c.withColumn("device_class", A.device_class(c)))
 
 
 def price_parse_report(spark: SparkSession, root: str) -> DataFrame:
