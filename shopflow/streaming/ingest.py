@@ -17,15 +17,21 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shopflow import schemas
 from shopflow.operators import agents as A
 from shopflow.operators import events as E
 from shopflow.operators import mentions as M
+from shopflow.session import ensure_checkpoint_dir
 from shopflow.sources import sinks
+from shopflow.sources.buckets import BucketTable
 
 
+# Ids of known products with the micro-batch that added them, and the number of their buckets.
+KNOWN_PRODUCTS = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+KNOWN_BUCKETS = 64
+
 SINKS = ("catalog", "staging", "agents", "quarantine")
 
 
@@ -41,6 +47,10 @@ class IngestPaths:
     def catalog(self) -> str:
         return os.path.join(self.root, "catalog")
 
+    @property
+    def known_products(self) -> str:
+        return os.path.join(self.root, "_known_products")
+
     @property
     def agents(self) -> str:
         return os.path.join(self.root, "agents")
@@ -58,9 +68,11 @@ class IngestBatch:
     """The ``foreachBatch`` function of the ingestion stream.
 
     ``known_catalog`` switches product appends to new products only: rows whose id is in it or
-    in an earlier batch's appends are left out (the current batch is never compared with itself,
-    so a replay keeps its own products). ``new_agents_only`` does the same for agent rows, one
-    per distinct agent string. ``fill`` names the sinks to write.
+    in an earlier batch's appends are left out. Known ids lie in buckets with the batch that added
+    them (none for the catalog), and a batch reads only the buckets of its own products, so the cost
+    of a batch does not grow with the number of batches before it. A replayed batch does not count
+    its own ids as known and so keeps its products. ``new_agents_only`` leaves out agent rows of
+    earlier batches, one per distinct agent string. ``fill`` names the sinks to write.
     """
 
     def __init__(self, paths: IngestPaths, rules: list[A.Rule], known_catalog: DataFrame | None = None,
@@ -71,15 +83,29 @@ class IngestBatch:
         self.new_agents_only = new_agents_only
         self.fill = fill
 
+    def known_products(self, spark: SparkSession) -> BucketTable:
+        """The index of known product ids, filled from the catalog when it is new."""
+        index = BucketTable(spark, self.paths.known_products, KNOWN_PRODUCTS, "product_id", KNOWN_BUCKETS)
+        if not index.versions():
+            ids = self.known_catalog.where(F.col("product_id").isNotNull()).select("product_id", F.lit(None).cast("long").alias("batch_id"))
+            index.replace(ids.distinct(), list(range(KNOWN_BUCKETS)))
+        return index
+
     def products(self, clean: DataFrame, batch_id: int) -> DataFrame:
         rows = M.discover_products(M.product_mentions(clean))
         if self.known_catalog is None:
             return rows
-        known = self.known_catalog.select("product_id")
-        earlier = sinks.read_batches(clean.sparkSession, self.paths.catalog)
-        if earlier is not None:
-            known = known.unionByName(earlier.where(F.col("batch_id") < batch_id).select("product_id"))
-        return rows.join(known.distinct(), "product_id", "left_anti")
+        spark = clean.sparkSession
+        ensure_checkpoint_dir(spark)
+        rows, index = rows.checkpoint(), self.known_products(spark)
+        buckets = index.touched(rows)
+        known = index.read(buckets)
+        earlier = known.where(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id)).select("product_id")
+        new = rows.join(earlier, "product_id", "left_anti").checkpoint()
+        added = new.select("product_id", F.lit(batch_id).cast("long").alias("batch_id")).join(known, "product_id", "left_anti").checkpoint()
+        changed = index.touched(added)
+        index.replace(index.read(changed).unionByName(added), changed)
+        return new
 
     def write_staging(self, parsed: DataFrame, batch_id: int) -> None:
         staged = E.clean_events(parsed.drop("_reason", "_raw"))
