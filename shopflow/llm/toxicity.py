@@ -12,6 +12,7 @@ decides, in training as in scoring.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,10 @@ TRAINING_ROWS = 3000
 TRAINING_CHARS = 20_000
 THRESHOLD = 0.3
 
+WORD = re.compile(r"[^\x00-\x20\xa0]+")
+# Part of the labelled texts held back to place the threshold, and how many misses a false alarm weighs.
+HELD_BACK, FALSE_ALARM = 5, 3.0
+
 _BASE = np.uint32(0x9E3779B1)
 
 
@@ -35,8 +40,8 @@ def subwords(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Embedding buckets of all subwords of a text, their number and passage, by character.
 
     Column j of the buckets belongs to character j: the n-grams that begin just before it and, where
-    a word begins, the word itself; 0 stands for none.  A word that only repeats the one before it
-    counts for the length of its passage but not for its meaning: its subwords get bucket 0, whose
+    a word begins, the word itself; 0 stands for none.  A word that only repeats the one before it in
+    its passage counts for the length of its passage but not for its meaning: its subwords get bucket 0, whose
     embedding stays zero.
     """
     codes = np.frombuffer(f" {text.lower()}    ".encode("utf-32-le", "replace"), np.uint32)
@@ -49,6 +54,7 @@ def subwords(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     np.cumsum(codes * (codes + _BASE), dtype=np.uint32, out=letters[1:])
     whole = (letters[last] - letters[first]) * _BASE + codes[first] * np.uint32(31) + codes[last - 1]
     fresh = np.concatenate([[True], whole[1:] != whole[:-1]])[:len(whole)]
+    fresh[::PASSAGE_WORDS] = True
     gaps = np.diff(np.concatenate([[0], first[1:], [n]])) if len(first) else np.array([n])
 
     buckets = np.zeros((4, n), np.uint32)
@@ -69,12 +75,18 @@ def subwords(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def pieces(text: str) -> list[str]:
-    """Cut a long text after white space into pieces of about PIECE_CHARS, to bound memory."""
-    out, at = [], 0
-    while len(text) - at > PIECE_CHARS:
-        cut = text.rfind(" ", at + PIECE_CHARS // 2, at + PIECE_CHARS) + 1 or at + PIECE_CHARS
-        out.append(text[at:cut])
-        at = cut
+    """Cut a long text into pieces of whole passages and at most PIECE_CHARS, to bound memory.
+
+    Only a passage that is longer by itself makes a longer piece, so scores do not depend on the cuts.
+    """
+    out, at, length = [], 0, PIECE_CHARS
+    while len(text) - at > length:
+        begins = [m.start() for m in WORD.finditer(text, at, at + length)][::PASSAGE_WORDS]
+        if len(begins) < 2:
+            length *= 2
+            continue
+        out.append(text[at:begins[-1]])
+        at, length = begins[-1], PIECE_CHARS
     return [*out, text[at:]]
 
 
@@ -144,12 +156,43 @@ def fit(texts: list[str], toxic: np.ndarray, prior: float, dimensions: int = 8,
             seen_embed[hit] += (step ** 2).mean(axis=1)
             embed[hit] -= rate * step / np.sqrt(seen_embed[hit])[:, None]
             embed[0] = 0
-    share = np.clip(np.mean(toxic), 1e-3, 1 - 1e-3)
+    share = np.clip(np.mean(toxic) if len(toxic) else prior, 1e-3, 1 - 1e-3)
     prior = np.clip(prior, 1e-3, 1 - 1e-3)
     shift = np.log(prior / (1 - prior)) - np.log(share / (1 - share))
     return ToxicityModel((embed @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(offset[1] - offset[0] + shift))
 
 
+def separating_odds(odds: np.ndarray, toxic: np.ndarray) -> float:
+    """The log odds that best separate toxic from other texts, in the middle of equally good ones."""
+    order = np.argsort(odds)
+    odds, toxic = odds[order], toxic[order] == 1
+    misses = np.concatenate([[0], np.cumsum(toxic)]) / toxic.sum()
+    alarms = 1 - np.concatenate([[0], np.cumsum(~toxic)]) / (~toxic).sum()
+    edges = np.concatenate([[odds[0] - 1], odds, [odds[-1] + 1]])
+    cost = np.where(np.diff(edges) > 0, misses + FALSE_ALARM * alarms, np.inf)
+    best = int(np.argmin(cost))
+    return float(edges[best] + edges[best + 1]) / 2
+
+
+def fit_with_threshold(texts: list[str], toxic: np.ndarray, prior: float) -> ToxicityModel:
+    """A model whose score reaches THRESHOLD where texts that it was not trained on are best separated.
+
+    A first model, which does not see every fifth text of each class, tells on these where that is; the
+    model returned learns from all texts.  With fewer than five toxic or other texts the score is the
+    probability that training alone suggests.
+    """
+    model = fit(texts, toxic, prior)
+    held = np.zeros(len(texts), bool)
+    for label in (0, 1):
+        held[np.flatnonzero(toxic == label)[HELD_BACK - 1::HELD_BACK]] = True
+    if len(set(toxic[held].tolist())) < 2:
+        return model
+    first = fit([t for t, h in zip(texts, held, strict=True) if not h], toxic[~held], prior)
+    scores = np.clip([first.score(t) for t, h in zip(texts, held, strict=True) if h], 1e-12, 1 - 1e-12)
+    model.bias += float(np.log(THRESHOLD / (1 - THRESHOLD))) - separating_odds(np.log(scores / (1 - scores)), toxic[held])
+    return model
+
+
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
           text_col: str = "text", rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit a model on at most ``rows`` labelled texts of each class (see `labelled_sample`).
@@ -157,7 +200,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
     Without any labelled text the model gives every text with words the same score.
     """
     texts, toxic, prior = labelled_sample(docs, labels, label_col, id_col, text_col, rows, TRAINING_CHARS)
-    return fit(texts, toxic, prior)
+    return fit_with_threshold(texts, toxic, prior)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

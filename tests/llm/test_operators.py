@@ -324,3 +324,22 @@ def test_packed_group_counts_come_back_unchanged():
         packed = count_tree.pack_counts(counts)
         assert np.array_equal(count_tree.unpack_counts(packed), counts)
     assert len(count_tree.pack_counts(np.full(64, 15, np.int32))) == 33
+
+
+def test_toxicity_of_long_texts_does_not_depend_on_pieces(monkeypatch):
+    rng = random.Random(4)
+    text = words(rng, 3000) + " " + "x" * 9000 + "   " + " ".join(["same"] * 50) + " you stupid fool " + words(rng, 500)
+    model = toxicity.ToxicityModel(np.random.default_rng(1).normal(0, 1, 1 << toxicity.BUCKETS_LOG2).astype(np.float32), 0.0)
+    model.weights[0] = 0
+    whole = np.concatenate([model.passages(p) for p in toxicity.pieces(text)])
+    monkeypatch.setattr(toxicity, "PIECE_CHARS", 700)
+    parts = toxicity.pieces(text)
+    assert len(parts) > 10 and "".join(parts) == text
+    # Only a word's neighbours across a cut are unseen, and there is white space on both sides.
+    assert np.allclose(np.concatenate([model.passages(p) for p in parts]), whole, atol=1e-4)
+
+
+def test_threshold_lies_between_separable_texts():
+    odds, toxic = np.array([-3.0, -2.0, -1.0, 2.0, 4.0]), np.array([0, 0, 0, 1, 1])
+    assert toxicity.separating_odds(odds, toxic) == 0.5
+    assert toxicity.separating_odds(np.array([-3.0, 1.0, 0.5, 2.0]), np.array([0, 0, 1, 1])) == 1.5
