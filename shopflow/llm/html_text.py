@@ -2,7 +2,8 @@
 
 A page is split into text blocks.  A linear classifier says for each block how likely it is content
 rather than boilerplate; its costs are the capacities to the two terminals of a graph.  Neighbouring
-blocks, and blocks next to each other inside the same element, are joined by smoothness edges.  The
+blocks are joined by smoothness edges, the stronger the nearer they are in the page's tree, and so are
+blocks next to each other inside the same element.  The
 minimum cut separates content from boilerplate with the least total cost, so that an undecided block
 follows its surroundings.
 """
@@ -44,9 +45,11 @@ LAYOUT_NAMES = re.compile(
     rf"(?<!\S)(?:(?:no|not|has|have|with|without)[_-]\S+|(?:fixed|sticky)[_-]{_BARS}|{_BARS}[_-](?:fixed|sticky|none|off|enabled|disabled))(?!\S)",
     re.I)
 
-# Weights of the block classifier, in units of log odds for content.
-BASE, IN_BOILERPLATE, IN_CONTENT, HEADING, LINKS, LENGTH, SENTENCE = -1.0, -9.0, 5.0, 0.5, -4.0, 0.4, 0.5
-NEXT_BLOCK, SAME_ELEMENT = 0.4, 0.8
+# Weights of the block classifier, in units of log odds for content. Names and elements are evidence among
+# other, so that short blocks take the label of their surroundings.
+BASE, IN_BOILERPLATE, IN_CONTENT, HEADING, LINKS, LENGTH, SENTENCE = -1.5, -4.0, 0.5, 0.5, -4.0, 0.4, 0.5
+# Edges between neighbours, the first divided by the square of one more than their distance in the page's tree.
+NEXT_BLOCK, SAME_ELEMENT = 1.0, 1.5
 
 
 @dataclass
@@ -54,6 +57,16 @@ class Element:
     tag: str
     boilerplate: bool
     content: bool
+    above: tuple[Element, ...] = ()
+
+
+def distance(a: Element, b: Element) -> int:
+    """Steps between two elements in the tree of the page."""
+    if a is b:
+        return 0
+    ours, theirs = (*a.above, a), (*b.above, b)
+    shared = next((i for i, (x, y) in enumerate(zip(ours, theirs, strict=False)) if x is not y), min(len(ours), len(theirs)))
+    return len(ours) + len(theirs) - 2 * shared
 
 
 @dataclass
@@ -113,7 +126,8 @@ class BlockParser(HTMLParser):
             if tag not in LOOSE:
                 above = self.stack[-1]
                 marked = tag in BOILERPLATE_ELEMENTS or (tag == "header" and not above.content) or self._named_boilerplate(tag, attrs)
-                self.stack.append(Element(tag, above.boilerplate or marked, above.content or tag in CONTENT_ELEMENTS))
+                self.stack.append(Element(tag, above.boilerplate or marked, above.content or tag in CONTENT_ELEMENTS,
+                                          (*above.above, above)))
             self.links = 0
             self._new_block(len(tag) == 2 and tag[0] == "h" and tag != "hr")
         elif tag == "br" or tag in VOID:
@@ -214,7 +228,7 @@ def main_text(html: str | None) -> str:
     edges = []
     for i, (block, _) in enumerate(blocks):
         if i:
-            edges.append((i - 1, i, NEXT_BLOCK))
+            edges.append((i - 1, i, NEXT_BLOCK / (1 + distance(blocks[i - 1][0].element, block.element)) ** 2))
         if id(block.element) in last:
             edges.append((last[id(block.element)], i, SAME_ELEMENT))
         last[id(block.element)] = i
@@ -223,7 +237,10 @@ def main_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(id, url, text) of every row, from its whole html; other columns are not looked at."""
+    """(id, url, text) of every row, from its whole html; other columns are not looked at.
+
+    Null and textless pages give an empty text, an empty table gives no rows.
+    """
     def extract(batches):
         for batch in batches:
             texts = pa.array([main_text(h.as_py()) for h in batch.column(2)], pa.string())

@@ -343,3 +343,15 @@ def test_threshold_lies_between_separable_texts():
     odds, toxic = np.array([-3.0, -2.0, -1.0, 2.0, 4.0]), np.array([0, 0, 0, 1, 1])
     assert toxicity.separating_odds(odds, toxic) == 0.5
     assert toxicity.separating_odds(np.array([-3.0, 1.0, 0.5, 2.0]), np.array([0, 0, 1, 1])) == 1.5
+
+
+def test_short_blocks_follow_their_surroundings():
+    text = "A sentence of the main text, which goes on for a while. " * 4
+    page = f"""<div><div><a href=/>Home</a></div><div>New</div><div><a href=/x>All offers</a></div></div>
+      <div><p>{text}</p><p>Why</p><p>{text}</p><p>Salt</p><p>oil</p><p>{text}</p></div>"""
+    assert html_text.main_text(page) == "\n".join([text.strip(), "Why", text.strip(), "Salt", "oil", text.strip()])
+    parser = html_text.BlockParser()
+    parser.feed(page)
+    odds = {b.text(): html_text.content_odds(b, b.text()) for b in parser.blocks if b.text()}
+    # By themselves these four look alike: only the cut tells that three belong to the main text.
+    assert all(odds[t] < 0 for t in ("Why", "Salt", "oil", "New"))
