@@ -7,6 +7,7 @@ toxic), benchmark (item_id, text), pages (page_id, url, html) and embeddings (ve
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,12 +84,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pseudonymous_documents(spark: SparkSession, root: str, key: str = "documents") -> DataFrame:
+def pseudonymous_documents(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
     """Every document with personal numbers, dates and addresses replaced by pseudonyms.
 
-    ``key`` is the secret that links values across tables; a deployment passes its own.
+    ``key`` is the secret that links values across runs and tables. Without one, values are linked within
+    this run only, by a random key that nobody knows.
     """
-    return pseudonyms.pseudonymize(read_table(spark, root, "documents"), key)
+    return pseudonyms.pseudonymize(read_table(spark, root, "documents"), key or secrets.token_hex(32))
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

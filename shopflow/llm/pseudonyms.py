@@ -27,6 +27,9 @@ PATTERNS = {
     "card": r"(?<![\w+])[0-9](?:[ -]?[0-9]){12,18}(?!\w)",
     "phone": r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)",
 }
+# A long text is cut where no value can go on: after a line break, tab or mark between values, or after a small
+# letter and a space.
+SEGMENT = r"(?s).{1000,}?(?:[\n\t,;|]|[a-z] )|.+"
 # How the digits of cards are usually grouped.
 CARD_GROUPS = ("[0-9]{13,19}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}")
 # The days of 400 years, after which the calendar repeats; their number is 189 times 773.
@@ -201,14 +204,25 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text, n_replaced) of every row, with all valid values in the text replaced.
 
-    Values that fail their check stay as they are.  A null text stays null with nothing replaced.
+    Values that fail their check stay as they are, and so do dates outside the years 1800 to 2199.  A null
+    text stays null with nothing replaced; other columns are not looked at, and an empty table gives no
+    rows.  Long texts are searched in segments, so that the time grows with their length and no faster.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.withColumn("pattern", F.when(F.col("text").rlike("[0-9@]"), value_pattern(F.col("text"))))
-    rows = rows.withColumn("found", F.regexp_extract_all("text", "pattern", 0))
-    rows = rows.withColumn("new", F.transform("found", lambda value: pseudonym(value, key)))
-    gaps = F.split("text", F.col("pattern"), -1)
-    values = F.zip_with("found", "new", lambda old, new: F.coalesce(new, old))
-    changed = F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
-    return rows.select(F.col("id").alias(id_col), F.when(F.size("found") > 0, changed).otherwise(F.col("text")).alias("text"),
-                       F.coalesce(F.size(F.array_compact("new")), F.lit(0)).alias("n_replaced"))
+    rows = rows.withColumn("parts", F.transform(F.regexp_extract_all("text", F.lit(SEGMENT), 0), lambda part: F.struct(
+        part.alias("text"), F.when(part.rlike("[0-9@]"), value_pattern(part)).alias("pattern"))))
+    rows = rows.withColumn("parts", F.transform("parts", lambda p: F.struct(
+        p["text"].alias("text"), p["pattern"].alias("pattern"), F.regexp_extract_all(p["text"], p["pattern"], 0).alias("found"))))
+    rows = rows.withColumn("parts", F.transform("parts", lambda p: F.struct(
+        p["text"].alias("text"), p["pattern"].alias("pattern"), p["found"].alias("found"),
+        F.transform(p["found"], lambda value: pseudonym(value, key)).alias("new"))))
+
+    def changed(part: Column) -> Column:
+        gaps = F.split(part["text"], part["pattern"], -1)
+        values = F.zip_with(part["found"], part["new"], lambda old, new: F.coalesce(new, old))
+        joined = F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
+        return F.when(F.size(part["found"]) > 0, joined).otherwise(part["text"])
+
+    replaced = F.aggregate(F.coalesce("parts", F.array().cast(rows.schema["parts"].dataType)), F.lit(0),
+                           lambda n, part: n + F.coalesce(F.size(F.array_compact(part["new"])), F.lit(0)))
+    return rows.select(F.col("id").alias(id_col), F.array_join(F.transform("parts", changed), "").alias("text"), replaced.alias("n_replaced"))

@@ -355,3 +355,14 @@ def test_short_blocks_follow_their_surroundings():
     odds = {b.text(): html_text.content_odds(b, b.text()) for b in parser.blocks if b.text()}
     # By themselves these four look alike: only the cut tells that three belong to the main text.
     assert all(odds[t] < 0 for t in ("Why", "Salt", "oil", "New"))
+
+
+def test_values_in_long_texts_are_found_wherever_segments_end(spark):
+    values = ["4111 1111 1111 1111", "DE89 3704 0044 0532 0130 00", "+1 (988) 555-2485", "ab.42@mail.example.com", "2026-03-02", "70.1.2.3"]
+    rng = random.Random(9)
+    texts = ["".join(f"{words(rng, n)} {v}{end}" for n in range(1, 60) for v, end in zip(values, [" ", ", ", "\n", "; ", ". ", " and "], strict=True)),
+             "\n".join("\t".join(str(rng.randrange(10_000)) for _ in range(20)) for _ in range(2500))]
+    got = pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k").orderBy("doc_id").collect()
+    assert got[0].n_replaced == 59 * len(values) and not any(v in got[0].text for v in values)
+    assert re.sub("[0-9A-Za-z]+", "x", got[0].text) == re.sub("[0-9A-Za-z]+", "x", texts[0])
+    assert (got[1].text, got[1].n_replaced) == (texts[1], 0)
