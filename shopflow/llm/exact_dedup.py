@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.session import ensure_checkpoint_dir
+
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",
                  digest: Callable[[Column], Column] = F.md5) -> DataFrame:
@@ -24,6 +26,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    ensure_checkpoint_dir(docs.sparkSession)
     pick = F.min if keep == "smallest" else F.max
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     hashed = texts.withColumn("hash", digest(F.col("text")))
