@@ -18,6 +18,7 @@ from shopflow.llm.stored import stored
 
 MOST_COPIES = 3
 BLOCK_ROWS = 50_000
+FEW_SOURCES = 10_000
 STEPS = 100
 TOLERANCE = 1e-10
 # Factors lie between e^-FARTHEST and e^FARTHEST.
@@ -115,7 +116,9 @@ def mix(docs: DataFrame, targets: DataFrame, most: int = MOST_COPIES) -> DataFra
     # Blocks hold some thousand documents whatever the size of their source.
     blocks = per_source.join(docs.groupBy(F.col("source").alias("s")).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")),
                              F.col("its_source").eqNullSafe(F.col("s"))).drop("s")
-    rated = (docs.join(blocks, F.col("source").eqNullSafe(F.col("its_source")))
+    # One source may hold most documents: few sources go to the documents, not the other way round.
+    few = targets.limit(FEW_SOURCES + 1).count() <= FEW_SOURCES
+    rated = (docs.join(F.broadcast(blocks) if few else blocks, F.col("source").eqNullSafe(F.col("its_source")))
              .select("id", "source", "size", "source_size", "target", rate.alias("rate"),
                      F.pmod(F.xxhash64("id", "size"), "blocks").alias("block")))
     order = ["source", "block", F.desc("size"), F.xxhash64("id"), "id", "rate"]
