@@ -24,8 +24,10 @@ def cleaned(spark: SparkSession, root: str, *fields: str) -> DataFrame:
     return E.clean_events(parsed(spark, root, *fields))
 
 
-def mentions(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
-    return M.product_mentions(cleaned(spark, root, "cart_products", "product_id", "current_url"), keep=keep)
+def mentions(spark: SparkSession, root: str, *fields: str, keep: list[str] | None = None) -> DataFrame:
+    """Product mentions of all events with the message columns to keep and the named event fields."""
+    events = cleaned(spark, root, "cart_products", "product_id", "current_url", *fields)
+    return M.product_mentions(events, keep=keep if not fields else [*(keep or []), *fields])
 
 
 def parse_events(spark: SparkSession, root: str) -> DataFrame:
