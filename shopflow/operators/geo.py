@@ -182,3 +182,59 @@ def range_file_report(lines: DataFrame) -> DataFrame:
     unreadable = lines.where(F.col("line").isNotNull()).withColumn("problem", F.lit("unreadable"))
     columns = ["ip_from", "ip_to", *ATTRIBUTES, "problem", "line"]
     return sound.select(columns).union(unreadable.select(columns))
+
+
+PLACE = ["country_name", "region_name", "city_name"]
+
+
+def _place_changes(ranges: DataFrame, side: str) -> DataFrame:
+    """The addresses at which the place changes along a release, with the place that holds from there on.
+
+    Ranges are cut at bucket borders and every bucket starts anew, so that buckets can be read by
+    themselves. Where one range ends and the next begins, both give a row and the beginning is greater.
+    """
+    def point(at: Column, begins: bool, *place: Column) -> Column:
+        texts = place or [F.lit(None).cast("string")] * len(PLACE)
+        return F.struct(at.alias("at"), F.struct(F.lit(begins).alias("begins"), F.struct(*[t.alias(n) for t, n in zip(texts, PLACE)]).alias("place")).alias(side))
+
+    size = 1 << BUCKET_BITS
+    rows = (clip_ranges(ranges).select(F.greatest("ip_from", F.lit(0)).alias("lo"), F.least("ip_to", F.lit(MAX_IPV4)).alias("hi"), *PLACE)
+            .where(F.col("lo") <= F.col("hi"))
+            .withColumn("bucket", F.explode(F.sequence(_bucket(F.col("lo")), _bucket(F.col("hi"))))))
+    first = F.col("bucket") * size
+    return rows.select("bucket", F.inline(F.array(
+        point(first, False), point(F.greatest("lo", first), True, *[F.col(c) for c in PLACE]),
+        point(F.least("hi", first + size - 1) + 1, False)))).where(_bucket(F.col("at")) == F.col("bucket"))
+
+
+def release_changes(current: DataFrame, new: DataFrame) -> DataFrame:
+    """The addresses whose place differs between two releases of the range table, as longest possible runs.
+
+    A place is the exact country, region and city of the range that holds an address once the release is
+    made disjoint (see `clip_ranges`), or three nulls outside all ranges. Codes and coordinates don't
+    count. Returns (ip_from, ip_to, old_country, old_region, old_city, new_country, new_region, new_city).
+
+    Both releases are compared bucket by bucket. Only runs that reach the border of their bucket, at most
+    two for each of the 65,536 buckets, are then joined with their neighbours.
+    """
+    size = 1 << BUCKET_BITS
+    points = (_place_changes(current, "old").unionByName(_place_changes(new, "new"), allowMissingColumns=True)
+              .groupBy("bucket", "at").agg(F.max("old").alias("old"), F.max("new").alias("new")))
+    by_address = Window.partitionBy("bucket").orderBy("at")
+    so_far = by_address.rowsBetween(Window.unboundedPreceding, 0)
+    nowhere = F.struct(*[F.lit(None).cast("string").alias(n) for n in PLACE])
+    # A release without ranges in a bucket has no rows there.
+    places = F.struct(*[F.coalesce(F.last(side, ignorenulls=True).over(so_far)["place"], nowhere).alias(side) for side in ("old", "new")])
+    runs = (points.select("bucket", "at", places.alias("places"))
+            .withColumn("before", F.lag("places").over(by_address)).where(~F.col("places").eqNullSafe(F.col("before")))
+            .withColumn("to", F.coalesce(F.lead("at").over(by_address), (F.col("bucket") + 1) * size) - 1)
+            .where(~F.col("places.old").eqNullSafe(F.col("places.new"))))
+    at_border = (F.col("at") % size == 0) | ((F.col("to") + 1) % size == 0)
+    group = F.when(at_border, F.lit(-1)).otherwise(F.col("bucket"))
+    neighbours = Window.partitionBy("group").orderBy("at")
+    continues = (F.lag("to").over(neighbours) + 1 == F.col("at")) & F.lag("places").over(neighbours).eqNullSafe(F.col("places"))
+    joined = (runs.withColumn("group", group).withColumn("opens", F.when(continues, 0).otherwise(1))
+              .withColumn("run", F.sum("opens").over(neighbours.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("group", "run").agg(F.min("at").alias("ip_from"), F.max("to").alias("ip_to"), F.first("places").alias("places")))
+    return joined.select("ip_from", "ip_to", *[F.col(f"places.{side}.{n}").alias(f"{side}_{n.removesuffix('_name')}")
+                                               for side in ("old", "new") for n in PLACE])

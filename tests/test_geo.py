@@ -1,4 +1,5 @@
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -149,3 +150,38 @@ def test_csv_keeps_padding_line_breaks_and_quotes(spark):
     sinks.write_locations_csv(spark.createDataFrame(rows, schemas.LOCATIONS), path)
     got = [tuple(r) for r in sinks.read_locations_csv(spark, path).collect()]
     assert sorted(got, key=str) == sorted(rows, key=str)
+
+
+def test_changed_places_between_releases(spark):
+    """Every address of a few buckets, looked up one by one. The releases are made up for the test."""
+    rng, end = random.Random(2), 3 << 16
+
+    def release():
+        ranges = [(0, (2 << 16) + 9, "DE", "A", None, "x", 0.0, 0.0), (end - 5, end + 70_000, "DE", "B", "b", "y", 0.0, 0.0), (9, 3, "DE", "C", "c", "c", 0.0, 0.0)]
+        for _ in range(12):
+            lo = rng.randrange(end)
+            ranges.append((lo, lo + rng.choice([0, 3, 90, 70_000]), "DE", rng.choice("AB"), rng.choice([None, "b"]), rng.choice("xy"), 1.0, 1.0))
+        return ranges
+
+    def places(ranges):
+        clipped = [r for r in G.clip_ranges(spark.createDataFrame(ranges, schemas.IP_RANGES)).collect()]
+        held = {}
+        for r in clipped:
+            held |= dict.fromkeys(range(r.ip_from, r.ip_to + 1), (r.country_name, r.region_name, r.city_name))
+        return held
+
+    old, new = release(), release()
+    before, after, nowhere, expected = places(old), places(new), (None, None, None), []
+    for address in range(end + 80_000):
+        change = (*before.get(address, nowhere), *after.get(address, nowhere))
+        if change[:3] == change[3:]:
+            continue
+        if expected and expected[-1][1] == address - 1 and expected[-1][2:] == change:
+            expected[-1] = (expected[-1][0], address, *change)
+        else:
+            expected.append((address, address, *change))
+    frames = [spark.createDataFrame(r, schemas.IP_RANGES) for r in (old, new + new[:3])]
+    assert sorted(tuple(r) for r in G.release_changes(*frames).collect()) == expected
+    none = frames[0].limit(0)
+    assert G.release_changes(frames[0], frames[0]).isEmpty() and G.release_changes(none, none).isEmpty()
+    assert not G.release_changes(none, frames[0]).isEmpty()
