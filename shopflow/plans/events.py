@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopflow.operators import behaviour as BH
 from shopflow.operators import events as E
 from shopflow.operators import mentions as M
+from shopflow.operators import profile
 from shopflow.plans import duck
 from shopflow.session import new_work_dir
 from shopflow.sources import tables
@@ -58,6 +59,11 @@ def corrupt_messages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the raw payloads by path and type, and whether the event schema declares it."""
+    return profile.field_profile(tables.messages(spark, root))
+
+
 def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
     """One row per group of byte-identical (key, value) messages: the earliest copy and the
     group size. Groups are keyed by the key and a SHA-256 digest of the value, so payloads are
@@ -113,6 +119,18 @@ SELECT "partition", "offset", copies FROM (
 WHERE rn = 1
 """
 
+# Only for keys without quotes, brackets or dots, which json_tree writes in its own way.
+PAYLOAD_FIELDS_SQL = f"""
+WITH {duck.MESSAGES_CTE},
+v AS (SELECT DISTINCT "partition", "offset", "timestamp", regexp_replace(replace(t.fullkey[3:], '"', ''), '\\[[0-9]+\\]', '[]', 'g') AS path,
+             CASE t."type" WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'list' WHEN 'VARCHAR' THEN 'text' WHEN 'BOOLEAN' THEN 'boolean'
+                           WHEN 'NULL' THEN 'null' ELSE 'number' END AS "type"
+      FROM msg, json_tree(j) t WHERE t.fullkey <> '$')
+SELECT path, "type", count(*) AS messages, timezone('UTC', min("timestamp")) AS first_seen, timezone('UTC', max("timestamp")) AS last_seen,
+       path IN ({", ".join(f"'{p}'" for p in profile.declared_paths())}) AS declared
+FROM v GROUP BY ALL
+"""
+
 DAILY_EVENT_COUNTS_SQL = f"""
 WITH {duck.MESSAGES_CTE},
 ev AS (SELECT "timestamp", {duck.integer("time_stamp")} AS ts, {duck.clean_text("collection")} AS collection,
