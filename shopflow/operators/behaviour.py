@@ -184,17 +184,40 @@ def traffic_by(df: DataFrame, *keys: str) -> DataFrame:
                                  F.count_distinct("device_id").alias("devices"))
 
 
+def linked_groups(items: DataFrame, edges: DataFrame, item: str) -> DataFrame:
+    """Label items that are linked, however indirectly, through shared nodes.
+
+    ``items`` has one row per item and ``edges`` distinct rows (item, node). Returns (item, label), where
+    the label is the least item of the group.
+
+    Connected components by minimum-label propagation over the bipartite graph of items and nodes: each
+    round every node takes the least label of its items, every item the least label of its nodes, and then
+    the label of its label (pointer jumping, which halves chains so the number of rounds grows with the
+    logarithm of the graph's diameter). Rounds repeat until no label changes. Each round's labels are
+    written with ``checkpoint()`` to the session's checkpoint folder, which keeps lineage short and
+    survives lost executors.
+    """
+    edges = edges.checkpoint()
+    labels = items.select(item).distinct().withColumn("label", F.col(item)).checkpoint()
+    while True:
+        node_label = edges.join(labels, item).groupBy("node").agg(F.min("label").alias("nl"))
+        proposed = edges.join(node_label, "node").groupBy(item).agg(F.min("nl").alias("pl"))
+        stepped = (labels.join(proposed, item, "left")
+                   .select(item, F.least("label", F.coalesce("pl", "label")).alias("label"), F.col("label").alias("old")))
+        parent = stepped.select(F.col(item).alias("label"), F.col("label").alias("grand"))
+        jumped = (stepped.join(parent, "label", "left")
+                  .select(item, F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
+        updated = jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
+        labels = updated.select(item, "label")
+        if updated.where("changed").isEmpty():
+            return labels
+
+
 def identity_groups(clean: DataFrame) -> DataFrame:
     """Group devices linked through a shared login id or e-mail address (trimmed, lower-cased).
 
-    Connected components by minimum-label propagation over the bipartite device-identifier
-    graph: each round every identifier takes the least label of its devices, every device the
-    least label of its identifiers, and then the label of its label (pointer jumping, which
-    halves chains so the number of rounds grows with the logarithm of the graph's diameter).
     Only distinct (device, identifier) edges take part, so a hot device contributes one row per
-    identifier. Rounds repeat until no label changes; the final label is the least device id of
-    the component. Each round's labels are written with ``checkpoint()`` to the session's
-    checkpoint folder, which keeps lineage short and survives lost executors.
+    identifier. The identity is the least device id of the group (see `linked_groups`).
     """
     devices = clean.where(F.col("device_id").isNotNull())
     email = F.lower(strip_unicode(F.col("email_address")))
@@ -202,21 +225,6 @@ def identity_groups(clean: DataFrame) -> DataFrame:
         F.when(F.col("user_id_db").isNotNull(), F.concat(F.lit("u:"), F.col("user_id_db"))),
         F.when(email != "", F.concat(F.lit("e:"), email)))).alias("node"))
         .where(F.col("node").isNotNull()).distinct())
-    edges = edges.checkpoint()
-    labels = devices.select("device_id").distinct().withColumn("label", F.col("device_id")).checkpoint()
-    while True:
-        node_label = edges.join(labels, "device_id").groupBy("node").agg(F.min("label").alias("nl"))
-        proposed = edges.join(node_label, "node").groupBy("device_id").agg(F.min("nl").alias("pl"))
-        stepped = (labels.join(proposed, "device_id", "left")
-                   .select("device_id", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                           F.col("label").alias("old")))
-        parent = stepped.select(F.col("device_id").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("device_id", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
-        updated = jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("device_id", "label")
-        if changed == 0:
-            break
+    labels = linked_groups(devices, edges, "device_id")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("devices"))
-    return labels.join(sizes, "label").select("device_id", F.col("label").alias("identity"), "devices")
\ No newline at end of file
+    return labels.join(sizes, "label").select("device_id", F.col("label").alias("identity"), "devices")

@@ -85,6 +85,9 @@ MESSAGES = T.StructType([
 STAGED = T.StructType([T.StructField("partition", I), T.StructField("offset", L), T.StructField("timestamp", T.TimestampType()),
                        *EVENT.fields, T.StructField("batch_id", I)])
 
+# Cleaned events in Bronze, with whether their personal data were removed.
+BRONZE = T.StructType([*[f for f in STAGED.fields if f.name != "batch_id"], T.StructField("erased", B)])
+
 # Product catalog; also the work queue of name lookups.
 CATALOG = T.StructType([
     T.StructField("product_id", L),

@@ -24,3 +24,10 @@ def names(spark: SparkSession, path: str) -> list[str]:
     if not files.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+
+
+def delete_file(spark: SparkSession, path: str) -> None:
+    """Delete one file, never a folder. Only for files that the caller wrote itself."""
+    files, location = _resolve(spark, path)
+    if files.exists(location) and not files.delete(location, False):
+        raise OSError(f"{path} could not be deleted")
