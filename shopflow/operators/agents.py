@@ -17,8 +17,6 @@ from shopflow.functions.text import nullif_empty
 
 FACETS = ("browser", "os", "device")
 DEVICE_CLASSES = ("mobile", "tablet", "pc", "bot")
-# Rules are configuration; a table larger than this is rejected rather than compiled.
-MAX_RULES = 5000
 
 
 @dataclass(frozen=True)
@@ -32,11 +30,15 @@ class Rule:
     touch: bool | None
 
 
-def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read the rules table (one row per facet and priority), smallest priority first."""
+def load_rules(rules: DataFrame, at_most: int = 5000) -> list[Rule]:
+    """Read the rules table (one row per facet and priority), smallest priority first.
+
+    Rules are configuration and are compiled into the query, so a table of more than ``at_most`` rows is
+    taken for a mistake and fails.
+    """
     n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"agent rules table has {n} rows; at most {MAX_RULES} are supported")
+    if n > at_most:
+        raise ValueError(f"the agent rules table has {n} rows, more than the {at_most} allowed by at_most")
     rows = (rules.select("facet", "priority", "pattern", "family", "brand", "device_class", "touch")
             .dropDuplicates(["facet", "priority"]).orderBy("facet", "priority").collect())
     return [Rule(*r) for r in rows]
