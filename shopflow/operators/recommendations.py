@@ -41,9 +41,12 @@ def similar_products(mentions: DataFrame, ignored_devices: DataFrame, n: int = 1
     Similarity is the cosine of the two audiences: shared devices divided by the root of the product of
     their sizes. Equally similar products are ranked by id. Mentions without a device or a readable
     product id do not count, nor do those of ``ignored_devices`` (device_id).
+
+    Who mentioned what is needed for the audiences, the blocks and both sides of the pairs. It is therefore
+    checkpointed, far smaller than the events that would be parsed each time.
     """
     visits = (mentions.where(F.col("device_id").isNotNull() & F.col("product_id").isNotNull())
-              .select("device_id", "product_id").distinct().join(ignored_devices, "device_id", "left_anti"))
+              .select("device_id", "product_id").distinct().join(ignored_devices, "device_id", "left_anti").checkpoint())
     audiences = visits.groupBy("product_id").agg(F.count(F.lit(1)).alias("audience"))
     pairs = product_pairs(visits.join(audiences, "product_id"))
     both = pairs.select("shared", F.inline(F.array(F.struct(F.col("a").alias("this"), F.col("b").alias("other")),

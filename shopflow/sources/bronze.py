@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow import schemas
 from shopflow.operators import erasure as E
+from shopflow.session import ensure_checkpoint_dir
 from shopflow.sources import sinks, storage
 
 
@@ -59,6 +60,7 @@ class Bronze:
         ``operators.erasure``). Replaced files are deleted if this object wrote them. Others are returned, and
         the erasure is complete once their owner has deleted them. Erasing again changes nothing.
         """
+        ensure_checkpoint_dir(self.spark)
         links, files = E.Links(), self.files()
         people = E.people_to_erase(self._read(files), requests, links).checkpoint()
         met = (self._read(files).select(F.col("_metadata.file_name").alias("name"), links.person().alias("person"))
