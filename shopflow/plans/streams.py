@@ -1,6 +1,6 @@
 """Streaming jobs over the message log, run until all available messages are consumed.
 
-Each job reads the ``shop_messages`` table as a file stream (one micro-batch per file), writes
+Each job reads the ``shop_messages`` table as a file stream (micro-batches of `BATCH_BYTES`), writes
 its sinks under a fresh folder of the session's checkpoint folder and returns what the sinks
 hold at the end.
 """
@@ -21,8 +21,14 @@ from shopflow.streaming import ingest as I
 from shopflow.streaming import stateful as ST
 
 
-def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return message_file_stream(spark, tables.table_path(root, "shop_messages"), max_files_per_trigger)
+# Every micro-batch has fixed costs: its jobs, commits and state snapshots, and whatever static table it
+# is joined with. A bound in bytes keeps these in proportion to the messages, however small their files
+# are, and fills the cores of a cluster without keeping more than this much input at once.
+BATCH_BYTES = 256 << 20
+
+
+def message_stream(spark: SparkSession, root: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    return message_file_stream(spark, tables.table_path(root, "shop_messages"), max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def ingest(spark: SparkSession, root: str, name: str, fill: tuple[str, ...], new_only: bool = False) -> I.IngestPaths:

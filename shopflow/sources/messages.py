@@ -14,15 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow import schemas
 
 
-def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream messages from Parquet files in Kafka layout.
 
     ``path`` is a folder that receives files, or one file (then only that file of its folder is
-    read). ``max_files_per_trigger`` bounds the size of a micro-batch.
+    read). ``max_files_per_trigger`` or ``max_bytes_per_trigger`` bounds the size of a micro-batch,
+    which holds one file at least. A micro-batch has fixed costs, so with many small files a bound in
+    bytes is the better one.
     """
     reader = spark.readStream.schema(schemas.MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

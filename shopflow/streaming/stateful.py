@@ -87,7 +87,8 @@ class DistinctMessages:
     order rows arrive in does not matter). Copies arrive within ``allowance_seconds`` of the
     first, so a batch is compared only with messages already passed on in the arrival hours the
     allowance reaches on either side; the output is partitioned by arrival hour and only those hour
-    folders are read. A copy read later but sent earlier is written as a correction;
+    folders are read. An hour's messages are brought together before they are written, so that a batch
+    adds about one file per hour and not one per hour and task. A copy read later but sent earlier is written as a correction;
     ``read_distinct_messages`` keeps the earliest. Copies are recognised by key and a SHA-256 digest
     of the value, so the comparison never moves payloads. A replayed batch rewrites its own folders.
     """
@@ -123,7 +124,7 @@ class DistinctMessages:
             out = new.select("key", "value", "first_arrival", "digest",
                              F.floor(F.unix_seconds("first_arrival") / 3600).alias("hour"),
                              F.lit(batch_id).alias("batch_id"))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (out.hint("rebalance", F.col("hour")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("hour", "batch_id").parquet(self.out_root))
         finally:
             firsts.unpersist()

@@ -252,3 +252,13 @@ def test_no_messages_give_an_empty_staging_table(spark, tmp_path):
     I.run_ingest(spark, message_file_stream(spark, str(tmp_path / "in"), 1), paths, [])
     staged = sinks.read_batches(spark, paths.staging)
     assert staged.isEmpty() and set(schemas.EVENT_FIELDS) <= set(staged.columns)
+
+
+def test_distinct_messages_write_an_hour_together(spark, tmp_path):
+    hours = 5
+    rows = [(b"k%d" % i, b"{}", i, 60 * i) for i in range(60 * hours)]
+    _land(spark, str(tmp_path / "in"), [rows])
+    out, ck = ST.paths(str(tmp_path), "distinct")
+    ST.wait(ST.start_distinct_messages(message_file_stream(spark, str(tmp_path / "in"), 1), out, ck))
+    assert ST.read_distinct_messages(spark, out).count() == len(rows)
+    assert len(list((tmp_path / "distinct").glob("hour=*/batch_id=0/*.parquet"))) == hours
