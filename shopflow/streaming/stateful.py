@@ -144,11 +144,20 @@ def read_distinct_messages(spark: SparkSession, out_root: str) -> DataFrame:
             .select("key", "value", "first_arrival"))
 
 
-def locate_events_stream(clean: DataFrame, prepared_ranges: DataFrame) -> DataFrame:
-    """Locate every streamed event in a static, prepared range table."""
+# A broadcast passes through the driver again in every micro-batch, so only range tables up to this many
+# rows (a few MB) are broadcast to a stream.
+STREAM_BROADCAST_ROWS = 100_000
+
+
+def locate_events_stream(clean: DataFrame, prepared_ranges: DataFrame, broadcast_rows: int = STREAM_BROADCAST_ROWS) -> DataFrame:
+    """Locate every streamed event in a static, prepared range table.
+
+    A table of more than ``broadcast_rows`` rows is joined by a shuffle on the address bucket.
+    """
     from shopflow.functions.ip import ipv4_to_number
     numbered = clean.select("partition", "offset", ipv4_to_number(strip_unicode(F.col("ip"))).alias("_n"))
-    located = G.locate(numbered, "_n", prepared_ranges)
+    rows = prepared_ranges.count()
+    located = G.locate(numbered, "_n", prepared_ranges, broadcast_rows if rows <= broadcast_rows else None, row_bound=rows)
     return located.select("partition", "offset", "country", "region", "city", "latitude", "longitude")
 
 

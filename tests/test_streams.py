@@ -1,6 +1,7 @@
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow import schemas
@@ -11,6 +12,7 @@ from shopflow.plans import agents as agent_jobs
 from shopflow.plans import events as event_jobs
 from shopflow.plans import geo as geo_jobs
 from shopflow.plans import sales as sales_jobs
+from shopflow.plans import streams
 from shopflow.sources import sinks, tables
 from shopflow.sources.messages import message_file_stream
 from shopflow.streaming import ingest as I
@@ -262,3 +264,26 @@ def test_distinct_messages_write_an_hour_together(spark, tmp_path):
     ST.wait(ST.start_distinct_messages(message_file_stream(spark, str(tmp_path / "in"), 1), out, ck))
     assert ST.read_distinct_messages(spark, out).count() == len(rows)
     assert len(list((tmp_path / "distinct").glob("hour=*/batch_id=0/*.parquet"))) == hours
+
+
+def test_streamed_events_are_located_without_a_large_broadcast(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    prepared = G.prepare_ranges(tables.ip_ranges(spark, root)).checkpoint()
+    landing = _landing(spark, root, tmp_path, files=2)
+    clean = ST.parsed_clean_stream(message_file_stream(spark, landing, 1))
+    out, ck = ST.paths(str(tmp_path), "located")
+    ST.run_to_parquet(ST.locate_events_stream(clean, prepared, broadcast_rows=1), out, ck)
+    located, expected = spark.read.parquet(out), geo_jobs.event_locations(spark, root)
+    assert located.exceptAll(expected).isEmpty() and expected.exceptAll(located).isEmpty()
+    plan = ST.locate_events_stream(ST.parsed_clean_stream(tables.messages(spark, root)), prepared, broadcast_rows=1)
+    assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query", ["stream_geolocate"])
+def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch, query):
+    for name in ("agent_rules", "ip_ranges", "product_catalog"):
+        (tmp_path / f"{name}.parquet").symlink_to(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
+    _land(spark, str(tmp_path / "shop_messages.parquet"), [[(b"a", b"{}", i, i)] for i in range(3)])
+    monkeypatch.setattr(streams, "new_work_dir", lambda spark, name: str(tmp_path / "work"))
+    getattr(streams, query)(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("work/_checkpoint*/sources/0/[0-9]*"))) == 1
