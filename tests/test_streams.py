@@ -279,7 +279,7 @@ def test_streamed_events_are_located_without_a_large_broadcast(spark, tmp_path):
     assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", ["stream_geolocate", "stream_daily_sales", "stream_event_counts_windowed", "stream_new_products", "batch_counts", "bronze_export", "stream_products", "stream_ingest"])
+@pytest.mark.parametrize("query", ["stream_geolocate", "stream_daily_sales", "stream_event_counts_windowed", "stream_new_products", "batch_counts", "bronze_export", "stream_products", "stream_ingest", "stream_user_agents"])
 def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch, query):
     for name in ("agent_rules", "ip_ranges", "product_catalog"):
         (tmp_path / f"{name}.parquet").symlink_to(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
