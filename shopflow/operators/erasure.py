@@ -16,14 +16,19 @@ class Links:
     """Digests of what links an event to a person: its device, its login id and its e-mail address.
 
     The groups of linked people are worked out in stored steps. These hold digests only, made with a random
-    salt that is never stored, so that no copy of the erased values is left there.
+    salt that is never stored, so that no copy of the erased values is left there. The steps move little
+    else than digests, so these are kept short: 16 bytes still tell any number of people apart.
     """
 
     def __init__(self):
         self.salt = secrets.token_hex(16)
 
+    @staticmethod
+    def _short(text: Column) -> Column:
+        return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
     def _digest(self, kind: str, value: Column) -> Column:
-        return F.sha2(F.concat(F.lit(f"{self.salt}{kind}:"), value), 256)
+        return self._short(F.concat(F.lit(f"{self.salt}{kind}:"), value))
 
     def of_event(self) -> Column:
         email = F.lower(strip_unicode(F.col("email_address")))
@@ -35,7 +40,7 @@ class Links:
     def person(self) -> Column:
         """One value for all events with the same links; events without any are each on their own."""
         links = self.of_event()
-        return F.when(F.size(links) > 0, F.sha2(F.array_join(links, " "), 256)).otherwise(F.concat_ws("/", "partition", "offset"))
+        return F.when(F.size(links) > 0, self._short(F.array_join(F.transform(links, F.hex), " "))).otherwise(F.concat_ws("/", "partition", "offset").cast("binary"))
 
 
 def people_to_erase(events: DataFrame, requests: DataFrame, links: Links) -> DataFrame:

@@ -4,8 +4,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopflow.operators import events as E, sales as S
+from shopflow.operators import erasure, events as E, sales as S
 from shopflow.session import new_work_dir
 from shopflow.sources import storage
 from shopflow.sources.bronze import Bronze
@@ -53,3 +54,9 @@ def test_files_of_others_are_named_but_not_deleted(spark, bronze):
     left = Bronze(spark, bronze.root).erase(spark.createDataFrame([("asked",)], "user_id_db string"))
     assert left and all(storage.exists(spark, f) for f in left)
     assert bronze.read().where("erased").count() == 4
+
+
+def test_links_are_compared_by_short_digests(bronze):
+    links = erasure.Links()
+    sizes = bronze.read().select(F.explode(links.of_event()).alias("node"), links.person().alias("person")).select(F.octet_length("node"), F.octet_length("person"))
+    assert {tuple(r) for r in sizes.distinct().collect()} == {(16, 16)}
