@@ -3,7 +3,8 @@
 Devices whose agent declares a crawler are the positive examples; a logistic regression over
 per-device behaviour features then scores every device, and devices that score high although
 their agent looks like a browser are flagged. Features are computed with one map-side combined
-aggregation per device, so even a device sending a large share of all traffic is cheap.
+aggregation per device, so even a device sending a large share of all traffic is cheap. Distinct values
+are counted exactly: a sketch would take kilobytes for each of the many devices with a few events.
 """
 
 from __future__ import annotations
@@ -38,12 +39,12 @@ def device_features(events: DataFrame, rules: list[A.Rule]) -> DataFrame:
         (F.hour(t) < 6).cast("int").alias("is_night"))
     agg = rows.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("half_hour", 0.02).alias("active_half_hours"),
+        F.count_distinct("half_hour").alias("active_half_hours"),
         F.avg("is_view").alias("view_share"), F.avg("is_listing").alias("listing_share"),
         F.avg("has_cart").alias("cart_share"), F.avg("no_ref").alias("no_referrer_share"),
         F.avg("is_night").alias("night_share"),
-        F.approx_count_distinct("product_id", 0.02).alias("products"),
-        F.approx_count_distinct("ip", 0.02).cast("double").alias("distinct_ip_count"),
+        F.count_distinct("product_id").alias("products"),
+        F.count_distinct("ip").cast("double").alias("distinct_ip_count"),
         F.max(F.col("is_bot").cast("int")).alias("declared_bot"))
     return agg.select(
         "device_id", "events", "declared_bot",
