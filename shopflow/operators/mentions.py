@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, functions as F
 from shopflow.functions.text import digits_to_bigint
 
 ORDERING = ["timestamp", "partition", "offset", "pos"]
+# Event fields that mentions are read from.
+EVENT_FIELDS = ("cart_products", "product_id", "current_url")
 
 
 def product_mentions(clean: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def cleaned(spark: SparkSession, root: str, *fields: str) -> DataFrame:
 
 def mentions(spark: SparkSession, root: str, *fields: str, keep: list[str] | None = None) -> DataFrame:
     """Product mentions of all events with the message columns to keep and the named event fields."""
-    events = cleaned(spark, root, "cart_products", "product_id", "current_url", *fields)
+    events = cleaned(spark, root, *M.EVENT_FIELDS, *fields)
     return M.product_mentions(events, keep=keep if not fields else [*(keep or []), *fields])
 
 

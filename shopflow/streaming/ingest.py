@@ -1,5 +1,8 @@
 """The ingestion stream: one micro-batch is parsed once and fanned out to four sinks.
 
+Products and agents need few event fields, so they read these columns of the batch from staging, or parse
+no other fields if staging is not filled.
+
 Sinks, each a folder of ``batch_id=N`` sub-folders:
 
 * ``staging``: every message as a cleaned event (none dropped), with its partition, offset and
@@ -34,6 +37,9 @@ KNOWN_BUCKETS = 64
 
 SINKS = ("catalog", "staging", "agents", "quarantine")
 
+# What the folder of one staged batch holds.
+STAGED_BATCH = T.StructType([f for f in schemas.STAGED.fields if f.name != "batch_id"])
+
 
 @dataclass(frozen=True)
 class IngestPaths:
@@ -130,18 +136,33 @@ class IngestBatch:
     def write_quarantine(self, parsed: DataFrame, batch_id: int) -> None:
         sinks.write_batch(E.rejected(parsed), self.paths.quarantine, batch_id)
 
-    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+    def write_parsed(self, messages: DataFrame, batch_id: int) -> None:
+        """Fill the sinks that need whole events."""
         parsed = E.parse_with_reasons(messages) if "quarantine" in self.fill else E.parse_events(messages)
-        if len(self.fill) > 1:
+        if {"staging", "quarantine"} <= set(self.fill):
             parsed = parsed.persist()
-        writers = {"catalog": self.write_products, "staging": self.write_staging,
-                   "agents": self.write_agents, "quarantine": self.write_quarantine}
         try:
-            for sink in self.fill:
-                writers[sink](parsed, batch_id)
+            if "staging" in self.fill:
+                self.write_staging(parsed, batch_id)
+            if "quarantine" in self.fill:
+                self.write_quarantine(parsed, batch_id)
         finally:
             parsed.unpersist()
 
+    def events(self, messages: DataFrame, batch_id: int, fields: tuple[str, ...]) -> DataFrame:
+        """The batch's events with at least the named fields, read from staging if it is filled."""
+        if "staging" not in self.fill:
+            return E.parse_events(messages, fields=fields)
+        return messages.sparkSession.read.schema(STAGED_BATCH).parquet(sinks.batch_path(self.paths.staging, batch_id))
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        if {"staging", "quarantine"} & set(self.fill):
+            self.write_parsed(messages, batch_id)
+        if "catalog" in self.fill:
+            self.write_products(self.events(messages, batch_id, M.EVENT_FIELDS), batch_id)
+        if "agents" in self.fill:
+            self.write_agents(self.events(messages, batch_id, ("user_agent",)), batch_id)
+
 
 def start_ingest(messages: DataFrame, paths: IngestPaths, rules: list[A.Rule],
                  known_catalog: DataFrame | None = None, available_now: bool = True,

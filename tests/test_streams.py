@@ -287,3 +287,21 @@ def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr(streams, "new_work_dir", lambda spark, name: str(tmp_path / "work"))
     getattr(streams, query)(spark, str(tmp_path))
     assert len(list(tmp_path.glob("work/_checkpoint*/sources/0/[0-9]*"))) == 1
+
+
+@pytest.mark.parametrize("query, fields", [
+    ("batch_counts", set(schemas.EVENT_FIELDS)),
+])
+def test_streams_parse_once_and_only_what_they_need(spark, tmp_path, monkeypatch, query, fields):
+    for name in ("agent_rules", "product_catalog"):
+        (tmp_path / f"{name}.parquet").symlink_to(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
+    event = b'{"collection":"view_item","user_agent":"a","product_id":"987654321","current_url":"u"}'  # made up for the test
+    _land(spark, str(tmp_path / "shop_messages.parquet"), [[(b"a", event, 1, 0)]])
+    parse, parsed, held = E.parse_events, [], []
+    monkeypatch.setattr(E, "parse_events", lambda *a, **k: parsed.append(parse(*a, **k)) or parsed[-1])
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda df, *a: held.append(df) or df)
+    rows = getattr(streams, query)(spark, str(tmp_path)).collect()
+    assert [set(df.columns) & set(schemas.EVENT_FIELDS) for df in parsed] == [fields]
+    assert not held
+    if query == "batch_counts":
+        assert [tuple(r) for r in rows] == [(0, 1, 1, 1)]
