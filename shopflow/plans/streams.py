@@ -78,7 +78,7 @@ def stream_event_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
     """Events per 10-minute event-time window and collection, one hour allowed for lateness."""
     work = new_work_dir(spark, "stream-windows")
     out, ckpt = ST.paths(work, "windows")
-    ST.wait(ST.start_windowed_counts(ST.parsed_clean_stream(message_stream(spark, root)), out, ckpt))
+    ST.wait(ST.start_windowed_counts(ST.parsed_clean_stream(message_stream(spark, root), "time_stamp", "collection"), out, ckpt))
     return ST.latest_window_counts(spark, out)
 
 

@@ -172,8 +172,9 @@ def wait(q) -> None:
     _await(q)
 
 
-def parsed_clean_stream(messages: DataFrame) -> DataFrame:
-    return E.clean_events(E.parse_events(messages))
+def parsed_clean_stream(messages: DataFrame, *fields: str) -> DataFrame:
+    """Cleaned events with the named event fields, by default all."""
+    return E.clean_events(E.parse_events(messages, fields=fields or None))
 
 
 def paths(root: str, name: str) -> tuple[str, str]:

@@ -290,6 +290,7 @@ def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch, query):
 
 
 @pytest.mark.parametrize("query, fields", [
+    ("stream_event_counts_windowed", {"time_stamp", "collection"}),
     ("batch_counts", set(schemas.EVENT_FIELDS)),
 ])
 def test_streams_parse_once_and_only_what_they_need(spark, tmp_path, monkeypatch, query, fields):
