@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.operators import geo as G
+from shopflow.operators import sales as S
 from shopflow.plans import agents, duck, events
 from shopflow.schemas import AGENT_ATTRIBUTES
 from shopflow.session import new_work_dir
@@ -70,7 +71,7 @@ def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales per currency kept up to date by the stream."""
     work = new_work_dir(spark, "stream-daily-sales")
     out, ckpt = ST.paths(work, "daily_sales")
-    ST.wait(ST.start_first_orders(ST.parsed_clean_stream(message_stream(spark, root)), out, ckpt))
+    ST.wait(ST.start_first_orders(ST.parsed_clean_stream(message_stream(spark, root), *S.LINE_FIELDS), out, ckpt))
     return ST.daily_sales(spark, out)
 
 

@@ -290,6 +290,7 @@ def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch, query):
 
 
 @pytest.mark.parametrize("query, fields", [
+    ("stream_daily_sales", {"order_id", "time_stamp", "user_id_db", "device_id", "store_id", "currency", "is_paypal", "cart_products"}),
     ("stream_event_counts_windowed", {"time_stamp", "collection"}),
     ("batch_counts", set(schemas.EVENT_FIELDS)),
 ])
