@@ -294,6 +294,7 @@ def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch, query):
     ("stream_event_counts_windowed", {"time_stamp", "collection"}),
     ("stream_new_products", {"cart_products", "product_id", "current_url"}),
     ("stream_products", {"cart_products", "product_id", "current_url"}),
+    ("stream_user_agents", {"user_agent"}),
     ("batch_counts", set(schemas.EVENT_FIELDS)),
 ])
 def test_streams_parse_once_and_only_what_they_need(spark, tmp_path, monkeypatch, query, fields):
