@@ -41,6 +41,12 @@ SINKS = ("catalog", "staging", "agents", "quarantine")
 STAGED_BATCH = T.StructType([f for f in schemas.STAGED.fields if f.name != "batch_id"])
 
 
+def unknown_products(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose product is not known. The known ones are never broadcast, as every micro-batch would
+    send them through the driver again."""
+    return rows.join(known.hint("merge"), "product_id", "left_anti")
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     root: str
@@ -107,8 +113,8 @@ class IngestBatch:
         buckets = index.touched(rows)
         known = index.read(buckets)
         earlier = known.where(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id)).select("product_id")
-        new = rows.join(earlier, "product_id", "left_anti").checkpoint()
-        added = new.select("product_id", F.lit(batch_id).cast("long").alias("batch_id")).join(known, "product_id", "left_anti").checkpoint()
+        new = unknown_products(rows, earlier).checkpoint()
+        added = unknown_products(new.select("product_id", F.lit(batch_id).cast("long").alias("batch_id")), known).checkpoint()
         changed = index.touched(added)
         index.replace(index.read(changed).unionByName(added), changed)
         return new

@@ -310,3 +310,9 @@ def test_streams_parse_once_and_only_what_they_need(spark, tmp_path, monkeypatch
     assert not held
     if query == "batch_counts":
         assert [tuple(r) for r in rows] == [(0, 1, 1, 1)]
+
+
+def test_known_products_are_not_broadcast(spark):
+    new = I.unknown_products(spark.createDataFrame([(1,), (2,)], "product_id long"), spark.createDataFrame([(2,)], "product_id long"))
+    assert [r.product_id for r in new.collect()] == [1]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
